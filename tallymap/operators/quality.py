@@ -5,9 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymap.functions.numbers import total
 from tallymap.functions.text import all_labels, first_label
-from tallymap.operators.joins import align
+from tallymap.operators.reshape import stack, sum_by
 
 EXAMPLES_SHOWN = 5
 
@@ -50,17 +49,24 @@ def unmatched(df: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame
     return df.join(known, list(keys), "left_anti")
 
 
-def check_conservation(before: DataFrame, after: DataFrame, by: Sequence[str], key: str, value: str) -> DataFrame:
+def check_conservation(
+    before: DataFrame, after: DataFrame, by: Sequence[str], key: str, value: str, also_sum: Sequence[str] = ()
+) -> DataFrame:
     """Per group, check that merging rows on ``key`` kept the sum of ``value`` and left one row per non-null key.
 
-    Gives ``sum_before``, ``keys_before``, ``sum_after``, ``rows_after`` and ``passed``.
+    Gives ``sum_before``, ``keys_before``, ``sum_after``, ``rows_after`` and ``passed``, along with the sums of
+    the columns of ``before`` that ``also_sum`` names.
     """
-    per_key = before.filter(F.col(key).isNotNull()).groupBy(*by, key).agg(total(value).alias(value))
-    expected = per_key.groupBy(*by).agg(total(value).alias("sum_before"), F.count("*").alias("keys_before"))
-    found = after.groupBy(*by).agg(total(value).alias("sum_after"), F.count("*").alias("rows_after"))
-    both = align([expected, found], by).fillna(0, ["sum_before", "keys_before", "sum_after", "rows_after"])
+    has_key = F.col(key).isNotNull()
+    both = stack(
+        before.withColumns({"sum_before": F.when(has_key, F.col(value)), "rows_before": has_key.cast("int")}),
+        after.select(*by, key, F.col(value).alias("sum_after"), F.lit(1).alias("rows_after")),
+    )
+    sums = ["sum_before", "sum_after", "rows_after", *also_sum]
+    per_key = sum_by(both, [*by, key], [*sums, "rows_before"], keep_null_keys=True)
+    report = sum_by(per_key.withColumn("keys_before", F.least("rows_before", F.lit(1))), by, [*sums, "keys_before"])
     same_sum, same_rows = F.col("sum_before") == F.col("sum_after"), F.col("keys_before") == F.col("rows_after")
-    return both.withColumn("passed", same_sum & same_rows)
+    return report.withColumn("passed", same_sum & same_rows)
 
 
 def alerts(df: DataFrame, rules: Mapping[str, Column]) -> DataFrame:

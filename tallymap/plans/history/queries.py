@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymap.election import DELIVERY
 from tallymap.operators.display import stamp_snapshots
 from tallymap.operators.names import load_rules
-from tallymap.plans.history import arrivals, drift, review, runs
+from tallymap.plans.history import arrivals, drift, exchange, review, runs
 from tallymap.plans.precincts.tallies import delivery_totals, precinct_tallies
 from tallymap.plans.sites.matching import reported_votes
+from tallymap.sources.binary_files import read_county_files
 from tallymap.sources.tables import read_table, read_tables
 from tallymap.staging import new_folder
 
@@ -28,6 +29,13 @@ def append_run_history(spark: SparkSession, tables: str, out: str | None = None)
     return runs.append_history(*inputs, out or new_folder(spark, "history"))
 
 
+def export_run_history(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Write each county's run history as a CSV summary, and read the runs back from those files."""
+    inputs = read_tables(spark, tables, "run_history", "counties")
+    folder = exchange.export_history(*inputs, out or new_folder(spark, "history-csv"))
+    return exchange.import_history(read_county_files(spark, folder))
+
+
 def newest_delivery(spark: SparkSession, tables: str) -> DataFrame:
     """Each county's last archive to arrive, and whether that is its newest data."""
     return arrivals.newest_arrivals(*read_tables(spark, tables, "counties", "deliveries"))

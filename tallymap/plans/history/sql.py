@@ -126,3 +126,9 @@ FROM (
 )
 WHERE key_value IS NOT NULL GROUP BY ALL HAVING count(*) > 1
 """
+
+RENUMBERED_HISTORY = """
+SELECT county_id, row_number() OVER (PARTITION BY county_id ORDER BY run_no) AS run_no,
+       active_voters, total_votes, cvr, nullif(extract_ts, '') AS extract_ts
+FROM run_history
+"""

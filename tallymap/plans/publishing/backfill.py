@@ -11,6 +11,7 @@ from tallymap.plans.history.drift import with_changes
 from tallymap.plans.ingest.archives import with_copy_of
 from tallymap.plans.publishing.publication import TOTALS, MapInputs, Publication
 from tallymap.sources.tables import SCHEMAS, empty_table
+from tallymap.staging import stage
 
 EXTRACT_ORDER = ["extract_time", "modified_at", "file_id"]
 
@@ -29,7 +30,7 @@ def catch_up(inbox_files: DataFrame, inputs: MapInputs, earlier_runs: DataFrame,
     waiting = unmatched(inbox_files, finished, ARCHIVE)
     if not waiting.select(*ARCHIVE).isEmpty():
         publication.publish(waiting, inputs)
-    archives = distinct_archives(publication).join(inbox_files.select(*COUNTY).distinct(), COUNTY, "left_semi")
+    archives = stage(distinct_archives(publication).join(inbox_files, COUNTY, "left_semi"))
     publication.record(archives, EXTRACT_ORDER, earlier_runs, latest(archives, COUNTY, EXTRACT_ORDER))
 
 

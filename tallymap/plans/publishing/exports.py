@@ -29,12 +29,12 @@ def export_sites(sites: DataFrame, out: str) -> DataFrame:
     """Write one FeatureCollection of sites per county, in address order, in the form that counties supply."""
     order = [F.col("address").isNull(), "address", "site_id"]
     counties = sites.select(*COUNTY).distinct()
-    documents = read_documents(write_collections(sites, out, counties, order, feature_json(SITE_FILE_PROPERTIES)))
+    written = write_collections(sites, out, counties, order, feature_json(SITE_FILE_PROPERTIES), keep_others=False)
     properties = F.transform(
         collection_features("document"), lambda feature: parse_feature(feature, SITE_FILE_PROPERTIES)["properties"]
     )
     listed = F.col("listed")
-    return documents.withColumn("listed", properties).select(
+    return read_documents(written).withColumn("listed", properties).select(
         *COUNTY,
         F.array_size(listed).cast("bigint").alias("features"),
         listed["Vote Location Id"].cast("array<bigint>").alias("site_ids"),

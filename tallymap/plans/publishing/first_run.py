@@ -1,6 +1,7 @@
 """Putting a new county on the map, straight from its raw files."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,16 +10,19 @@ from tallymap.election import ARCHIVE, BOUNDARY, COUNTY
 from tallymap.functions.numbers import parse_count
 from tallymap.functions.text import NameRule, first_label
 from tallymap.operators.joins import enrich
+from tallymap.operators.quality import unmatched
 from tallymap.operators.reshape import stack
 from tallymap.plans.ingest.archives import OK
 from tallymap.plans.ingest.map_files import identified_sites, load_allocations, load_boundaries, load_sites
 from tallymap.plans.precincts.tallies import with_turnout
 from tallymap.plans.publishing.publication import MapInputs, Publication, Published
 from tallymap.plans.publishing.refresh import newest_archives, publish_newest
-from tallymap.sinks.versioned import publish, read_current
+from tallymap.sinks.versioned import VersionedTable, publish, read_current
 from tallymap.sources.tables import SCHEMAS, empty_table
 from tallymap.staging import run_together
 
+_MAP_TABLES = ("boundaries", "sites", "allocations")
+
 
 def first_run(
     static_files: DataFrame,
@@ -56,6 +60,20 @@ def first_run(
     return _features(published, publication)
 
 
+def with_first_runs(inputs: MapInputs, out: str) -> MapInputs:
+    """``inputs`` with the map files that :func:`first_run` has decoded into ``out``, for the runs after it."""
+    spark = inputs.counties.sparkSession
+    if not VersionedTable(spark, f"{out}/skipped_counties").exists():
+        return inputs
+    boundaries, sites, allocations = (read_current(spark, f"{out}/{name}") for name in _MAP_TABLES)
+    usable = _key_faults(boundaries).filter(F.col("fault").isNull())
+    merged = {}
+    for name, decoded in zip(_MAP_TABLES, (boundaries, identified_sites(sites), allocations)):
+        given = getattr(inputs, name)
+        merged[name] = stack(unmatched(given, usable, COUNTY), decoded.join(usable, COUNTY).select(*given.columns))
+    return replace(inputs, **merged)
+
+
 def _key_faults(boundaries: DataFrame) -> DataFrame:
     """Each county with shapes, and the ``fault`` that keeps them from joining one to one, if any."""
     faults = {"null_key": F.bool_or(F.col("area_key").isNull()), "repeated_key": F.max("count") > 1}

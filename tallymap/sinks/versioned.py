@@ -22,7 +22,8 @@ from pyspark.sql.types import StructType
 from tallymap import filesystem
 from tallymap.sources.tables import empty_table
 
-# After this many versions the next write stores the table whole again, which keeps reads cheap.
+# After this many versions the next write stores a Parquet table whole again, which keeps reads cheap.
+# Text files are documents whose lines must stay together and in order, so they are left where they are.
 MAX_LIVE_VERSIONS = 32
 
 
@@ -84,6 +85,10 @@ class VersionedTable:
             rows = rows.join(newest, [*same_key, rows["version"] < newest["replaced_in"]], "left_anti")
         return rows.select(*columns)
 
+    def newest_folder(self) -> str:
+        """Where the files of the last finished write are: after :meth:`overwrite`, the whole table."""
+        return f"{self.folder}/rows/version={self._live_versions()[-1]}"
+
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         self._write(rows, None, None)
@@ -96,7 +101,7 @@ class VersionedTable:
         """
         replaced = (rows if scope is None else scope).select(*self.keys).distinct()
         versions = self._live_versions()
-        if len(versions) >= MAX_LIVE_VERSIONS:
+        if len(versions) >= MAX_LIVE_VERSIONS and self.file_format == "parquet":
             self.overwrite(self.read())
         self._write(rows, replaced if versions else None, batch_id)
 
@@ -137,7 +142,8 @@ class VersionedTable:
         return rows if "version" in rows.columns else None
 
     def _declared(self) -> StructType | None:
-        return StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
+        schema = StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
+        return schema and schema.toNullable()
 
 
 def publish(df: DataFrame, folder: str, keys: Sequence[str] = (), scope: DataFrame | None = None) -> DataFrame:
@@ -145,7 +151,7 @@ def publish(df: DataFrame, folder: str, keys: Sequence[str] = (), scope: DataFra
 
     With ``keys``, only the rows of the keys in ``scope`` (by default, in ``df``) are replaced.
     """
-    table = VersionedTable(df.sparkSession, folder, df.schema.toNullable(), keys)
+    table = VersionedTable(df.sparkSession, folder, df.schema, keys)
     if keys:
         table.replace(df, scope)
     else:

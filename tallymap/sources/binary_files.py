@@ -15,7 +15,6 @@ from tallymap.session import task_count
 Decoder = Callable[[dict[str, Any]], Iterator[tuple[Mapping[str, Any], Mapping[str, list]]]]
 
 _LISTING = "path string, modificationTime timestamp, length bigint, content binary"
-_COUNTY_FOLDERS = "county_id=*"
 
 
 def decode_files(files: DataFrame, decode: Decoder, schema: str) -> DataFrame:
@@ -49,24 +48,28 @@ def _to_batch(schema: pa.Schema, shared: Mapping[str, Any], columns: Mapping[str
 
 
 def read_county_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files in ``<folder>/county_id=<n>/``, in the form of the ``inbox_files`` and ``static_files`` tables."""
-    return _as_file_table(spark.read.format("binaryFile").load(f"{folder}/{_COUNTY_FOLDERS}"))
+    """The files in ``<folder>/county_id=<n>/``, in the form of the ``inbox_files`` and ``static_files`` tables.
+
+    ``modified_at`` is in UTC. Spark lists neither empty files nor those whose name starts with ``.`` or ``_``,
+    so upload under such a name and rename the file when it is complete.
+    """
+    return _as_file_table(spark.read.load(folder, "binaryFile", _LISTING, recursiveFileLookup=True))
 
 
 def stream_county_files(spark: SparkSession, folder: str) -> DataFrame:
-    """:func:`read_county_files` as a stream that picks up files as they arrive."""
-    return _as_file_table(spark.readStream.format("binaryFile").schema(_LISTING).load(f"{folder}/{_COUNTY_FOLDERS}"))
+    """:func:`read_county_files` as a stream that picks up each new file name as it arrives."""
+    return _as_file_table(spark.readStream.load(folder, "binaryFile", _LISTING, recursiveFileLookup=True))
 
 
 def _as_file_table(listing: DataFrame) -> DataFrame:
-    county_id = F.regexp_extract("path", r"county_id=(\d+)/[^/]+$", 1).cast("bigint")
+    county_id = F.regexp_extract("path", r"/county_id=(-?\d+)/[^/]+$", 1).try_cast("bigint")
     file_name = F.substring_index("path", "/", -1)
     # The id stays the same from run to run, and changes when a file is sent again under its old name.
     file_id = F.shiftrightunsigned(F.xxhash64(county_id, file_name, "modificationTime"), 1)
     modified_utc = F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(
         secs=F.unix_millis("modificationTime").cast("decimal(15,0)") / 1000
     )
-    return listing.select(
+    return listing.filter(county_id.isNotNull()).select(
         file_id.alias("file_id"),
         county_id.alias("county_id"),
         file_name.alias("file_name"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallymap import filesystem
 from tallymap.functions.geometry import GEOMETRY
 
 SCHEMAS = {
@@ -44,6 +45,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
+def read_table_if_present(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table that a job can do without: it has no rows if the folder lacks it."""
+    if filesystem.exists(spark, f"{folder}/{name}.parquet"):
+        return read_table(spark, folder, name)
+    return empty_table(spark, SCHEMAS[name])
+
+
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     """Several tables, in the order asked for."""
     return [read_table(spark, folder, name) for name in names]

@@ -49,7 +49,7 @@ def track_drift(registration: DataFrame, ballots: DataFrame, out: str) -> DataSt
     """
     spark, counts = ballots.sparkSession, ["ballot_lines", *CHANGES.values()]
     sums = sum_by(line_counts(registration, ballots), DELIVERY, counts)
-    totals = VersionedTable(spark, f"{out}/totals", sums.schema.toNullable(), DELIVERY)
+    totals = VersionedTable(spark, f"{out}/totals", sums.schema, DELIVERY)
     in_order = Window.partitionBy(*COUNTY).orderBy("snapshot")
 
     def compare(revised: DataFrame, _: int) -> None:
