@@ -27,6 +27,7 @@ from tallymap.streaming.batches import run_until_caught_up
 from tallymap.streaming.inbox import inbox_summary, watch_inbox
 
 ROWS_SHOWN = 50
+CHARACTERS_SHOWN = 40
 # The names under which the map page expects the precinct layer and the vote center layer.
 PAGE_VARIABLES = {"precinct_variable": "la", "site_variable": "vc"}
 
@@ -99,6 +100,7 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
     _show("Counties", report.orderBy(*COUNTY))
     _show("Dropped precincts and unmatched vote centers", audits.select(*COUNTY, *AUDIT_COUNTS).orderBy(*COUNTY))
     _show("Warnings", publication.warnings.read().join(runs, RUN, "left_semi").orderBy(*COUNTY))
+    _show("Current layers", publication.current_files().orderBy(*COUNTY, "layer", "path"), truncate=False)
     statuses = report.filter(F.col("file_id").isNotNull()).agg(F.collect_set("status")).first()[0]
     return 0 if statuses == [OK] else 1
 
@@ -107,7 +109,7 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> int:
     """Publish every waiting archive, and order the history by extract time."""
     history = backfill(_inbox(spark, args), _inputs(spark, args), args.out, _earlier_runs(spark, args))
     _show("Archives", history.orderBy(*COUNTY, "seq"))
-    _show("Set aside", Publication(spark, args.out).rejected.read())
+    _show("Set aside", Publication(spark, args.out).set_aside.read())
     return 0
 
 
@@ -126,8 +128,9 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> int:
 def _first_run(spark: SparkSession, args: argparse.Namespace) -> int:
     """Put new counties on the map from their raw files. Later runs into the same folder use the decoded files."""
     files = _county_files(spark, args.map_files, args.tables, "static_files")
-    counties, rules = read_table(spark, args.tables, "counties"), read_table_if_present(spark, args.tables, "name_rules")
-    features = first_run(files, _inbox(spark, args), counties, load_rules(rules), args.out, **_layer_options(args))
+    counties = read_table(spark, args.tables, "counties")
+    rules = load_rules(read_table_if_present(spark, args.tables, "name_rules"))
+    features = first_run(files, _inbox(spark, args), counties, rules, args.out, **_layer_options(args))
     _show("Features", features.groupBy(*COUNTY, "layer").count().orderBy(*COUNTY, "layer"))
     _show("Skipped", read_current(spark, f"{args.out}/skipped_counties"))
     return 0
@@ -163,6 +166,6 @@ def _inputs(spark: SparkSession, args: argparse.Namespace) -> MapInputs:
     return with_first_runs(MapInputs.from_tables(spark, args.tables, **_layer_options(args)), args.out)
 
 
-def _show(title: str, df: DataFrame) -> None:
+def _show(title: str, df: DataFrame, truncate: bool = True) -> None:
     print(title)
-    df.show(ROWS_SHOWN, truncate=40)
+    df.show(ROWS_SHOWN, truncate=truncate and CHARACTERS_SHOWN)

@@ -99,13 +99,6 @@ def contains_point(geom: ColumnOrName, x: Column, y: Column) -> Column:
     return inside | F.exists(all_edges, lambda edge: spans(edge, 1, y) & spans(edge, 0, x) & (side(edge) == 0))
 
 
-def great_circle_m(x1: Column, y1: Column, x2: Column, y2: Column) -> Column:
-    """The distance in meters between two points on the sphere, by the haversine formula."""
-    north, east = F.sin(F.radians(y2 - y1) / 2), F.sin(F.radians(x2 - x1) / 2)
-    haversine = F.pow(north, 2) + F.cos(F.radians(y1)) * F.cos(F.radians(y2)) * F.pow(east, 2)
-    return 2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.least(F.abs(haversine), F.lit(1.0))))
-
-
 def z_order(x: Column, y: Column) -> Column:
     """A point's position along a space-filling curve: sorting by it keeps nearby points together."""
 

@@ -36,7 +36,7 @@ def simplify_coverage(shapes: DataFrame, keys: Sequence[str], tolerance: float)
     pins = F.flatten(F.array_compact(F.array("_junctions", "_supports")))
     thinned = F.arrow_udf(_thin_stretches, COORDINATES)("geom.coordinates", pins, F.lit(float(tolerance)))
     return (
-        enrich(pinned, _positions(visits, stage(supports), keys, "_supports"), keys)
+        enrich(pinned, _positions(visits, stage(supports.distinct()), keys, "_supports"), keys)
         .withColumn("geom", with_coordinates("geom", thinned))
         .select(*shapes.columns)
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymap.functions.geometry import contains_point, rings
 from tallymap.operators.geometry.measure import BOX, with_bounds
+from tallymap.operators.joins import matching
 from tallymap.staging import stage
 
 # Cell sides are powers of two, in degrees, between these exponents.
@@ -48,7 +49,7 @@ def locate_points(points: DataFrame, shapes: DataFrame, keys: Sequence[str]) ->
         .filter(x.between(F.col("west"), F.col("east")) & y.between(F.col("south"), F.col("north")))
         .select("x", "y", "shape_id")
     )
-    polygons = present.select("shape_id", "geom").join(candidates, "shape_id", "left_semi").dropDuplicates(["shape_id"])
+    polygons = matching(present.select("shape_id", "geom"), candidates, ["shape_id"]).dropDuplicates(["shape_id"])
     hits = candidates.join(polygons, "shape_id").filter(contains_point("geom", x, y))
     return hits.select("x", "y", "shape_id"), boxes.select("shape_id", *keys)
 

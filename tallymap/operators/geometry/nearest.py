@@ -6,9 +6,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymap.functions.geometry import EARTH_RADIUS_M, great_circle_m
+from tallymap.functions.geometry import EARTH_RADIUS_M
+from tallymap.functions.numbers import or_zero
 from tallymap.operators.graph import star_edges
-from tallymap.operators.joins import enrich
+from tallymap.operators.joins import enrich, matching
 from tallymap.operators.reshape import stack
 from tallymap.staging import stage
 
@@ -16,8 +17,8 @@ POINTS_PER_CELL = 32
 
 # A crowded cell is cut into this many parts each way.
 _CUTS = 4
-# Meters added to a cell's reach, so that rounding never rules out a tie.
-_SLACK_M = 0.001
+# About a millimeter, added to a cell's reach so that rounding never rules out a tie.
+_SLACK = 1e-10
 # A cube of side radius / 1.75 fits inside the radius, and the radius reaches at most two cubes further.
 _CUBES_PER_RADIUS, _REACH = 1.75, 2
 _CUBES_PER_BLOCK = 8
@@ -34,62 +35,72 @@ def nearest(
     The targets are cut into ever smaller cells until none is crowded. Origins go down those levels, one join
     each, and only enter cells that could hold something nearer than the best target seen so far.
     """
-    x, y, best = F.col("x"), F.col("y"), F.col("best")
+    best, gaps = F.col("best"), F.col("gaps")
+    best_first = Window.partitionBy(*origins.columns).orderBy(best)
 
-    def as_candidate(entry: Column) -> Column:
-        return F.struct(great_circle_m(x, y, entry["x"], entry["y"]).alias("distance_m"), entry["target"].alias("target"))
+    def gap_to(entry: Column) -> Column:
+        """Half the straight distance through a sphere of radius 1. It grows with the distance over the sphere."""
+        east, north = (F.sin((entry[axis] - F.col(axis)) * (math.pi / 360)) for axis in "xy")
+        return F.sqrt(F.abs(F.pow(north, 2.0) + F.col("cos_y") * entry["cos_y"] * F.pow(east, 2.0)))
 
-    def as_lead(entry: Column) -> Column:
-        at_least = great_circle_m(x, y, entry["middle_x"], entry["middle_y"]) - entry["reach"]
-        return F.struct(entry["inner"].alias("cell"), at_least.alias("at_least"))
+    def as_candidate(gap: Column, target: Column) -> Column:
+        return F.struct(gap.alias("gap"), target.alias("target"))
 
-    search = origins.withColumns({"cell": F.lit(""), "best": F.lit(None)})
+    def is_promising(entry: Column, index: Column) -> Column:
+        return entry["inner"].isNotNull() & (gaps[index] - entry["reach"] <= best["gap"])
+
+    search = origins.withColumns({"cos_y": F.cos(F.radians("y")), "cell": F.lit(""), "best": F.lit(None)})
     levels = _levels(targets, by, points_per_cell)
     for level in levels:
-        search = enrich(search, level, [*by, "cell"]).withColumn(
-            "best", F.least(best, F.array_min(F.transform("entries", as_candidate)))
+        search = (
+            enrich(search, level, [*by, "cell"])
+            .withColumn("gaps", F.transform("entries", gap_to))
+            .withColumn("best", F.least(best, F.array_min(F.zip_with(gaps, "entries.target", as_candidate))))
         )
         if level is not levels[-1]:
-            leads = F.transform(F.filter("entries", lambda entry: entry["inner"].isNotNull()), as_lead)
-            promising = F.filter(leads, lambda lead: lead["at_least"] <= best["distance_m"])
+            # The cells of an origin share their best find, and one row carries it on if no cell is left to enter.
             search = (
-                search.select(*origins.columns, "best", F.inline_outer(promising))
-                .withColumn("best", F.min(best).over(Window.partitionBy(*origins.columns)))
-                .filter(F.col("cell").isNull() | (F.col("at_least") <= best["distance_m"]))
+                search.withColumn("leads", F.filter("entries", is_promising))
+                .withColumn("gaps", F.transform("leads", gap_to))
+                .withColumns({"best": F.first(best).over(best_first), "place": F.row_number().over(best_first)})
+                .withColumn("cell", F.explode_outer(F.filter("leads", is_promising)["inner"]))
+                .filter(F.col("cell").isNotNull() | (F.col("place") == 1))
+                .select(*origins.columns, "cos_y", "best", "cell")
             )
-    return search.groupBy(*origins.columns).agg(F.min(best).alias("best")).select(*origins.columns, "best.*")
+    distance = F.when(best.isNotNull(), 2 * EARTH_RADIUS_M * F.asin(F.least(best["gap"], F.lit(1.0))))
+    found = search.groupBy(*origins.columns).agg(F.min(best).alias("best"))
+    return found.select(*origins.columns, distance.alias("distance_m"), "best.target")
 
 
 def _levels(targets: DataFrame, by: Sequence[str], points_per_cell: int) -> list[DataFrame]:
-    """Per level, each cell's ``entries``: its few points, or its inner cells with one point to stand for each."""
-    cell = [*by, "cell"]
-    box = [F.min("x").alias("west"), F.min("y").alias("south"), F.max("x").alias("east"), F.max("y").alias("north")]
+    """Per level, each cell's ``entries``: its few points, or its inner cells with a central point for each."""
+    cell, x, y = [*by, "cell"], F.col("x"), F.col("y")
+    box = [F.min(x).alias("west"), F.min(y).alias("south"), F.max(x).alias("east"), F.max(y).alias("north")]
     west, south, east, north = map(F.col, ("west", "south", "east", "north"))
+    across = or_zero(F.try_divide(x - west, east - west)) * _CUTS
+    up = or_zero(F.try_divide(y - south, north - south)) * _CUTS
+    column, row = (F.least(F.floor(position), F.lit(_CUTS - 1)) for position in (across, up))
+    cut = {
+        "inner": F.when(west.isNotNull(), F.concat("cell", F.hex(column * _CUTS + row))),
+        "off_center": F.hypot(across - column - 0.5, up - row - 0.5),
+    }
+    reach = F.radians(F.hypot(F.greatest(x - west, east - x), F.greatest(y - south, north - y))) / 2 + _SLACK
+    entry = F.struct("inner", "target", x, y, F.cos(F.radians(y)).alias("cos_y"), reach.alias("reach"))
 
-    def part(value: Column, low: Column, high: Column) -> Column:
-        return F.least(F.floor(F.try_divide(value - low, high - low) * _CUTS), F.lit(_CUTS - 1))
-
-    inner = F.concat("cell", F.hex(part(F.col("x"), west, east) * _CUTS + part(F.col("y"), south, north)))
-    entry = F.struct(
-        "inner",
-        "target",
-        "x",
-        "y",
-        ((west + east) / 2).alias("middle_x"),
-        ((south + north) / 2).alias("middle_y"),
-        (F.radians(F.hypot(east - west, north - south)) / 2 * EARTH_RADIUS_M + _SLACK_M).alias("reach"),
-    )
     levels = []
-    finite = targets.filter((F.abs("x") < math.inf) & (F.abs("y") < math.inf))
-    points = finite.groupBy(*by, "x", "y").agg(F.min("target").alias("target")).withColumn("cell", F.lit(""))
+    finite = targets.filter((F.abs(x) < math.inf) & (F.abs(y) < math.inf))
+    points = finite.groupBy(*by, x, y).agg(F.min("target").alias("target")).withColumn("cell", F.lit(""))
     while True:
-        crowded = points.groupBy(*cell).agg(*box, F.count("*").alias("points")).filter(F.col("points") > points_per_cell)
-        placed = stage(enrich(points, crowded, cell).select(*points.columns, F.when(west.isNotNull(), inner).alias("inner")))
-        entries = placed.groupBy(*cell, "inner", F.when(F.col("inner").isNull(), F.col("target"))).agg(
-            F.min("target").alias("target"), F.min_by("x", "target").alias("x"), F.min_by("y", "target").alias("y"), *box
+        boxes = points.groupBy(*cell).agg(*box, F.count("*").alias("points"))
+        crowded = boxes.filter(F.col("points") > points_per_cell)
+        placed = stage(enrich(points, crowded, cell).withColumns(cut).select(*cell, "target", x, y, *cut))
+        entries = (
+            placed.groupBy(*cell, "inner", F.when(F.col("inner").isNull(), F.col("target")))
+            .agg(F.min(F.struct("off_center", "target", x, y)).alias("central"), *box)
+            .select("*", "central.*")
         )
         levels.append(entries.groupBy(*cell).agg(F.collect_list(entry).alias("entries")))
-        points = placed.filter(F.col("inner").isNotNull()).drop("cell").withColumnRenamed("inner", "cell")
+        points = placed.filter(F.col("inner").isNotNull()).select(*by, F.col("inner").alias("cell"), "target", x, y)
         if points.isEmpty():
             return levels
 
@@ -112,7 +123,7 @@ def proximity_edges(points: DataFrame, by: Sequence[str], radius_m: float) -> Da
             *by, "node", "x", "y", *[F.col(f"other_{axis}").alias(axis) for axis in axes]
         )
     )
-    targets = placed.join(origins, [*by, *axes], "left_semi").withColumnRenamed("node", "target")
+    targets = matching(placed, origins, [*by, *axes]).withColumnRenamed("node", "target")
     across = nearest(origins, targets, [*by, *axes]).filter(F.col("distance_m") <= radius_m)
     return stack(star_edges(placed, [*by, *axes]), across.select(F.col("node").alias("a"), F.col("target").alias("b")))
 

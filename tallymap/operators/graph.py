@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymap.operators.joins import enrich
+from tallymap.operators.joins import enrich, matching
 from tallymap.operators.reshape import stack
 from tallymap.staging import stage
 
@@ -119,7 +119,7 @@ def nearest_sources(edges: DataFrame, sources: DataFrame, edges_per_block: int =
     best = stage(best)
     news = members.join(best, "node")
     while not (news := stage(news)).isEmpty():
-        blocks = in_blocks.join(news.select("block").distinct(), "block", "left_semi").groupBy("block")
+        blocks = matching(in_blocks, news, ["block"]).groupBy("block")
         found = blocks.cogroup(news.groupBy("block")).applyInArrow(
             _search_block, ", ".join(f"{name} bigint" for name in _LABELS.names)
         )

@@ -37,6 +37,11 @@ def enrich(df: DataFrame, dimension: DataFrame, keys: Sequence[str], found: str
     return df.join(dimension.withColumn(found, F.lit(True)), list(keys), "left").fillna({found: False})
 
 
+def matching(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in ``other``, however often. Spark cannot split a hot key on that side."""
+    return df.join(other.select(*keys).distinct(), list(keys), "left_semi")
+
+
 def with_totals(detail: DataFrame, totals: DataFrame, keys: Sequence[str], names: Mapping[str, str]) -> DataFrame:
     """Put its group's totals beside each detail row. ``names`` maps the wanted columns to their new names."""
     return detail.join(totals.select(*keys, *[F.col(old).alias(new) for old, new in names.items()]), list(keys))

@@ -55,7 +55,7 @@ def near_matches(wanted: DataFrame, known: DataFrame, by: Sequence[str]) -> Data
     def with_left_out(texts: DataFrame, partners: DataFrame) -> DataFrame:
         needed = texts.join(partners.select(*same_size).distinct(), same_size, "left_semi")
         choices = F.expr("array(" + ", ".join(f"({a}, {b})" for a, b in combinations(range(_PIECES), 2)) + ")")
-        spread = needed.repartition(task_count(texts.sparkSession), *texts.columns)
+        spread = needed.repartition(task_count(texts.sparkSession))
         return spread.select("*", F.inline(choices).alias("first", "second"))
 
     filed = with_left_out(known, wanted).select(*by, "known", _signature("known", F.lit(0), F.lit(0)))
@@ -66,7 +66,8 @@ def near_matches(wanted: DataFrame, known: DataFrame, by: Sequence[str]) -> Data
         .filter(F.abs(shift) + F.abs(growth - shift) <= MAX_EDITS)
         .select(*by, "wanted", _signature("wanted", shift, growth))
     )
-    candidates = lookups.join(filed, [*by, "signature"]).select(*by, "wanted", "known").distinct()
+    # Spark sizes both sides as they were before they grew a hundredfold, and would broadcast one.
+    candidates = lookups.join(filed.hint("merge"), [*by, "signature"]).select(*by, "wanted", "known").distinct()
     return candidates.withColumn("distance", F.levenshtein("wanted", "known")).filter(F.col("distance") <= MAX_EDITS)
 
 

@@ -11,7 +11,9 @@ FOLDS = 16
 
 
 def held_out_prediction(
-    df: DataFrame, features: Sequence[Column], label: Column, group: str, weight: Column | None = None, folds: int = FOLDS
+    df: DataFrame, features: Sequence[
+        Column
+    ], label: Column, group: str, weight: Column | None = None, folds: int = FOLDS
 ) -> Column:
     """A column that predicts ``label`` by least squares, with a model that saw no row of the same ``group``.
 

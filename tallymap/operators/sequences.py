@@ -1,14 +1,14 @@
 """Rows in order within a group: the first, the latest, and the change from one to the next."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymap.operators.reshape import stack
-from tallymap.staging import stage
 
 POSITIONS_PER_BLOCK = 65_536
+MAX_BROADCAST_ROWS = 200_000
 
 
 def latest(df: DataFrame, by: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -17,13 +17,25 @@ def latest(df: DataFrame, by: Sequence[str], order_by: Sequence[str]) -> DataFra
     return df.groupBy(*by).agg(F.max_by(F.struct(*others), F.struct(*order_by)).alias("_last")).select(*by, "_last.*")
 
 
-def highest(df: DataFrame, by: Sequence[str], column: str) -> DataFrame:
-    """Each group's highest value of ``column``, staged for use as the right side of a semi join.
+def summarize_highest(
+    summarize: Callable[..., DataFrame],
+    inputs: Sequence[DataFrame],
+    by: Sequence[str],
+    column: str,
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """``summarize(*inputs)`` for just each group's highest ``column`` in the last input.
 
-    With its size known, Spark broadcasts a small result and filters the other side before aggregating it.
-    A large result is joined after the aggregation instead, when fewer rows are left to shuffle.
+    The summary must keep ``by`` and ``column`` as keys. If the groups prove few enough, their list is broadcast
+    and filters the inputs as they are scanned. Otherwise it is joined with the summary, so that raw rows are
+    never shuffled by group.
     """
-    return stage(df.groupBy(*by).agg(F.max(column).alias(column)))
+    key, highest = [*by, column], inputs[-1].groupBy(*by).agg(F.max(column).alias(column))
+    listed = highest.limit(max_broadcast_rows + 1).toArrow()
+    if listed.num_rows > max_broadcast_rows:
+        return summarize(*inputs).join(highest, key, "left_semi")
+    wanted = F.broadcast(highest.sparkSession.createDataFrame(listed, highest.schema))
+    return summarize(*[rows.join(wanted, key, "left_semi") for rows in inputs])
 
 
 def first_value(df: DataFrame, by: Sequence[str], column: str, position: str) -> DataFrame:

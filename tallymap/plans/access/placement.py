@@ -31,8 +31,12 @@ def precinct_under_sites(sites: DataFrame, boundaries: DataFrame) -> DataFrame:
     """For each site, how many shapes contain it and which one, preferring those of its own county."""
     points = with_point(sites).select("site_id", *COUNTY, "x", "y")
     hits, owners = locate_points(points, boundaries, BOUNDARY)
-    in_county = owners.groupBy("shape_id", *COUNTY).agg(F.count("*").alias("copies"), F.min("area_key").alias("area_key"))
-    anywhere = in_county.groupBy("shape_id").agg(F.sum("copies").alias("copies"), F.min(F.struct(*BOUNDARY)).alias("first"))
+    in_county = owners.groupBy("shape_id", *COUNTY).agg(
+        F.count("*").alias("copies"), F.min("area_key").alias("area_key")
+    )
+    anywhere = in_county.groupBy("shape_id").agg(
+        F.sum("copies").alias("copies"), F.min(F.struct(*BOUNDARY)).alias("first")
+    )
     found = enrich(points, hits.join(anywhere, "shape_id"), ["x", "y"])
     own_key = F.min("area_key")
     choice = F.coalesce(F.when(own_key.isNotNull(), F.struct(*COUNTY, own_key.alias("area_key"))), F.min("first"))
@@ -62,6 +66,8 @@ def colocated_groups(sites: DataFrame, radius_m: float = SAME_LOCATION_M) -> Dat
     nearby = proximity_edges(geocoded(nodes).select(*COUNTY, "node", "x", "y"), COUNTY, radius_m)
     members = with_components(nodes, stack(star_edges(nodes, [*COUNTY, "address"]), nearby))
     groups = members.groupBy("component").agg(
-        F.min("site_id").alias("group_id"), F.count("*").alias("group_size"), F.count_distinct("address").alias("addresses")
+        F.min("site_id").alias("group_id"), F.count("*").alias(
+            "group_size"
+        ), F.count_distinct("address").alias("addresses")
     )
     return members.join(groups, "component").select("site_id", *COUNTY, "group_id", "group_size", "addresses")

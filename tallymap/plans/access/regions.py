@@ -15,8 +15,8 @@ LOW_TURNOUT = 60
 def low_turnout_regions(precincts: DataFrame, boundaries: DataFrame, at_most: float = LOW_TURNOUT) -> DataFrame:
     """Each low-turnout precinct with its region: all such precincts it connects to, also across county lines."""
     low = attach_geometry(boundaries, precincts).filter((F.col("pctvote") <= at_most) & F.col("geom").isNotNull())
-    nonvoters = F.col("active_voters") - F.col("total_votes")
-    shapes = number_nodes(low.select(*COUNTY, F.col("area_key").alias("precinct"), nonvoters.alias("nonvoters"), "geom"))
+    nonvoters = (F.col("active_voters") - F.col("total_votes")).alias("nonvoters")
+    shapes = number_nodes(low.select(*COUNTY, F.col("area_key").alias("precinct"), nonvoters, "geom"))
     members = with_components(shapes, border_graph(shapes, "node"))
     regions = members.groupBy("component").agg(
         F.min(F.struct(*COUNTY, "precinct")).alias("first"),

@@ -6,7 +6,8 @@ from tallymap.plans.sites.sql import IS_ELEVEN_DAY
 
 
 def _meters(x1: str, y1: str, x2: str, y2: str) -> str:
-    haversine = f"sin(radians({y2} - {y1}) / 2) ^ 2 + cos(radians({y1})) * cos(radians({y2})) * sin(radians({x2} - {x1}) / 2) ^ 2"
+    north, east = f"sin(radians({y2} - {y1}) / 2)", f"sin(radians({x2} - {x1}) / 2)"
+    haversine = f"{north} ^ 2 + cos(radians({y1})) * cos(radians({y2})) * {east} ^ 2"
     return f"2 * 6371008.8 * asin(sqrt(least({haversine}, 1)))"
 
 
@@ -43,7 +44,8 @@ nearest AS (
 
 PRECINCT_UNDER_SITES = f"""
 WITH {_PLACES}
-SELECT site_id, p.county_id, count(area_key) OVER (PARTITION BY site_id) AS matches, c.county_id AS found_county_id, area_key,
+SELECT site_id, p.county_id, count(area_key) OVER (PARTITION BY site_id) AS matches, c.county_id AS found_county_id,
+       area_key,
        CASE WHEN x IS NULL THEN 'no_point' WHEN area_key IS NULL THEN 'outside' WHEN c.county_id = p.county_id THEN 'ok'
             ELSE 'other_county' END AS status
 FROM points p LEFT JOIN contained c USING (site_id)
@@ -56,7 +58,9 @@ near AS (
     SELECT a.site_id, b.site_id AS other FROM points a JOIN points b USING (county_id)
     WHERE a.address = b.address OR (a.is_geocoded AND b.is_geocoded AND {_meters("a.x", "a.y", "b.x", "b.y")} <= 50)
 ),
-reach(site_id, origin) AS (SELECT site_id, site_id FROM sites UNION SELECT other, origin FROM reach JOIN near USING (site_id))
+reach(site_id, origin) AS (
+    SELECT site_id, site_id FROM sites UNION SELECT other, origin FROM reach JOIN near USING (site_id)
+)
 SELECT site_id, county_id, group_id, count(*) OVER w AS group_size, count(DISTINCT address) OVER w AS addresses
 FROM sites JOIN (SELECT site_id, min(origin) AS group_id FROM reach GROUP BY ALL) USING (site_id)
 WINDOW w AS (PARTITION BY group_id)
@@ -95,7 +99,8 @@ LOW_TURNOUT_REGIONS = f"""
 WITH RECURSIVE {TALLIES}, {_PLACES},
 low AS (
     SELECT county_id, area_key, active_voters - total_votes AS nonvoters
-    FROM (SELECT *, precinct AS area_key FROM current_precincts) JOIN boxes USING (county_id, area_key) WHERE pctvote <= 60
+    FROM (SELECT *, precinct AS area_key FROM current_precincts) JOIN boxes USING (county_id, area_key)
+    WHERE pctvote <= 60
 ),
 reach(county_id, area_key, origin) AS (
     SELECT county_id, area_key, {{'county': county_id, 'key': area_key}} FROM low

@@ -24,9 +24,11 @@ boxes AS (
 ROUNDED_SHAPES = """
 SELECT county_id, area_key,
        if(rounded, {'type': geom.type, 'coordinates':
-           [[[[printf('%.6f', ordinate)::DOUBLE FOR ordinate IN vertex] FOR vertex IN geom.coordinates[1][1]]]]}, geom) AS geom,
+           [[[[printf('%.6f', ordinate)::DOUBLE FOR ordinate IN vertex] FOR vertex IN geom.coordinates[1][1]]]]},
+           geom) AS geom,
        rounded
-FROM (SELECT *, coalesce(geom.type = 'Polygon' AND len(flatten(geom.coordinates)) = 1, false) AS rounded FROM boundaries)
+FROM (SELECT *, coalesce(geom.type = 'Polygon' AND len(flatten(geom.coordinates)) = 1, false) AS rounded
+      FROM boundaries)
 """
 
 ZOOM_BOXES = f"""
@@ -43,9 +45,13 @@ ring_faults AS (
            max(a[1]) - min(a[1]) < 1e-6 AND max(a[2]) - min(a[2]) < 1e-6 AS is_sliver
     FROM steps GROUP BY ALL
 ),
-faults AS (SELECT county_id, area_key, sum(repeats) AS repeats, count(*) FILTER (is_sliver) AS slivers FROM ring_faults GROUP BY ALL),
+faults AS (
+    SELECT county_id, area_key, sum(repeats) AS repeats, count(*) FILTER (is_sliver) AS slivers FROM ring_faults
+    GROUP BY ALL
+),
 crossed AS (
-    SELECT DISTINCT county_id, area_key, true AS crosses FROM segments s JOIN segments t USING (county_id, area_key, ring_no)
+    SELECT DISTINCT county_id, area_key, true AS crosses FROM segments s
+    JOIN segments t USING (county_id, area_key, ring_no)
     WHERE s.x1 <= t.x2 AND t.x1 <= s.x2
       AND sign((s.x2 - s.x1) * (t.y1 - s.y1) - (s.y2 - s.y1) * (t.x1 - s.x1))
         * sign((s.x2 - s.x1) * (t.y2 - s.y1) - (s.y2 - s.y1) * (t.x2 - s.x1)) < 0
@@ -63,7 +69,10 @@ LEFT JOIN crossed USING (county_id, area_key)
 # The outlines without their rings, which have no single right form.
 OUTLINE_SIZES = f"""
 WITH {SHAPES},
-rim AS (SELECT county_id, any_value(length) AS length FROM segments GROUP BY county_id, x1, y1, x2, y2 HAVING count(*) % 2 = 1)
+rim AS (
+    SELECT county_id, any_value(length) AS length FROM segments GROUP BY county_id, x1, y1, x2, y2
+    HAVING count(*) % 2 = 1
+)
 SELECT county_id, shapes, count(length) AS segments, coalesce(sum(length), 0) AS outline_length
 FROM (SELECT county_id, count(*) AS shapes FROM boxes GROUP BY ALL) LEFT JOIN rim USING (county_id) GROUP BY ALL
 """
@@ -72,7 +81,8 @@ BORDERING_PRECINCTS = f"""
 WITH {SHAPES}, owned AS (SELECT DISTINCT * EXCLUDE (ring_no) FROM segments)
 SELECT a.county_id, a.area_key, b.county_id AS neighbor_county_id, b.area_key AS neighbor_key,
        count(*) AS shared_segments, sum(a.length) AS shared_length
-FROM owned a JOIN owned b USING (x1, y1, x2, y2) WHERE (a.county_id, a.area_key) <> (b.county_id, b.area_key) GROUP BY ALL
+FROM owned a JOIN owned b USING (x1, y1, x2, y2) WHERE (a.county_id, a.area_key) <> (b.county_id, b.area_key)
+GROUP BY ALL
 """
 
 
@@ -88,7 +98,8 @@ WITH {SHAPES},
 zoomed AS (SELECT *, unnest(generate_series(7, 18))::INT AS zoom FROM boxes),
 in_columns AS (SELECT *, unnest(generate_series({_COLUMNS})) AS tile_x FROM zoomed),
 in_tiles AS (SELECT *, unnest(generate_series({_ROWS})) AS tile_y FROM in_columns)
-SELECT zoom, tile_x, tile_y, count(*) AS shapes, count(DISTINCT county_id) AS counties, sum(vertices)::BIGINT AS vertices
+SELECT zoom, tile_x, tile_y, count(*) AS shapes, count(DISTINCT county_id) AS counties,
+       sum(vertices)::BIGINT AS vertices
 FROM in_tiles GROUP BY ALL
 """
 

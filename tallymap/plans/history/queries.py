@@ -60,7 +60,8 @@ def turnout_as_of_day(spark: SparkSession, tables: str) -> DataFrame:
 def run_audit_report(spark: SparkSession, tables: str) -> DataFrame:
     """Five counts of dropped precincts and unmatched sites per delivery, flagged when any has grown."""
     registration, ballots, boundaries = read_tables(spark, tables, "registration", "ballots", "boundaries")
-    site_votes, sites, allocations, rules = read_tables(spark, tables, "site_votes", "sites", "allocations", "name_rules")
+    site_votes, sites, allocations = read_tables(spark, tables, "site_votes", "sites", "allocations")
+    rules = read_table(spark, tables, "name_rules")
     counts = review.audit_counts(
         precinct_tallies(registration, ballots),
         boundaries,

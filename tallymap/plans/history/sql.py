@@ -17,7 +17,8 @@ first_lines AS (
 
 RUN_CHANGES = f"""
 SELECT county_id, run_no, extract_time, epoch_ms(extract_time) - lag(epoch_ms(extract_time)) OVER w AS elapsed_ms,
-       active_voters - lag(active_voters) OVER w AS voters_change, total_votes - lag(total_votes) OVER w AS votes_change,
+       active_voters - lag(active_voters) OVER w AS voters_change,
+       total_votes - lag(total_votes) OVER w AS votes_change,
        cvr - lag(cvr) OVER w AS cvr_change, run_no = max(run_no) OVER (PARTITION BY county_id) AS is_latest
 FROM (SELECT *, {EXTRACT_TIME} AS extract_time FROM run_history) WINDOW w AS (PARTITION BY county_id ORDER BY run_no)
 """
@@ -39,19 +40,24 @@ SELECT *, {EXTRACT_TIME} AS extract_time FROM runs
 
 NEWEST_ARRIVALS = """
 WITH newest AS (
-    SELECT *, count(*) OVER (PARTITION BY county_id) AS found, max(snapshot) OVER (PARTITION BY county_id) AS highest_snapshot
+    SELECT *, count(*) OVER (PARTITION BY county_id) AS found,
+           max(snapshot) OVER (PARTITION BY county_id) AS highest_snapshot
     FROM deliveries WHERE contains(file_name, '.zip')
     QUALIFY row_number() OVER (PARTITION BY county_id ORDER BY modified_at DESC, file_name DESC, snapshot DESC) = 1
 )
-SELECT county_id, CASE WHEN found IS NULL THEN 'no_archive' WHEN snapshot < highest_snapshot THEN 'stale' ELSE 'ok' END AS status,
+SELECT county_id, CASE WHEN found IS NULL THEN 'no_archive' WHEN snapshot < highest_snapshot THEN 'stale'
+       ELSE 'ok' END AS status,
        coalesce(found, 0) AS archives, snapshot, file_name, modified_at, highest_snapshot
 FROM counties LEFT JOIN newest USING (county_id)
 """
 
 UPDATE_STAMPS = r"""
-WITH split AS (SELECT *, string_split(split_part(string_split(file_name, '/')[-1], '.', 1), '_') AS parts FROM deliveries),
+WITH split AS (
+    SELECT *, string_split(split_part(string_split(file_name, '/')[-1], '.', 1), '_') AS parts FROM deliveries
+),
 fields AS (
-    SELECT *, if(regexp_full_match(parts[1], '\d{8}') AND parts[1][5:] <> '0000', try_strptime(parts[1], '%m%d%Y'), NULL) AS day,
+    SELECT *, if(regexp_full_match(parts[1], '\d{8}') AND parts[1][5:] <> '0000', try_strptime(parts[1], '%m%d%Y'),
+                 NULL) AS day,
            lower(regexp_replace(parts[2], '\PL', '', 'g')) AS word, if(word = 'noon', 'pm', word) AS half,
            regexp_replace(parts[2], '\D', '', 'g') AS clock, try_cast(clock AS INT) AS reading
     FROM split
@@ -63,7 +69,8 @@ judged AS (
     FROM fields
 )
 SELECT county_id, snapshot, status,
-       if(status = 'ok', printf('Last Updated: %s:%s %s on %d/%d/%s', clock[:-3], clock[-2:], half, month(day), day(day),
+       if(status = 'ok', printf('Last Updated: %s:%s %s on %d/%d/%s', clock[:-3], clock[-2:], half, month(day),
+                                day(day),
                                 parts[1][5:]), NULL) AS label,
        if(status = 'ok', day + to_hours(reading // 100 % 12 + if(half = 'pm', 12, 0)) + to_minutes(reading % 100), NULL)
            AS stamped_at
@@ -74,7 +81,8 @@ DELIVERY_TIMELINESS = f"""
 WITH {_FIRST_LINES}
 SELECT county_id, snapshot, extract_ts, {EXTRACT_TIME} AS extract_time, coalesce(variants, 0) AS stamp_variants,
        floor((epoch_us(modified_at) - epoch_us(extract_time)) / 1000)::BIGINT AS delay_ms,
-       EXISTS (FROM deliveries o WHERE o.county_id = d.county_id AND o.snapshot > d.snapshot AND o.modified_at < d.modified_at)
+       EXISTS (FROM deliveries o
+               WHERE o.county_id = d.county_id AND o.snapshot > d.snapshot AND o.modified_at < d.modified_at)
            AS out_of_order
 FROM deliveries d LEFT JOIN first_lines USING (county_id, snapshot)
 """
@@ -82,9 +90,13 @@ FROM deliveries d LEFT JOIN first_lines USING (county_id, snapshot)
 TOTALS_BY_DAY = f"""
 WITH {TALLIES},
 calendar AS (
-    SELECT unnest(generate_series(min(modified_at)::DATE, max(modified_at)::DATE, INTERVAL 1 DAY))::DATE AS as_of FROM deliveries
+    SELECT unnest(generate_series(min(modified_at)::DATE, max(modified_at)::DATE, INTERVAL 1 DAY))::DATE AS as_of
+    FROM deliveries
+),
+known AS (
+    SELECT as_of, county_id, max(snapshot) AS snapshot FROM calendar JOIN deliveries ON modified_at::DATE <= as_of
+    GROUP BY ALL
 ),
-known AS (SELECT as_of, county_id, max(snapshot) AS snapshot FROM calendar JOIN deliveries ON modified_at::DATE <= as_of GROUP BY ALL),
 days AS (
     SELECT known.*, 1::BIGINT AS reporting_counties, coalesce(active_voters, 0) AS active_voters,
            coalesce(total_votes, 0) AS total_votes
@@ -98,11 +110,14 @@ FROM (FROM days UNION ALL SELECT as_of, NULL, NULL, count(*), sum(active_voters)
 AUDIT_REPORT = f"""
 WITH RECURSIVE {TALLIES}, {MATCHING}, counts AS (
     SELECT county_id, snapshot,
-           (SELECT count(*) FROM fates f WHERE (f.county_id, f.snapshot, fate) = (d.county_id, d.snapshot, 'no_registration'))
+           (SELECT count(*) FROM fates f
+            WHERE (f.county_id, f.snapshot, fate) = (d.county_id, d.snapshot, 'no_registration'))
                AS no_registration,
-           (SELECT count(*) FROM fates f WHERE (f.county_id, f.snapshot, fate) = (d.county_id, d.snapshot, 'over_limit'))
+           (SELECT count(*) FROM fates f
+            WHERE (f.county_id, f.snapshot, fate) = (d.county_id, d.snapshot, 'over_limit'))
                AS over_limit,
-           (SELECT count(*) FROM fates f WHERE (f.county_id, f.snapshot, fate) = (d.county_id, d.snapshot, 'no_geometry'))
+           (SELECT count(*) FROM fates f
+            WHERE (f.county_id, f.snapshot, fate) = (d.county_id, d.snapshot, 'no_geometry'))
                AS no_geometry,
            (SELECT count(DISTINCT (site_name, partial_address)) FROM reported r
             WHERE r.county_id = d.county_id AND r.snapshot = d.snapshot AND site_id IS NULL) AS unmatched_vote_sites,
@@ -117,9 +132,11 @@ FROM counts WINDOW w AS (PARTITION BY county_id ORDER BY snapshot)
 """
 
 REPEATED_KEYS = f"""
-SELECT source_table, county_id, snapshot, key_value, count(*) AS occurrences, list_sort(list(DISTINCT spelling)) AS spellings
+SELECT source_table, county_id, snapshot, key_value, count(*) AS occurrences,
+       list_sort(list(DISTINCT spelling)) AS spellings
 FROM (
-    SELECT 'registration' AS source_table, county_id, snapshot, {PRECINCT} AS key_value, area_key AS spelling FROM registration
+    SELECT 'registration' AS source_table, county_id, snapshot, {PRECINCT} AS key_value, area_key AS spelling
+    FROM registration
     UNION ALL SELECT DISTINCT 'ballots', county_id, snapshot, {PRECINCT}, area_key FROM ballots
     UNION ALL SELECT 'sites', county_id, NULL, site_name, site_name FROM sites
     UNION ALL SELECT 'allocations', county_id, NULL, site_id::VARCHAR, site_id::VARCHAR FROM allocations

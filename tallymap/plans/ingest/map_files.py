@@ -52,11 +52,12 @@ def identified_sites(features: DataFrame) -> DataFrame:
     owners = distinct.groupBy("site_id", *COUNTY).agg(F.min("origin").alias("owner"))
     stand_in = F.shiftrightunsigned(F.xxhash64("origin"), 2) + 2**62
     site_id = F.when(F.col("origin") == F.col("owner"), F.col("site_id")).otherwise(stand_in)
-    return enrich(distinct, owners, ["site_id", *COUNTY]).withColumn("site_id", site_id).select(*site, "opening_hours", "geom")
+    identified = enrich(distinct, owners, ["site_id", *COUNTY]).withColumn("site_id", site_id)
+    return identified.select(*site, "opening_hours", "geom")
 
 
 def load_allocations(static_files: DataFrame, out: str) -> DataFrame:
-    """Read the equipment sheets into ``<out>/allocations``; those without a header go to ``<out>/allocations_skipped``."""
+    """Read the equipment sheets into ``<out>/allocations``; the faulty ones go to ``<out>/allocations_skipped``."""
     return _store(*read_allocation_sheets(static_files), static_files, f"{out}/allocations")
 
 

@@ -7,9 +7,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymap.election import COUNTY, DELIVERY
-from tallymap.operators.reshape import sum_by
-from tallymap.plans.precincts.tallies import VOTE_COUNTS, ballot_counts, current
+from tallymap.election import COUNTY
+from tallymap.plans.precincts.tallies import current, precinct_votes
 from tallymap.sinks.versioned import publish
 from tallymap.staging import run_together, stage
 
@@ -21,7 +20,7 @@ STARTS = 5
 
 def channel_shares(ballots: DataFrame) -> DataFrame:
     """Each precinct with current votes, and the fraction of them in each of four channels."""
-    counts = current(sum_by(ballot_counts(ballots), [*DELIVERY, "precinct"], VOTE_COUNTS), ballots)
+    counts = current(precinct_votes, ballots)
     shares = [F.try_divide(channel, "total_votes").alias(name) for name, channel in SHARES.items()]
     return counts.filter(F.col("total_votes") > 0).select(*COUNTY, "precinct", *shares)
 
@@ -33,7 +32,9 @@ def cluster_precincts(shares: DataFrame, out: str, clusters: int = CLUSTERS, sta
         assigned = shares.withColumn("cluster_no", F.lit(0))
     else:
         points = VectorAssembler(inputCols=list(SHARES), outputCol="features").transform(shares)
-        fits = [KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-5, predictionCol="cluster_no") for seed in range(starts)]
+        fits = [
+            KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-5, predictionCol="cluster_no") for seed in range(starts)
+        ]
         models = run_together(shares.sparkSession, *[partial(fit.fit, points) for fit in fits])
         assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
     profile = assigned.groupBy("cluster_no").agg(

@@ -18,9 +18,11 @@ from tallymap.staging import stage
 _LOG_OF_LARGEST_COUNT = 43.0
 
 
-def equipped_sites(site_votes: DataFrame, sites: DataFrame, allocations: DataFrame, rules: Sequence[NameRule]) -> DataFrame:
+def equipped_sites(
+    site_votes: DataFrame, sites: DataFrame, allocations: DataFrame, rules: Sequence[NameRule]
+) -> DataFrame:
     """The sites with devices and with votes in their county's newest delivery."""
-    votes = sum_by(reported_votes(current(site_votes, site_votes), sites, rules), ["site_id"], ["votes"])
+    votes = sum_by(current(lambda lines: reported_votes(lines, sites, rules), site_votes), ["site_id"], ["votes"])
     equipment = site_equipment(allocations).filter(F.col("devices") > 0)
     return (
         sites.join(votes, "site_id")

@@ -22,6 +22,7 @@ def channel_mix_clusters(spark: SparkSession, tables: str, out: str | None = Non
 
 def site_demand_model(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Each site's votes beside those expected from its equipment and opening days."""
-    site_votes, sites, allocations, rules = read_tables(spark, tables, "site_votes", "sites", "allocations", "name_rules")
+    site_votes, sites, allocations = read_tables(spark, tables, "site_votes", "sites", "allocations")
+    rules = read_table(spark, tables, "name_rules")
     equipped = demand.equipped_sites(site_votes, sites, allocations, load_rules(rules))
     return demand.expected_votes(equipped, out or new_folder(spark, "site-demand"))

@@ -1,4 +1,4 @@
-"""The rows that each model must cover, in DuckDB's SQL. Tests judge the predictions by their held-out error."""
+"""The rows that each model must cover, in DuckDB's SQL. Tests measure the predictions by their held-out error."""
 
 from tallymap.plans.precincts.sql import TALLIES
 from tallymap.plans.sites.sql import MATCHING

@@ -57,8 +57,7 @@ def unknown_category_check(spark: SparkSession, tables: str) -> DataFrame:
 
 def precinct_beside_county(spark: SparkSession, tables: str) -> DataFrame:
     """Each precinct's current figures next to its county's, for the map's information panel."""
-    registration, ballots = _extracts(spark, tables)
-    return standing.beside_county(current(precinct_tallies(registration, ballots), ballots))
+    return standing.beside_county(current(precinct_tallies, *_extracts(spark, tables)))
 
 
 def turnout_color_classes(spark: SparkSession, tables: str) -> DataFrame:

@@ -48,7 +48,8 @@ tallies AS (
     FROM sums
 ),
 fates AS (
-    SELECT t.*, CASE WHEN status <> 'kept' THEN status WHEN b.area_key IS NULL THEN 'no_geometry' ELSE 'mapped' END AS fate
+    SELECT t.*, CASE WHEN status <> 'kept' THEN status WHEN b.area_key IS NULL THEN 'no_geometry'
+           ELSE 'mapped' END AS fate
     FROM tallies t LEFT JOIN boundaries b ON b.county_id = t.county_id AND b.area_key = t.precinct
 ),
 refused AS (SELECT DISTINCT county_id, snapshot FROM tallies WHERE ambiguous),
@@ -68,7 +69,9 @@ totals AS (
 )
 """
 
-BALLOTS_BY_KEY = f"SELECT county_id, snapshot, area_key, {VOTE_SUMS} FROM ballots WHERE area_key IS NOT NULL GROUP BY ALL"
+BALLOTS_BY_KEY = f"""
+SELECT county_id, snapshot, area_key, {VOTE_SUMS} FROM ballots WHERE area_key IS NOT NULL GROUP BY ALL
+"""
 
 RECONCILED_EXTRACTS = f"""
 WITH {TALLIES}
@@ -106,7 +109,8 @@ FROM totals
 PRECINCT_LAYER_FIGURES = f"""
 WITH {TALLIES}, accepted AS (SELECT * FROM ({COUNTY_TOTALS}) ANTI JOIN refused USING (county_id, snapshot))
 SELECT a.county_id, a.snapshot, false AS is_total, b.area_key AS precinct,
-       coalesce(t.active_voters::VARCHAR, 'n/a') AS active_voters, coalesce(t.total_votes::VARCHAR, 'n/a') AS total_votes,
+       coalesce(t.active_voters::VARCHAR, 'n/a') AS active_voters,
+       coalesce(t.total_votes::VARCHAR, 'n/a') AS total_votes,
        t.pctvote, coalesce(printf('%.1f%%', t.total_votes / t.active_voters * 100), 'n/a') AS turnout_label,
        {_PRECINCT_LABELS}, coalesce(t.cvr::VARCHAR, 'n/a') AS cvr
 FROM (SELECT county_id, snapshot FROM accepted) a JOIN boundaries b USING (county_id)
@@ -119,7 +123,8 @@ FROM accepted LEFT JOIN counties USING (county_id)
 
 QUARANTINED_PRECINCTS = f"""
 WITH {TALLIES}
-SELECT county_id, snapshot, precinct, fate AS reason, active_voters, total_votes, pctvote FROM fates WHERE fate <> 'mapped'
+SELECT county_id, snapshot, precinct, fate AS reason, active_voters, total_votes, pctvote FROM fates
+WHERE fate <> 'mapped'
 UNION ALL
 SELECT county_id, snapshot, NULL, 'null_key', 0, coalesce(sum(votes), 0)::BIGINT, NULL
 FROM ballots WHERE area_key IS NULL GROUP BY county_id, snapshot
@@ -142,7 +147,8 @@ WITH known AS (
     SELECT 'voting_type' AS column_name, unnest(['Vote-By-Mail', 'In Person Live Ballot', 'CVR', 'Early']) AS value
     UNION ALL
     SELECT 'return_method',
-           unnest(['Mail', 'Drop Box', 'Vote Center Drop Off', 'FAX', 'Drop Off Location', 'Other', 'Non-Deliverable', NULL])
+           unnest(['Mail', 'Drop Box', 'Vote Center Drop Off', 'FAX', 'Drop Off Location', 'Other', 'Non-Deliverable',
+                   NULL])
 ),
 found AS (
     SELECT county_id, snapshot, column_name, found_value, count(*) AS line_count,
@@ -169,7 +175,8 @@ FROM current_precincts p JOIN totals t USING (county_id, snapshot)
 COLOR_CLASSES = f"""
 WITH {TALLIES}, classed AS (
     SELECT b.county_id, area_key, pctvote,
-           (SELECT count(*) FROM unnest([1, 10, 20, 30, 40, 50, 60, 70, 80, 90]) t(at_most) WHERE pctvote > at_most)::INT
+           (SELECT count(*) FROM unnest([1, 10, 20, 30, 40, 50, 60, 70, 80, 90]) t(at_most)
+            WHERE pctvote > at_most)::INT
                AS class_no
     FROM boundaries b LEFT JOIN current_precincts p ON p.county_id = b.county_id AND precinct = area_key
 )
@@ -183,14 +190,16 @@ FROM classed
 
 LOWEST_TURNOUT = f"""
 WITH {TALLIES}
-SELECT county_id, row_number() OVER (PARTITION BY county_id ORDER BY pctvote, active_voters DESC, precinct)::INT AS rank_no,
+SELECT county_id, row_number() OVER (PARTITION BY county_id ORDER BY pctvote, active_voters DESC,
+                                     precinct)::INT AS rank_no,
        precinct, active_voters, total_votes, pctvote
 FROM current_precincts QUALIFY rank_no <= 10
 """
 
 TURNOUT_OUTLIERS = f"""
 WITH {TALLIES},
-centered AS (SELECT *, round(pctvote * 10) AS tenths, median(round(pctvote * 10)) OVER (PARTITION BY county_id) AS middle
+centered AS (SELECT *, round(pctvote * 10) AS tenths,
+                    median(round(pctvote * 10)) OVER (PARTITION BY county_id) AS middle
              FROM current_precincts),
 scaled AS (SELECT *, median(abs(tenths - middle)) OVER (PARTITION BY county_id) AS width FROM centered)
 SELECT county_id, precinct, pctvote, middle / 10 AS median_pct, width / 10 AS spread,
@@ -220,7 +229,8 @@ WITH {TALLIES}, problems AS (
     FROM tallies JOIN ballot_deliveries USING (county_id, snapshot)
     WHERE total_votes > 0 AND (active_voters = 0 OR pctvote > 100)
 )
-SELECT county_id, precinct, min(p.snapshot) AS first_snapshot, max(p.snapshot) AS last_snapshot, count(*) AS streak_length,
+SELECT county_id, precinct, min(p.snapshot) AS first_snapshot, max(p.snapshot) AS last_snapshot,
+       count(*) AS streak_length,
        max(total_votes - active_voters) AS max_excess, max(p.snapshot) = max(n.snapshot) AS is_open
 FROM problems p JOIN newest n USING (county_id) GROUP BY county_id, precinct, run
 """
@@ -230,8 +240,10 @@ WITH {TALLIES},
 scoped AS (SELECT unnest([county_id, NULL]) AS county_id, voting_type, return_method, coalesce(votes, 0) AS votes
            FROM current_ballots),
 grouped AS (
-    SELECT county_id, 'method' AS detail, voting_type, return_method, sum(votes)::BIGINT AS votes FROM scoped GROUP BY ALL
-    UNION ALL SELECT county_id, 'type', voting_type, NULL, sum(votes)::BIGINT FROM scoped GROUP BY county_id, voting_type
+    SELECT county_id, 'method' AS detail, voting_type, return_method, sum(votes)::BIGINT AS votes FROM scoped
+    GROUP BY ALL
+    UNION ALL SELECT county_id, 'type', voting_type, NULL, sum(votes)::BIGINT FROM scoped
+    GROUP BY county_id, voting_type
     UNION ALL SELECT county_id, 'total', NULL, NULL, sum(votes)::BIGINT FROM scoped GROUP BY county_id
 )
 SELECT *, votes / nullif(max(votes) FILTER (detail = 'total') OVER (PARTITION BY county_id), 0) AS share FROM grouped
@@ -250,7 +262,8 @@ SELECT *, row_number() OVER (PARTITION BY county_id ORDER BY votes DESC, voter_c
 TURNOUT_PERCENTILES = f"""
 WITH {TALLIES}, sorted AS (
     SELECT county_id, snapshot, list(pctvote ORDER BY pctvote) AS ascending
-    FROM (SELECT unnest([county_id, NULL]) AS county_id, snapshot, pctvote FROM tallies WHERE status = 'kept') GROUP BY ALL
+    FROM (SELECT unnest([county_id, NULL]) AS county_id, snapshot, pctvote FROM tallies WHERE status = 'kept')
+    GROUP BY ALL
 )
 SELECT county_id, snapshot, percentile, len(ascending) AS precincts,
        ascending[(len(ascending) * percentile + 99) // 100] AS pctvote
@@ -263,7 +276,9 @@ WITH seen AS (
     SELECT DISTINCT snapshot, return_method, county_id, {PRECINCT} AS precinct
     FROM ballots WHERE area_key IS NOT NULL AND return_method IS NOT NULL AND votes > 0
 ),
-marked AS (SELECT *, snapshot = min(snapshot) OVER (PARTITION BY return_method, county_id, precinct) AS is_first FROM seen)
+marked AS (
+    SELECT *, snapshot = min(snapshot) OVER (PARTITION BY return_method, county_id, precinct) AS is_first FROM seen
+)
 SELECT snapshot, return_method, count(*) AS precincts,
        sum(count(*) FILTER (is_first)) OVER (PARTITION BY return_method ORDER BY snapshot)::BIGINT AS precincts_so_far
 FROM marked GROUP BY snapshot, return_method

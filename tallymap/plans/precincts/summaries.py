@@ -22,7 +22,7 @@ SKETCH_BITS = 14
 def channel_rollup(ballots: DataFrame) -> DataFrame:
     """Current votes by voting type and return method, with subtotals, per county and over all counties."""
     categories = ["voting_type", "return_method"]
-    cells = current(sum_by(ballots, [*DELIVERY, *categories], ["votes"], keep_null_keys=True), ballots)
+    cells = current(lambda lines: sum_by(lines, [*DELIVERY, *categories], ["votes"], keep_null_keys=True), ballots)
     levels = [[*county, *categories[:depth]] for county in (COUNTY, []) for depth in (2, 1, 0)]
     detail = first_label({"total": F.grouping("voting_type") == 1, "type": F.grouping("return_method") == 1}, "method")
     groups = stage(
@@ -38,7 +38,10 @@ def channel_rollup(ballots: DataFrame) -> DataFrame:
 
 def out_of_county_flows(ballots: DataFrame, counties: DataFrame) -> DataFrame:
     """The current ballots that each county holds for voters of each other county, largest flow first."""
-    per_precinct = ballots.groupBy(*DELIVERY, "voter_county", precinct()).agg(total("votes").alias("votes"))
+
+    def per_precinct(lines: DataFrame) -> DataFrame:
+        return lines.groupBy(*DELIVERY, "voter_county", precinct()).agg(total("votes").alias("votes"))
+
     flows = stage(
         current(per_precinct, ballots)
         .groupBy(*COUNTY, "voter_county")

@@ -4,7 +4,7 @@ The two extracts are stacked and aggregated together rather than joined. That ta
 sums, keeps the orphans of both sides, and does not mind one precinct or county holding most of the lines.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from tallymap.election import CHANNELS, COUNTY, DELIVERY, TURNOUT_LIMIT
 from tallymap.functions.numbers import percent, total
 from tallymap.functions.text import first_label, normalize_key
 from tallymap.operators.reshape import stack, sum_by
-from tallymap.operators.sequences import highest
+from tallymap.operators.sequences import summarize_highest
 
 VOTE_COUNTS = ["total_votes", *CHANNELS]
 COUNTS = ["registration_rows", "ballot_lines", "active_voters", *VOTE_COUNTS]
@@ -90,11 +90,16 @@ def delivery_totals(registration: DataFrame, ballots: DataFrame, delivery: Seque
     return sum_by(line_counts(registration, ballots, delivery), delivery, COUNTS)
 
 
-def current(rows: DataFrame, extract: DataFrame) -> DataFrame:
-    """The ``rows`` that belong to their county's highest snapshot in ``extract``."""
-    return rows.join(highest(extract, COUNTY, "snapshot"), DELIVERY, "left_semi")
+def precinct_votes(ballots: DataFrame) -> DataFrame:
+    """:data:`VOTE_COUNTS` per delivery and precinct, for jobs that need no registration."""
+    return sum_by(ballot_counts(ballots), [*DELIVERY, "precinct"], VOTE_COUNTS)
+
+
+def current(summarize: Callable[..., DataFrame], *extracts: DataFrame) -> DataFrame:
+    """A per-delivery summary of ``extracts``, for just each county's highest snapshot in the last of them."""
+    return summarize_highest(summarize, extracts, COUNTY, "snapshot")
 
 
 def current_precincts(registration: DataFrame, ballots: DataFrame) -> DataFrame:
     """The kept precincts of each county's newest ballots."""
-    return kept(current(precinct_tallies(registration, ballots), ballots))
+    return kept(current(precinct_tallies, registration, ballots))

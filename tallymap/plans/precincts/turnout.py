@@ -80,4 +80,5 @@ def share_labels(rounding: Callable[[Column, int], Column], grouped: bool) -> di
 
 def labelled_totals(totals: DataFrame, delivery: Sequence[str] = DELIVERY) -> DataFrame:
     """County totals with their turnout, which is not capped, and their labels."""
-    return with_turnout(totals).select(*delivery, *TURNOUT_COLUMNS).withColumns(share_labels(round_scaled, grouped=True))
+    figures = with_turnout(totals).select(*delivery, *TURNOUT_COLUMNS)
+    return figures.withColumns(share_labels(round_scaled, grouped=True))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymap.election import ARCHIVE, COUNTY
+from tallymap.operators.joins import matching
 from tallymap.operators.quality import unmatched
 from tallymap.operators.reshape import stack
 from tallymap.operators.sequences import latest
@@ -17,7 +18,7 @@ EXTRACT_ORDER = ["extract_time", "modified_at", "file_id"]
 
 
 def distinct_archives(publication: Publication) -> DataFrame:
-    """The sound archives so far. Of a county's files with the same bytes, the lowest id stands for all."""
+    """The published archives, without those whose bytes came again later under a lower id."""
     return with_copy_of(publication.archives.read()).filter(F.col("copy_of").isNull())
 
 
@@ -26,11 +27,11 @@ def catch_up(inbox_files: DataFrame, inputs: MapInputs, earlier_runs: DataFrame,
 
     The outcome depends only on which files have been seen, not on their order, batches or restarts.
     """
-    finished = stack(publication.archives.read(), publication.rejected.read())
+    finished = stack(publication.archives.read(), publication.set_aside.read())
     waiting = unmatched(inbox_files, finished, ARCHIVE)
     if not waiting.select(*ARCHIVE).isEmpty():
-        publication.publish(waiting, inputs)
-    archives = stage(distinct_archives(publication).join(inbox_files, COUNTY, "left_semi"))
+        publication.publish(waiting, inputs, skip_copies=True)
+    archives = stage(matching(distinct_archives(publication), inbox_files, COUNTY))
     publication.record(archives, EXTRACT_ORDER, earlier_runs, latest(archives, COUNTY, EXTRACT_ORDER))
 
 

@@ -41,11 +41,12 @@ def publish_turnout(registration: DataFrame, ballots: DataFrame, deliveries: Dat
 
 def read_current_turnout(spark: SparkSession, out: str) -> DataFrame:
     """Each county's version with the highest snapshot, whole, and how many ``versions`` the county has."""
-    turnout, versions = _turnout_tables(spark, out)
-    newest = versions.read().groupBy(*COUNTY).agg(
-        F.max("snapshot").alias("snapshot"), F.max_by("file_name", "snapshot").alias("file_name"), F.count("*").alias("versions")
+    rows, versions = (table.read() for table in _turnout_tables(spark, out))
+    newest = versions.groupBy(*COUNTY).agg(
+        F.max("snapshot").alias("snapshot"), F.max_by(
+            "file_name", "snapshot"
+        ).alias("file_name"), F.count("*").alias("versions")
     )
-    rows = turnout.read()
     return rows.join(newest, DELIVERY).select(*rows.columns, "file_name", "versions")
 
 
@@ -62,7 +63,8 @@ def merge_ballots(ballots: DataFrame, out: str) -> DataFrame:
     table = VersionedTable(ballots.sparkSession, out, _CELLS, COUNTY)
     stored, snapshot = table.read(), F.col("snapshot")
     applied = stored.groupBy(*COUNTY).agg(F.max(snapshot).alias("applied"))
-    later = enrich(ballots.select(*DELIVERY).distinct(), applied, COUNTY).filter("applied IS NULL OR snapshot > applied")
+    deliveries = ballots.select(*DELIVERY).distinct()
+    later = enrich(deliveries, applied, COUNTY).filter("applied IS NULL OR snapshot > applied")
     # What is stored takes part as the oldest of its county's deliveries.
     baseline = later.filter("applied IS NOT NULL").select(*COUNTY, F.col("applied").alias("snapshot")).distinct()
     steps = stage(

@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymap.election import BOUNDARY, COUNTY, DELIVERY
+from tallymap.election import BOUNDARY, COUNTY
 from tallymap.functions.geojson import feature_json
-from tallymap.operators.reshape import sum_by
 from tallymap.plans.ingest.map_files import SITE_FILE_PROPERTIES
 from tallymap.plans.precincts.standing import attach_geometry
-from tallymap.plans.precincts.tallies import ballot_counts, current
+from tallymap.plans.precincts.tallies import current, precinct_votes
 from tallymap.sinks.geojson import read_documents, write_collections, write_features
 from tallymap.sources.geojson import collection_features, parse_feature, unpack_features
 
@@ -17,7 +16,7 @@ FEATURE_PROPERTIES = {"precinct": "area_key", "Total Votes": "total_votes"}
 
 def export_precincts(boundaries: DataFrame, ballots: DataFrame, out: str) -> DataFrame:
     """Write every shape with its current votes, one feature per line, in a folder per county."""
-    votes = current(sum_by(ballot_counts(ballots), [*DELIVERY, "precinct"], ["total_votes"]), ballots)
+    votes = current(precinct_votes, ballots)
     lines = write_features(attach_geometry(boundaries, votes), out, COUNTY, feature_json(FEATURE_PROPERTIES)).read()
     parsed = lines.withColumn("parsed", parse_feature("value", FEATURE_PROPERTIES))
     return unpack_features(parsed, "parsed", FEATURE_PROPERTIES).select(

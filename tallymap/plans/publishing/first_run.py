@@ -84,10 +84,10 @@ def _features(published: Published, publication: Publication) -> DataFrame:
     def of_layer(rows: DataFrame, layer: str, key: str, *figures) -> DataFrame:
         return rows.select(*COUNTY, F.lit(layer).alias("layer"), F.col(key).alias("feature_key"), *figures)
 
-    precincts, is_total = published.precinct_layer, F.col("is_total")
-    totals = precincts.filter(is_total).select(*ARCHIVE, "precinct").join(with_turnout(publication.archives.read()), ARCHIVE)
+    shapes, totals = (published.precinct_layer.filter(F.col("is_total") == is_total) for is_total in (False, True))
+    totals = totals.select(*ARCHIVE, "precinct").join(with_turnout(publication.archives.read()), ARCHIVE)
     return stack(
-        of_layer(precincts.filter(~is_total), "precinct", "precinct", parse_count("total_votes").alias("votes"), "pctvote"),
+        of_layer(shapes, "precinct", "precinct", parse_count("total_votes").alias("votes"), "pctvote"),
         of_layer(totals, "total", "precinct", F.col("total_votes").alias("votes"), "pctvote"),
         of_layer(published.site_layer, "vote_center", "address", "votes", "devices"),
     )

@@ -23,7 +23,8 @@ traced AS (
     LEFT JOIN cells o ON o.county_id = c.county_id AND o.snapshot = d.snapshot AND o.cell IS NOT DISTINCT FROM c.cell
     WINDOW back AS (PARTITION BY c.county_id, c.cell ORDER BY d.snapshot DESC)
 )
-SELECT county_id, cell[1] AS area_key, cell[2] AS voting_type, cell[3] AS return_method, cell[4] AS voter_county, snapshot,
+SELECT county_id, cell[1] AS area_key, cell[2] AS voting_type, cell[3] AS return_method, cell[4] AS voter_county,
+       snapshot,
        votes, min(seen_in) FILTER (always_there) AS inserted_in, min(seen_in) FILTER (always_same) AS changed_in
 FROM traced GROUP BY ALL
 """

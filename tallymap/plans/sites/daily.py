@@ -1,6 +1,7 @@
 """Votes by day: channels over time, each center's busiest day, and days that were restated."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,8 +19,8 @@ from tallymap.staging import stage
 def votes_by_channel(site_votes: DataFrame) -> DataFrame:
     """Each county's votes per channel and day as last reported, with the running sum and the day's share."""
     channel = F.coalesce(F.when(F.col("site_name").isNotNull(), "In Person"), "return_method", F.lit("Unspecified"))
-    days = sum_by(site_votes.withColumn("channel", channel), [*DELIVERY, "channel", "vote_date"], ["votes"])
-    return current(days, site_votes).select(
+    per_day = partial(sum_by, keys=[*DELIVERY, "channel", "vote_date"], values=["votes"])
+    return current(per_day, site_votes.withColumn("channel", channel)).select(
         *COUNTY,
         "channel",
         "vote_date",
@@ -33,7 +34,7 @@ def equipment_load(
     site_votes: DataFrame, sites: DataFrame, allocations: DataFrame, rules: Sequence[NameRule]
 ) -> DataFrame:
     """Each site's busiest day as last reported, the votes per device on it, and its rank in the county by that."""
-    reported = reported_votes(current(site_votes, site_votes), sites, rules, [*COUNTY, "vote_date"])
+    reported = current(lambda lines: reported_votes(lines, sites, rules, [*DELIVERY, "vote_date"]), site_votes)
     busiest = F.min_by("vote_date", F.struct(-F.col("votes"), "vote_date"))
     peaks = (
         sum_by(reported, ["site_id", *COUNTY, "vote_date"], ["votes"])

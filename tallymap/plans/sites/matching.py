@@ -46,11 +46,15 @@ def site_equipment(allocations: DataFrame) -> DataFrame:
     """One row per site id, with its summed equipment, null if none is given. Identical rows count once."""
     rows = allocations.select("site_id", *COUNTY, "size_class", "devices", "pollbooks").distinct()
     return rows.groupBy("site_id").agg(
-        F.min("size_class").alias("size_class"), F.sum("devices").alias("devices"), F.sum("pollbooks").alias("pollbooks")
+        F.min("size_class").alias(
+            "size_class"
+        ), F.sum("devices").alias("devices"), F.sum("pollbooks").alias("pollbooks")
     )
 
 
-def votes_by_site(site_votes: DataFrame, sites: DataFrame, allocations: DataFrame, rules: Sequence[NameRule]) -> DataFrame:
+def votes_by_site(
+    site_votes: DataFrame, sites: DataFrame, allocations: DataFrame, rules: Sequence[NameRule]
+) -> DataFrame:
     """Each site's votes and equipment in each delivery of its county; null votes if none were reported."""
     votes = (
         reported_votes(site_votes, sites, rules)
@@ -88,22 +92,25 @@ def suggested_matches(site_votes: DataFrame, sites: DataFrame, rules: Sequence[N
     known = stage(
         sites.filter(F.col("site_name").isNotNull())
         .groupBy(*COUNTY, comparable_name("site_name").alias("known"))
-        .agg(F.min("site_id").alias("site_id"), F.min_by("site_name", "site_id").alias("suggested_name"))
+        .agg(F.min("site_id").alias("site_id"))
     )
     wanted = open_names.select(*COUNTY, "wanted").distinct()
     typos = stage(near_matches(wanted, known, COUNTY))
 
     def with_building(names: DataFrame, text: str) -> DataFrame:
-        return names.select(*COUNTY, text, F.substring_index(text, ROOM_SEPARATOR, 1).alias("building"))
+        return names.withColumn("building", F.substring_index(text, ROOM_SEPARATOR, 1))
 
     remaining = with_building(unmatched(wanted, typos, [*COUNTY, "wanted"]), "wanted")
     rooms = salted_join(remaining, with_building(known, "known"), [*COUNTY, "building"])
+    # A common beginning does not change the distance, so only the rooms are compared.
+    distance = F.levenshtein(*[F.substr(F.col(name), F.length("building") + 1) for name in ("wanted", "known")])
     best = (
-        stack(typos, rooms.withColumn("distance", F.levenshtein("wanted", "known")))
-        .join(known, [*COUNTY, "known"])
+        stack(typos.join(known, [*COUNTY, "known"]), rooms.withColumn("distance", distance))
+        .groupBy(*COUNTY, "wanted", "distance")
+        .agg(F.min("site_id").alias("site_id"))
         .groupBy(*COUNTY, "wanted")
-        .agg(F.min(F.struct("distance", "site_id", "suggested_name")).alias("best"))
-    )
-    return enrich(open_names, best, [*COUNTY, "wanted"]).select(
-        *COUNTY, "site_name", "best.site_id", "best.suggested_name", "best.distance"
+        .agg(F.min_by("site_id", "distance").alias("site_id"), F.min("distance").alias("distance"))
+        .join(sites.select("site_id", F.col("site_name").alias("suggested_name")), "site_id")
     )
+    suggested = enrich(open_names, best, [*COUNTY, "wanted"])
+    return suggested.select(*COUNTY, "site_name", "site_id", "suggested_name", "distance")

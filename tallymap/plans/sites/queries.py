@@ -2,11 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymap.election import COUNTY, DELIVERY
 from tallymap.functions.text import NameRule
 from tallymap.operators.names import load_rules
-from tallymap.operators.reshape import consolidate
-from tallymap.operators.sequences import highest
 from tallymap.plans.sites import audit, daily, layer, matching
 from tallymap.sinks.csv_files import write_csv
 from tallymap.sources.tables import read_table, read_tables
@@ -44,10 +41,7 @@ def vote_center_map_layer(spark: SparkSession, tables: str, out: str | None = No
 
 def site_marker_symbols(spark: SparkSession, tables: str) -> DataFrame:
     """The position, icon and size of each marker on the current vote center map."""
-    site_votes, sites = read_tables(spark, tables, "site_votes", "sites")
-    newest = highest(site_votes, COUNTY, "snapshot")
-    reported = matching.reported_votes(site_votes.join(newest, DELIVERY, "left_semi"), sites, _rules(spark, tables))
-    return layer.marker_symbols(newest, reported, sites)
+    return layer.marker_symbols(*read_tables(spark, tables, "site_votes", "sites"), _rules(spark, tables))
 
 
 def shared_address_labels(spark: SparkSession, tables: str) -> DataFrame:
@@ -66,12 +60,7 @@ def unmatched_site_records(spark: SparkSession, tables: str, out: str | None = N
 
 def site_consolidation_check(spark: SparkSession, tables: str, strict: bool = False) -> DataFrame:
     """Proof that merging sites by address loses no votes. With ``strict``, a failure raises."""
-    site_votes, sites = read_tables(spark, tables, "site_votes", "sites")
-    deliveries = site_votes.select(*DELIVERY).distinct()
-    reported = stage(matching.reported_votes(site_votes, sites, _rules(spark, tables)))
-    locations = consolidate(sites.select(*layer.ADDRESS, "site_id"), layer.ADDRESS, [], order_by="site_id")
-    merged = layer.with_address_votes(locations, deliveries, reported, sites)
-    return audit.consolidation_check(deliveries, reported, sites, merged, strict)
+    return layer.check_merge(*read_tables(spark, tables, "site_votes", "sites"), _rules(spark, tables), strict)
 
 
 def in_person_cross_check(spark: SparkSession, tables: str) -> DataFrame:

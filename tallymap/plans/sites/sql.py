@@ -32,7 +32,8 @@ equipment AS (
 ),
 site_rows AS (
     SELECT * FROM site_deliveries JOIN sites USING (county_id) LEFT JOIN equipment USING (site_id)
-    LEFT JOIN (SELECT snapshot, site_id, sum(votes)::BIGINT AS votes, count(DISTINCT (site_name, partial_address)) AS forms
+    LEFT JOIN (SELECT snapshot, site_id, sum(votes)::BIGINT AS votes,
+                      count(DISTINCT (site_name, partial_address)) AS forms
                FROM reported GROUP BY ALL) USING (snapshot, site_id)
 )
 """
@@ -50,7 +51,8 @@ SELECT snapshot, site_id, county_id, votes, coalesce(forms, 0) AS reported_forms
 SITE_LAYER = f"""
 WITH RECURSIVE {MATCHING}
 SELECT county_id, snapshot, address, site_id, {title_case("site_name")} AS site_name,
-       coalesce(sum(votes) OVER there, 0)::BIGINT AS votes, if({IS_ELEVEN_DAY}, 'Eleven-Day', 'Five-Day') AS site_type, geom,
+       coalesce(sum(votes) OVER there, 0)::BIGINT AS votes, if({IS_ELEVEN_DAY}, 'Eleven-Day', 'Five-Day') AS site_type,
+       geom,
        {title_case("size_class")} AS size_class, coalesce(sum(devices) OVER there, 0)::BIGINT AS devices,
        coalesce(sum(pollbooks) OVER there, 0)::BIGINT AS pollbooks,
        count(devices) OVER there NOT IN (0, count(*) OVER there) AS allocation_partial
@@ -59,7 +61,8 @@ WINDOW there AS (PARTITION BY county_id, snapshot, address) QUALIFY site_id = mi
 """
 
 MARKER_SYMBOLS = f"""
-SELECT county_id, address, votes, sqrt(votes) AS marker_side, if(site_type = 'Eleven-Day', 'early.svg', 'late.svg') AS icon,
+SELECT county_id, address, votes, sqrt(votes) AS marker_side,
+       if(site_type = 'Eleven-Day', 'early.svg', 'late.svg') AS icon,
        geom.coordinates[1][1][1][1] AS longitude, geom.coordinates[1][1][1][2] AS latitude
 FROM ({SITE_LAYER}) QUALIFY snapshot = max(snapshot) OVER (PARTITION BY county_id)
 """
@@ -74,7 +77,8 @@ shared AS (
 ),
 openings AS (
     SELECT county_id, address, array_to_string(words[:taken], ' ') AS opening, count(*) AS names
-    FROM (SELECT *, unnest(range(1, len(words) + 1)) AS taken FROM (SELECT *, string_split(site_name, ' ') AS words FROM sites))
+    FROM (SELECT *, unnest(range(1, len(words) + 1)) AS taken
+          FROM (SELECT *, string_split(site_name, ' ') AS words FROM sites))
     WHERE words[taken] NOT IN ('', '-') GROUP BY ALL
 )
 SELECT county_id, address, site_ids, arg_max(opening, length(opening)) AS general_name, devices_label, pollbooks_label
@@ -101,9 +105,11 @@ accounts AS (
 ),
 known AS (SELECT county_id, count(address) AS sites, count(DISTINCT address) AS addresses FROM sites GROUP BY ALL),
 merged AS (SELECT county_id, snapshot, sum(votes) AS votes, count(*) AS features FROM ({SITE_LAYER}) GROUP BY ALL)
-SELECT county_id, snapshot, coalesce(reported, 0)::BIGINT AS votes_reported, coalesce(unmatched, 0)::BIGINT AS votes_unmatched,
+SELECT county_id, snapshot, coalesce(reported, 0)::BIGINT AS votes_reported,
+       coalesce(unmatched, 0)::BIGINT AS votes_unmatched,
        coalesce(unaddressed, 0)::BIGINT AS votes_unaddressed, coalesce(addressed, 0)::BIGINT AS votes_before,
-       coalesce(votes, 0)::BIGINT AS votes_after, coalesce(sites, 0) AS sites_before, coalesce(features, 0) AS rows_after,
+       coalesce(votes, 0)::BIGINT AS votes_after, coalesce(sites, 0) AS sites_before,
+       coalesce(features, 0) AS rows_after,
        votes_after = votes_before AND rows_after = coalesce(addresses, 0) AS passed
 FROM site_deliveries LEFT JOIN accounts USING (county_id, snapshot) LEFT JOIN known USING (county_id)
 LEFT JOIN merged USING (county_id, snapshot)
@@ -140,7 +146,8 @@ loads AS (
            max(day_votes) / nullif(max(pollbooks), 0) AS peak_per_pollbook
     FROM days LEFT JOIN equipment USING (site_id) GROUP BY ALL
 )
-SELECT *, if(peak_per_device IS NULL, NULL, rank() OVER (PARTITION BY county_id ORDER BY peak_per_device DESC NULLS LAST))
+SELECT *, if(peak_per_device IS NULL, NULL,
+             rank() OVER (PARTITION BY county_id ORDER BY peak_per_device DESC NULLS LAST))
               AS load_rank
 FROM loads
 """
@@ -158,14 +165,16 @@ compared AS (
     WHERE site_name IS NOT NULL AND vote_date <= horizon GROUP BY ALL
 )
 SELECT county_id, snapshot, site_name, vote_date, previous_snapshot,
-       CASE WHEN old_votes IS NULL THEN 'added' WHEN new_votes IS NULL THEN 'removed' ELSE 'corrected' END AS change_kind,
+       CASE WHEN old_votes IS NULL THEN 'added' WHEN new_votes IS NULL THEN 'removed'
+       ELSE 'corrected' END AS change_kind,
        old_votes, new_votes
 FROM compared WHERE old_votes IS DISTINCT FROM new_votes
 """
 
 DAILY_VOTES_BY_CHANNEL = """
 WITH days AS (
-    SELECT county_id, if(site_name IS NOT NULL, 'In Person', coalesce(return_method, 'Unspecified')) AS channel, vote_date,
+    SELECT county_id, if(site_name IS NOT NULL, 'In Person', coalesce(return_method, 'Unspecified')) AS channel,
+           vote_date,
            coalesce(sum(votes), 0)::BIGINT AS votes
     FROM (SELECT * FROM site_votes QUALIFY snapshot = max(snapshot) OVER (PARTITION BY county_id))
     WHERE vote_date IS NOT NULL GROUP BY ALL

@@ -29,5 +29,9 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks to use for work that is heavy for its bytes, which Spark would pack into too few."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    """How many tasks to use for work that is heavy for its bytes, which Spark would pack into too few.
+
+    That is one per core, or more if the session has been given more shuffle partitions.
+    """
+    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return max(int(configured) if configured and configured.isdigit() else 0, spark.sparkContext.defaultParallelism)

@@ -1,6 +1,6 @@
 """Tables of whole files: listing them from folders, and decoding them side by side."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import Any
 
 import pyarrow as pa
@@ -12,9 +12,10 @@ from pyspark.sql.types import StructType
 from tallymap.session import task_count
 
 # Takes a file's row and yields batches of output rows: values that all rows share, and a list per column.
-Decoder = Callable[[dict[str, Any]], Iterator[tuple[Mapping[str, Any], Mapping[str, list]]]]
+Decoder = Callable[[dict[str, Any]], Iterator[tuple[Mapping[str, Any], Mapping[str, Sequence]]]]
 
-_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+_ROWS_PER_BUNDLE = 4096
 
 
 def decode_files(files: DataFrame, decode: Decoder, schema: str) -> DataFrame:
@@ -26,25 +27,40 @@ def decode_files(files: DataFrame, decode: Decoder, schema: str) -> DataFrame:
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def decode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for index in range(batch.num_rows):
-                (file,) = batch.slice(index, 1).to_pylist()
-                for shared, columns in decode(file):
-                    yield _to_batch(arrow_schema, {**file, **shared}, columns)
+        one_by_one = (batch.slice(index, 1).to_pylist()[0] for batch in batches for index in range(len(batch)))
+        return _bundled(
+            _to_batch(arrow_schema, {**file, **shared}, columns)
+            for file in one_by_one
+            for shared, columns in decode(file)
+        )
 
     return files.repartition(task_count(files.sparkSession), "file_id").mapInArrow(decode_all, schema)
 
 
-def _to_batch(schema: pa.Schema, shared: Mapping[str, Any], columns: Mapping[str, list]) -> pa.RecordBatch:
+def _bundled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in fewer batches, since handing one to Spark costs about as much as a thousand rows."""
+    waiting, rows = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        rows += len(batch)
+        if rows >= _ROWS_PER_BUNDLE:
+            yield pa.concat_batches(waiting)
+            waiting, rows = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
+def _to_batch(schema: pa.Schema, shared: Mapping[str, Any], columns: Mapping[str, Sequence]) -> pa.RecordBatch:
     """Rows from lists of equal length, or one row without any list. Other fields are shared, or null."""
     rows = max(map(len, columns.values()), default=1)
-    arrays = [
-        pa.array(columns[field.name], field.type)
-        if field.name in columns
-        else pa.repeat(pa.scalar(shared.get(field.name), field.type), rows)
-        for field in schema
-    ]
-    return pa.RecordBatch.from_arrays(arrays, schema=schema)
+
+    def values(field: pa.Field) -> pa.Array:
+        if field.name in columns:
+            return pa.array(columns[field.name], field.type)
+        value = shared.get(field.name)
+        return pa.nulls(rows, field.type) if value is None else pa.repeat(pa.scalar(value, field.type), rows)
+
+    return pa.RecordBatch.from_arrays([values(field) for field in schema], schema=schema)
 
 
 def read_county_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,12 +69,12 @@ def read_county_files(spark: SparkSession, folder: str) -> DataFrame:
     ``modified_at`` is in UTC. Spark lists neither empty files nor those whose name starts with ``.`` or ``_``,
     so upload under such a name and rename the file when it is complete.
     """
-    return _as_file_table(spark.read.load(folder, "binaryFile", _LISTING, recursiveFileLookup=True))
+    return _as_file_table(spark.read.load(folder, "binaryFile", FILE_LISTING, recursiveFileLookup=True))
 
 
 def stream_county_files(spark: SparkSession, folder: str) -> DataFrame:
     """:func:`read_county_files` as a stream that picks up each new file name as it arrives."""
-    return _as_file_table(spark.readStream.load(folder, "binaryFile", _LISTING, recursiveFileLookup=True))
+    return _as_file_table(spark.readStream.load(folder, "binaryFile", FILE_LISTING, recursiveFileLookup=True))
 
 
 def _as_file_table(listing: DataFrame) -> DataFrame:

@@ -9,20 +9,26 @@ from tallymap.staging import stage, staging_scope
 
 
 def for_each_batch(
-    stream: DataFrame, out: str, apply: Callable[[DataFrame, int], None], output_mode: str = "append"
+    stream: DataFrame,
+    out: str,
+    apply: Callable[[DataFrame, int], None],
+    output_mode: str = "append",
+    condense: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataStreamWriter:
     """A writer that calls ``apply`` with each batch and its id, and keeps its progress in ``<out>/checkpoint``.
 
-    The batch is staged first. It is thus computed once however often ``apply`` reads it, and is planned with
-    adaptive execution, which a stream's own session may have off. What a batch stages is removed when it ends.
+    The batch is staged first, after ``condense`` if given. It is thus computed once however often ``apply``
+    reads it, and is planned with adaptive execution, which a stream's own session may have off. What a batch
+    stages is removed when it ends.
     """
     spark = stream.sparkSession
 
     def run(batch: DataFrame, batch_id: int) -> None:
         with staging_scope(spark):
-            apply(stage(batch, reader=spark), batch_id)
+            apply(stage(condense(batch) if condense else batch, reader=spark), batch_id)
 
-    return stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{out}/checkpoint").foreachBatch(run)
+    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{out}/checkpoint")
+    return writer.foreachBatch(run)
 
 
 def run_until_caught_up(writer: DataStreamWriter) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallymap.election import COUNTY
 from tallymap.operators.joins import enrich
 from tallymap.plans.publishing.backfill import catch_up
-from tallymap.plans.publishing.publication import TOTALS, MapInputs, Publication
+from tallymap.plans.publishing.publication import COPY, TOTALS, MapInputs, Publication
 from tallymap.streaming.batches import for_each_batch
 
 
@@ -25,7 +25,8 @@ def inbox_summary(publication: Publication) -> DataFrame:
     """Per county on the map: how many distinct archives were published or rejected, and the current one."""
     archives = publication.archives.read()
     sound = archives.groupBy(*COUNTY).agg(F.count_distinct("digest").alias("archives"))
-    failed = publication.rejected.read().groupBy(*COUNTY).agg(F.count_if(F.col("status") != "not_archive").alias("rejected"))
+    has_failed = ~F.col("status").isin("not_archive", COPY)
+    failed = publication.set_aside.read().groupBy(*COUNTY).agg(F.count_if(has_failed).alias("rejected"))
     shown = archives.join(publication.current.read(), [*COUNTY, "file_id"], "left_semi")
     return (
         enrich(shown.join(sound, COUNTY), failed, COUNTY)

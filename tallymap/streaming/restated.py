@@ -6,6 +6,7 @@ replayed after a restart is not added twice.
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,11 @@ _DAY = [*COUNTY, "vote_date"]
 
 
 def _add_batch(
-    table: VersionedTable, lines: DataFrame, batch_id: int, counts: Sequence[str], keep: Sequence[Callable[[str], Column]]
+    table: VersionedTable,
+    lines: DataFrame,
+    batch_id: int,
+    counts: Sequence[str],
+    keep: Sequence[Callable[[str], Column]],
 ) -> None:
     """Add ``lines`` to the table's ``counts``. Per table key, only the snapshots that ``keep`` picks remain."""
     if table.has_batch(batch_id):
@@ -43,8 +48,9 @@ def _votes_table(spark: SparkSession, out: str) -> VersionedTable:
 def track_current_votes(ballots: DataFrame, out: str) -> DataStreamWriter:
     """Keep each precinct's votes in its county's highest snapshot so far."""
     table = _votes_table(ballots.sparkSession, out)
-    lines = ballot_counts(ballots).select(*DELIVERY, "precinct", *VOTE_COUNTS)
-    return for_each_batch(lines, out, lambda batch, batch_id: _add_batch(table, batch, batch_id, VOTE_COUNTS, [F.max]))
+    per_precinct = partial(sum_by, keys=[*DELIVERY, "precinct"], values=VOTE_COUNTS, keep_null_keys=True)
+    update = partial(_add_batch, table, counts=VOTE_COUNTS, keep=[F.max])
+    return for_each_batch(ballot_counts(ballots), out, update, condense=per_precinct)
 
 
 def read_current_votes(spark: SparkSession, out: str) -> DataFrame:
@@ -87,5 +93,5 @@ def track_daily_votes(site_votes: DataFrame, out: str) -> DataStreamWriter:
         )
         days_table(spark, out).replace(days, touched)
 
-    in_person = site_votes.filter(F.col("site_name").isNotNull() & F.col("vote_date").isNotNull())
-    return for_each_batch(in_person.select(*_DAY, "snapshot", "site_name", "votes"), out, update)
+    per_site_day = partial(sum_by, keys=[*_DAY, "snapshot", "site_name"], values=["votes"])
+    return for_each_batch(site_votes, out, update, condense=per_site_day)

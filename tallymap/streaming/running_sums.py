@@ -38,7 +38,8 @@ def track_turnout(registration: DataFrame, ballots: DataFrame, out: str) -> Data
 def drift_table(spark: SparkSession, out: str) -> VersionedTable:
     """What :func:`track_drift` maintains: a row per delivery with ballots."""
     changes = ", ".join(f"{name} bigint" for name in CHANGES)
-    return VersionedTable(spark, f"{out}/drift", f"{_DELIVERY}, previous_snapshot int, {changes}, warnings array<string>", COUNTY)
+    schema = f"{_DELIVERY}, previous_snapshot int, {changes}, warnings array<string>"
+    return VersionedTable(spark, f"{out}/drift", schema, COUNTY)
 
 
 def track_drift(registration: DataFrame, ballots: DataFrame, out: str) -> DataStreamWriter:

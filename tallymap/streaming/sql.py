@@ -16,7 +16,8 @@ DELIVERY_DRIFT = f"""
 WITH {TALLIES}, changes AS (
     SELECT county_id, snapshot, previous_snapshot, active_voters - lag(active_voters) OVER w AS voters_change,
            total_votes - lag(total_votes) OVER w AS votes_change, cvr - lag(cvr) OVER w AS cvr_change
-    FROM ballot_deliveries JOIN totals USING (county_id, snapshot) WINDOW w AS (PARTITION BY county_id ORDER BY snapshot)
+    FROM ballot_deliveries JOIN totals USING (county_id, snapshot)
+    WINDOW w AS (PARTITION BY county_id ORDER BY snapshot)
 )
 SELECT *, {WARNINGS} AS warnings FROM changes
 """

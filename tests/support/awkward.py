@@ -63,7 +63,9 @@ def _spelling(draw, precinct):
 def _delivery(draw, ambiguous):
     """The rows of one delivery's extracts, in the order of their CSV headers."""
     pick = draw.choice
-    voters = [(_spelling(draw, key), "Area", pick(PLACES), pick((0, 7, 16, 80, 200, 2000, 2000, None))) for key in PRECINCTS]
+    voters = [
+        (_spelling(draw, key), "Area", pick(PLACES), pick((0, 7, 16, 80, 200, 2000, 2000, None))) for key in PRECINCTS
+    ]
     keys = [_spelling(draw, key) for key in PRECINCTS] + [None]
     if ambiguous:
         pick((lambda: voters.append(("0-0-1", None, None, 5)), lambda: keys.extend(["0-0-1"] * 4)))()
@@ -71,7 +73,9 @@ def _delivery(draw, ambiguous):
     ballots += [("4", "Early", None, None, pick((1, 1, 2)), None)] * (keys[4] == "4") + ballots[:3]
     days = [date(2026, 11, day) for day in range(1, draw.randint(2, 5))] + [None]
     site_votes = [
-        tuple(map(pick, (NAMES + MISSPELLED + (None,) * 5, ("1 MAIN", "1 MAIN", "", None), days, PLACES, METHODS, COUNTS)))
+        tuple(
+            map(pick, (NAMES + MISSPELLED + (None,) * 5, ("1 MAIN", "1 MAIN", "", None), days, PLACES, METHODS, COUNTS))
+        )
         for _ in range(40)
     ]
     return [row for row in voters if draw.random() < 0.9], ballots, site_votes + site_votes[:3]
@@ -177,17 +181,34 @@ def _files(draw):
         for index, (county, content, day) in enumerate(contents)
     ]
 
-    shapes = [[box(0, 0)[::-1], box(0.25, 0.25, 0.5)], [box(1, 0), box(3, 0, 1e-9)[::-1]], None, [box(5, 5)], [box(7, 7)]]
+    shapes = [
+        [box(0, 0)[::-1], box(0.25, 0.25, 0.5)],
+        [box(1, 0), box(3, 0, 1e-9)[::-1]],
+        None,
+        [box(5, 5)],
+        [box(7, 7)],
+    ]
     names = [("Peña", "001"), ("", "002A"), (" Ash", "4"), ("Gone", "001"), ("Fir", "é")]
     somewhere = {"type": "Point", "coordinates": [-120.12345678901234, 30]}
     features = [
         build.site_feature(1, "OAK'S 3RD HALL", geometry=somewhere),
-        build.site_feature(2, "SALÓN PEÑA", hours='"late"\n\\', geometry={"type": "Polygon", "coordinates": [box(0, 0)]}),
+        build.site_feature(
+            2, "SALÓN PEÑA", hours='"late"\n\\', geometry={"type": "Polygon", "coordinates": [box(0, 0)]}
+        ),
         build.site_feature(3, "X", None),
         build.site_feature(4, None, "2 ELM", "OCTOBER 30", somewhere),
     ]
-    lines = [json.dumps({**feature, "properties": {**feature["properties"], "Vote Location Id": 11 + index}}) for index, feature in enumerate(features)]
-    sheet = [(1, "x-large", 4, 2), (1, "x-large", 4, 2), (2, " Small", "five", None), (11, "", 7, 1), ("n/a", None, 1, 1)]
+    lines = [
+        json.dumps({**feature, "properties": {**feature["properties"], "Vote Location Id": 11 + index}})
+        for index, feature in enumerate(features)
+    ]
+    sheet = [
+        (1, "x-large", 4, 2),
+        (1, "x-large", 4, 2),
+        (2, " Small", "five", None),
+        (11, "", 7, 1),
+        ("n/a", None, 1, 1),
+    ]
     header = ("vote_center_sos_id", "size", "bmd_allocated", "ePollBook_Allocated")
     shp, fields = build.shp_bytes(shapes), ("PLACE", "PRECINCT")
     static = {
@@ -204,7 +225,11 @@ def _files(draw):
             "centers.geojsonl": "\r\n".join([lines[0], "", lines[1][:-1], lines[2] + " x", *lines[1:], ""]).encode(),
             "equipment.csv": build.csv_bytes(header[:3], [(12, "small", 3)]),
         },
-        23: {"precincts.shp": shp, "precincts.dbf": build.dbf_bytes(fields, names), "centers.geojson": b'{"features": [{}'},
+        23: {
+            "precincts.shp": shp,
+            "precincts.dbf": build.dbf_bytes(fields, names),
+            "centers.geojson": b'{"features": [{}',
+        },
         24: {"precincts.shp": shp[:-8], "precincts.dbf": build.dbf_bytes(fields, names)},
         25: {"precincts.shp": shp, "precincts.dbf": build.dbf_bytes(fields, names[:2])},
         26: {"precincts.shp": shp},

@@ -1,4 +1,4 @@
-"""Geometry by brute force, to judge results that have no single right form."""
+"""Geometry by brute force, to check results that have no single right form."""
 
 import math
 

@@ -113,7 +113,8 @@ def test_no_damage_to_a_shapefile_fails_the_job(spark):
 
 
 def test_long_members_keep_their_line_numbers_and_ragged_lines_are_padded(spark):
-    voters = [(str(number), "Area", "Ash", number) for number in range(1, 20_001)] + [("short",), (), ("long", 1, 2, 3, 4)]
+    voters = [(str(number), "A\nlong name " * 20, "Ash", number) for number in range(1, 20_001)]
+    voters += [("short",), (), ("long", 1, 2, 3, 4)]
     files = [(1, 1, "a.zip", december(1), build.zip_bytes(build.extract_members(voters)))]
     lines = read_archives(frame(spark, "inbox_files", files)).registration
     assert lines.filter(F.col("line_no") == F.col("active_voters")).count() == 20_000
@@ -156,7 +157,9 @@ def test_csv_folders_are_read_by_header(spark, tmp_path, out):
     assert refused == {"county_id=3": headers[:1], "county_id=4": headers}
 
 
-@pytest.mark.parametrize("spoil", [lambda text: text + "}", lambda text: text.replace('"', "'"), lambda text: text[:-1]])
+@pytest.mark.parametrize(
+    "spoil", [lambda text: text + "}", lambda text: text.replace('"', "'"), lambda text: text[:-1]]
+)
 def test_a_collection_must_be_valid_json_to_its_end(spark, out, spoil):
     text = json.dumps({"features": [build.site_feature(1)], "type": "FeatureCollection"})
     files = [(1, 1, "good.geojson", text.encode()), (2, 1, "bad.geojson", spoil(text).encode())]

@@ -47,7 +47,9 @@ def test_later_ballots_of_a_county_do_not_move_its_forecast(spark, sample_tables
     is_later = (F.col("county_id") == 1) & (F.col("snapshot") > forecast.LAST_EARLY_SNAPSHOT)
     erased = ballots.withColumn("votes", F.when(is_later, 0).otherwise(F.col("votes")))
     true, changed = (
-        forecast.forecast_votes(forecast.early_and_final(registration, lines), out).toPandas() for lines in (ballots, erased)
+        forecast.forecast_votes(
+            forecast.early_and_final(registration, lines), out
+        ).toPandas() for lines in (ballots, erased)
     )
     both = true.merge(changed, on=["county_id", "precinct"])
     same = np.isclose(both.predicted_votes_x, both.predicted_votes_y)
@@ -67,7 +69,9 @@ def best_of_many_starts(points, starts=40):
         means = points[draw.choice(len(points), 4, replace=False)]
         for _ in range(30):
             distances = ((points[:, None] - means) ** 2).sum(axis=2)
-            means = np.array([points[distances.argmin(axis=1) == cluster].mean(axis=0) for cluster in set(distances.argmin(axis=1))])
+            means = np.array(
+                [points[distances.argmin(axis=1) == cluster].mean(axis=0) for cluster in set(distances.argmin(axis=1))]
+            )
         costs.append(distances.min(axis=1).sum())
     return min(costs)
 

@@ -27,11 +27,15 @@ from tests.support.plain import edit_distance
 @settings(max_examples=5, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.none() | st.integers(0, 9)), max_size=12))
 def test_quarantine_partitions_and_consolidation_conserves(spark, values):
-    df = spark.createDataFrame([(1, index, *row) for index, row in enumerate(values)], "scope int, id int, key string, n int")
+    df = spark.createDataFrame(
+        [(1, index, *row) for index, row in enumerate(values)], "scope int, id int, key string, n int"
+    )
     kept, rejected = quarantine(df, {"large": F.col("n") > 5, "odd": F.col("n") % 2 == 1})
     reasons = {row.id: None for row in kept.collect()} | {row.id: row.reason for row in rejected.collect()}
     assert kept.count() + rejected.count() == len(values)
-    assert reasons == {index: "large" if (n or 0) > 5 else "odd" if (n or 0) % 2 else None for index, (_, n) in enumerate(values)}
+    assert reasons == {
+        index: "large" if (n or 0) > 5 else "odd" if (n or 0) % 2 else None for index, (_, n) in enumerate(values)
+    }
     merged = consolidate(df, ["scope", "key"], ["n"], order_by="id")
     assert all(row.passed for row in check_conservation(df, merged, ["scope"], "key", "n").collect())
 
@@ -55,7 +59,10 @@ def test_align_keeps_the_keys_of_every_table(spark):
 
 
 def test_salted_join_equals_a_plain_one_and_spreads_a_crowded_key(spark):
-    left, right = (spark.range(60).select(F.greatest(F.col("id") - 40, F.lit(0)).alias("key"), F.col("id").alias(name)) for name in "lr")
+    left, right = (
+        spark.range(60).select(F.greatest(F.col("id") - 40, F.lit(0)).alias("key"), F.col("id").alias(name))
+        for name in "lr"
+    )
     joined = salted_join(left, right, ["key"], rows_per_slice=4)
     assert_same_rows(rows_of(joined), rows_of(left.join(right, "key")))
     tasks = {row.task for row in joined.withColumn("task", F.spark_partition_id()).collect() if row.key == 0}
@@ -67,14 +74,18 @@ def test_deltas_do_not_depend_on_the_block_size(spark, positions_per_block):
     draw = random.Random(1)
     rows = [(group, at, draw.choice([None, 1, 5, 9])) for group in (1, 2) for at in draw.sample(range(-40, 90), 35)]
     df, in_order = spark.createDataFrame(rows, "group int, at bigint, v int"), Window.partitionBy("group").orderBy("at")
-    expected = df.withColumns({"change": df.v - F.lag("v").over(in_order), "is_latest": F.lead("at").over(in_order).isNull()})
+    expected = df.withColumns(
+        {"change": df.v - F.lag("v").over(in_order), "is_latest": F.lead("at").over(in_order).isNull()}
+    )
     assert_same_rows(rows_of(deltas(df, ["group"], "at", {"change": "v"}, positions_per_block)), rows_of(expected))
 
 
 def test_ranks_continue_across_ranges(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    df = session.range(400).select(F.least(F.col("id") % 7, F.lit(2)).alias("group"), (F.col("id") * 37 % 53).alias("v"))
+    df = session.range(400).select(
+        F.least(F.col("id") % 7, F.lit(2)).alias("group"), (F.col("id") * 37 % 53).alias("v")
+    )
     order = [F.col("v").desc()]
     ranked = rank_within(df.groupBy("group", "v").count(), ["group"], order, "rank", weight=F.col("count"))
     expected = df.withColumn("rank", F.rank().over(Window.partitionBy("group").orderBy(*order))).distinct()
@@ -146,7 +157,9 @@ def test_nearest_sources_across_many_blocks(spark):
 def scattered_points(draw, count, spread):
     """Clusters in ordinary places, at the date line and at the pole."""
     centers = [(-120, 30), (-120, 30), (179.9999, 0), (-179.9999, 0), (40, 89.999)]
-    return [(x + draw.gauss(0, spread), min(y + draw.gauss(0, spread), 90.0)) for x, y in draw.choices(centers, k=count)]
+    return [
+        (x + draw.gauss(0, spread), min(y + draw.gauss(0, spread), 90.0)) for x, y in draw.choices(centers, k=count)
+    ]
 
 
 def test_nearest_is_exact_through_several_levels(spark):
@@ -156,7 +169,9 @@ def test_nearest_is_exact_through_several_levels(spark):
     origins = scattered_points(draw, 100, 0.02) + scattered_points(draw, 40, 20) + [(11.0, 0.0)]
     found = nearest(
         spark.createDataFrame([(1, *spot) for spot in origins] + [(2, 0.0, 0.0)], "group int, x double, y double"),
-        spark.createDataFrame([(1, *spot, index) for index, spot in enumerate(targets)], "group int, x double, y double, target bigint"),
+        spark.createDataFrame(
+            [(1, *spot, index) for index, spot in enumerate(targets)], "group int, x double, y double, target bigint"
+        ),
         ["group"],
         points_per_cell=4,
     )
@@ -170,7 +185,9 @@ def test_nearest_is_exact_through_several_levels(spark):
 def test_proximity_edges_connect_what_all_pairs_would_with_far_fewer(spark):
     draw = random.Random(6)
     points = scattered_points(draw, 200, 0.0015) + scattered_points(draw, 300, 0.00003)
-    df = spark.createDataFrame([(1, index, *spot) for index, spot in enumerate(points)], "group int, node bigint, x double, y double")
+    df = spark.createDataFrame(
+        [(1, index, *spot) for index, spot in enumerate(points)], "group int, node bigint, x double, y double"
+    )
     edges = proximity_edges(df, ["group"], 50).collect()
     nodes = range(len(points))
     pairs = [(a, b) for a, b in combinations(nodes, 2) if shapes.meters(points[a], points[b]) <= 50]

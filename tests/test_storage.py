@@ -90,7 +90,8 @@ def test_collections_stay_whole_files_however_often_others_are_replaced(features
         table = write_collections(rows.filter(keys), out, documents.filter(keys), ["rank"], feature_json({}), "layer")
     assert len(list(Path(out).glob("rows/*/key=0/part-*"))) == 1
     texts = dict(read_documents(table).collect())
-    assert {key: len(json.loads(text.removeprefix("var layer = "))["features"]) for key, text in texts.items()} == {0: 300, 1: 3, 2: 0}
+    sizes = {key: len(json.loads(text.removeprefix("var layer = "))["features"]) for key, text in texts.items()}
+    assert sizes == {0: 300, 1: 3, 2: 0}
 
 
 def test_a_scope_removes_only_what_was_staged_in_it(spark):
@@ -105,7 +106,9 @@ def test_a_scope_removes_only_what_was_staged_in_it(spark):
 
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        return SimpleNamespace(
+            conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        )
 
     assert staging.shared_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
