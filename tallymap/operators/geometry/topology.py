@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallymap.functions.geometry import RING, edges, rings, z_order
 from tallymap.operators.joins import salted_join
-from tallymap.operators.reshape import stack
+from tallymap.operators.reshape import stack, sum_by
 from tallymap.staging import stage
 
 SEGMENT = ["x1", "y1", "x2", "y2"]
@@ -60,16 +60,19 @@ def _shared_segments(shapes: DataFrame, owner: Column, by: Sequence[str] = ()) -
 
 def neighbors(shapes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each ordered pair of shapes with common segments, as structs ``a`` and ``b``, with their count and length."""
-    pairs, crowded = _shared_segments(shapes, F.struct(*keys))
+    plain, crowded = _shared_segments(shapes, F.struct(*keys))
+    measures = {"shared_segments": F.lit(1), "shared_length": segment_length()}
+    pairs = plain.withColumns(measures)
     if crowded is not None:
-        others = crowded.select("segment_no", F.col("owner").alias("b"))
-        joined = salted_join(crowded.withColumnRenamed("owner", "a"), others, ["segment_no"])
+        # Segments with the same owners are summed first, so copies of a shape pair up once, not once per segment.
+        same_owners = F.struct(*[F.bit_xor(F.xxhash64(F.lit(seed), "owner")) for seed in (0, 1)]).alias("border")
+        named = crowded.join(crowded.groupBy("segment_no").agg(same_owners), "segment_no").withColumns(measures)
+        sides = stage(sum_by(named, ["border", "owner"], list(measures)))
+        others = sides.select("border", F.col("owner").alias("b"))
+        joined = salted_join(sides.withColumnRenamed("owner", "a"), others, ["border"])
         pairs = stack(pairs, joined.filter(F.col("a") < F.col("b")))
-    borders = pairs.groupBy("a", "b").agg(
-        F.count("*").alias("shared_segments"), F.sum(segment_length()).alias("shared_length")
-    )
     both_ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
-    return borders.select(F.inline(both_ways), "shared_segments", "shared_length")
+    return sum_by(pairs, ["a", "b"], list(measures)).select(F.inline(both_ways), *measures)
 
 
 def border_graph(shapes: DataFrame, node: str, by: Sequence[str] = ()) -> DataFrame:

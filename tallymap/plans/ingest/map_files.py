@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from tallymap.election import COUNTY
 from tallymap.functions.geometry import geometry, latitude, longitude
 from tallymap.operators.joins import enrich
-from tallymap.operators.sequences import latest
 from tallymap.sinks.versioned import publish
 from tallymap.sources.geojson import read_geojson
 from tallymap.sources.shapefiles import read_shapefiles
@@ -48,7 +47,8 @@ def identified_sites(features: DataFrame) -> DataFrame:
     stand-in, which sorts after all real ids and matches no equipment.
     """
     site = ["site_id", *COUNTY, "site_name", "address"]
-    distinct = latest(features.withColumn("origin", F.struct("file_id", "feature_no")), site, ["origin"])
+    first = F.min(F.struct(F.struct("file_id", "feature_no").alias("origin"), "opening_hours", "geom"))
+    distinct = features.groupBy(*site).agg(first.alias("first")).select(*site, "first.*")
     owners = distinct.groupBy("site_id", *COUNTY).agg(F.min("origin").alias("owner"))
     stand_in = F.shiftrightunsigned(F.xxhash64("origin"), 2) + 2**62
     site_id = F.when(F.col("origin") == F.col("owner"), F.col("site_id")).otherwise(stand_in)

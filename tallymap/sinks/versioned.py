@@ -106,14 +106,14 @@ class VersionedTable:
         self._write(rows, replaced if versions else None, batch_id)
 
     def superseded(self) -> list[str]:
-        """The folders that new readers no longer use: replaced versions and those of jobs that stopped."""
+        """The paths that new readers no longer use: of replaced versions, and of jobs that stopped."""
         live = self._live_versions()
-        names = {f"version={version}" for version in live}
         return [
             f"{self.folder}/{part}/{name}"
-            for part in ("rows", "keys")
+            for part in (("done", "keys", "rows") if live else ())
             for name in filesystem.list_names(self.spark, f"{self.folder}/{part}")
-            if live and name not in names and _Version.parse(name.partition("=")[2]).number <= live[-1].number
+            if (version := _Version.parse(name.removeprefix("version="))) not in live
+            and version.number <= live[-1].number
         ]
 
     def _write(self, rows: DataFrame, replaced: DataFrame | None, batch_id: int | None) -> None:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymap.election import COUNTY
+from tallymap.operators.reshape import stack
 from tallymap.operators.sequences import summarize_highest
 from tallymap.plans.boundaries import queries as boundaries
 from tallymap.plans.history import queries as history
@@ -42,6 +43,11 @@ def test_tallies_and_their_key_check_share_one_hash_aggregation(large, small_tab
     assert shuffles(plan) == ["hashpartitioning"] and "Sort" not in plan
 
 
+def test_grouping_stacked_tables_never_trusts_their_partitioning(large):
+    halves = [large.range(9).groupBy((F.col("id") % step).alias("key")).count() for step in (2, 3)]
+    assert len(shuffles(physical_plan(stack(*halves).groupBy("key").sum()))) == 3
+
+
 def test_filters_reach_the_scan(large, small_tables):
     assert "IsNotNull(area_key)" in physical_plan(precincts.ballots_long_to_wide(large, small_tables))
     assert "Not(In(voting_type" in physical_plan(precincts.unknown_category_check(large, small_tables))

@@ -48,7 +48,8 @@ def test_an_unfinished_write_is_invisible_and_nothing_is_deleted(spark, table, m
     assert (contents(table), table.superseded()) == ([(1, "old")], [])
     table.overwrite(spark.createDataFrame([(2, "new")], SCHEMA))
     assert contents(table) == [(2, "new")]
-    assert [Path(folder).exists() for folder in table.superseded()] == [True, True]
+    leftovers = list(map(Path, table.superseded()))
+    assert [path.parent.name for path in leftovers] == ["done", "rows", "rows"] and all(map(Path.exists, leftovers))
 
 
 def test_a_long_chain_of_versions_is_folded_and_remembers_its_batches(spark, table, monkeypatch):
