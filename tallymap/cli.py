@@ -52,7 +52,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         for name, query in named_queries().items():
             print(f"{name:32}{inspect.getdoc(query)}")
         return 0
-    spark = get_session(args.master)
+    spark = get_session(args.master, dict(args.conf))
     with staging_scope(spark):
         return args.command(spark, args)
 
@@ -62,6 +62,7 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--tables", required=True, help="folder of <table>.parquet")
     common.add_argument("--out", required=True, help="folder to publish in")
     common.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    common.add_argument("--conf", nargs=2, action="append", default=[], metavar=("KEY", "VALUE"), help="Spark setting")
 
     mapping = argparse.ArgumentParser(add_help=False, parents=[common])
     mapping.add_argument("--inbox", help="archives in county_id=<n> folders, instead of the inbox_files table")

@@ -2,6 +2,10 @@
 
 from pyspark.sql import SparkSession
 
+# Writer options that keep Hadoop from putting a hidden checksum file beside every file on a local or mounted
+# disk. That would double the files of a published folder. Other file systems ignore them.
+NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 
 def resolve(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path in its terms."""

@@ -114,9 +114,9 @@ def nearest_sources(edges: DataFrame, sources: DataFrame, edges_per_block: int =
             F.spark_partition_id().cast("bigint").alias("block"), "a", "b", "length"
         )
     )
-    members = in_blocks.select("block", F.explode(F.array("a", "b")).alias("node")).distinct()
-    best = sources.groupBy("node").agg(F.lit(0).cast("bigint").alias("distance"), F.min("source").alias("source"))
-    best = stage(best)
+    members = stage(in_blocks.select("block", F.explode(F.array("a", "b")).alias("node")).distinct())
+    at_source = F.lit(0).cast("bigint").alias("distance")
+    best = stage(sources.groupBy("node").agg(at_source, F.min("source").alias("source")))
     news = members.join(best, "node")
     while not (news := stage(news)).isEmpty():
         blocks = matching(in_blocks, news, ["block"]).groupBy("block")

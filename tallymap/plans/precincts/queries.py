@@ -25,7 +25,7 @@ def reconcile_registration_ballots(spark: SparkSession, tables: str) -> DataFram
 
 def precinct_turnout(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Turnout and channel counts per precinct, without impossible precincts and ambiguous deliveries."""
-    return turnout.turnout_by_precinct(*_extracts(spark, tables), out or new_folder(spark, "turnout"))
+    return turnout.turnout_by_precinct(precinct_tallies(*_extracts(spark, tables)), out or new_folder(spark, "turnout"))
 
 
 def county_totals(spark: SparkSession, tables: str) -> DataFrame:

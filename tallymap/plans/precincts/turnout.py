@@ -10,7 +10,7 @@ from tallymap.functions.numbers import percent, round_scaled, share_label, total
 from tallymap.operators.joins import reconcile
 from tallymap.operators.quality import unmatched
 from tallymap.operators.reshape import pivot_measures, sum_by
-from tallymap.plans.precincts.tallies import VOTE_COUNTS, kept, precinct, precinct_tallies, vote_measures, with_turnout
+from tallymap.plans.precincts.tallies import VOTE_COUNTS, kept, precinct, vote_measures, with_turnout
 from tallymap.sinks.versioned import publish
 from tallymap.staging import stage
 
@@ -58,16 +58,16 @@ def refused_deliveries(tallies: DataFrame, delivery: Sequence[str] = DELIVERY) -
     )
 
 
-def accepted_tallies(registration: DataFrame, ballots: DataFrame, out: str) -> DataFrame:
+def accepted(tallies: DataFrame, out: str) -> DataFrame:
     """The tallies of the deliveries with one-to-one keys. The others are listed in ``<out>/refused``."""
-    tallies = stage(precinct_tallies(registration, ballots))
+    tallies = stage(tallies)
     refused = publish(refused_deliveries(tallies), f"{out}/refused", DELIVERY, scope=tallies)
     return unmatched(tallies, refused, DELIVERY)
 
 
-def turnout_by_precinct(registration: DataFrame, ballots: DataFrame, out: str) -> DataFrame:
-    """Turnout and channel counts of every possible precinct of every accepted delivery."""
-    return kept(accepted_tallies(registration, ballots, out)).select(*DELIVERY, "precinct", *TURNOUT_COLUMNS)
+def turnout_by_precinct(tallies: DataFrame, out: str) -> DataFrame:
+    """Turnout and channel counts of every possible precinct of every :func:`accepted` delivery."""
+    return kept(accepted(tallies, out)).select(*DELIVERY, "precinct", *TURNOUT_COLUMNS)
 
 
 def share_labels(rounding: Callable[[Column, int], Column], grouped: bool) -> dict[str, Column]:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallymap.election import COUNTY, DELIVERY
 from tallymap.operators.joins import enrich
 from tallymap.operators.reshape import stack, sum_by
+from tallymap.plans.precincts.tallies import precinct_tallies
 from tallymap.plans.precincts.turnout import turnout_by_precinct
 from tallymap.sinks.versioned import VersionedTable
 from tallymap.staging import stage
@@ -33,8 +34,7 @@ def publish_turnout(registration: DataFrame, ballots: DataFrame, deliveries: Dat
     has no possible precinct gives no version. Publishing one again replaces it and no other.
     """
     turnout, versions = _turnout_tables(deliveries.sparkSession, out)
-    listed = (extract.join(deliveries, DELIVERY, "left_semi") for extract in (registration, ballots))
-    rows = turnout_by_precinct(*listed, out)
+    rows = turnout_by_precinct(precinct_tallies(registration, ballots).join(deliveries, DELIVERY, "left_semi"), out)
     turnout.replace(rows.sortWithinPartitions("snapshot", *COUNTY))
     versions.replace(deliveries.join(rows.select(*DELIVERY).distinct(), DELIVERY))
 

@@ -121,8 +121,8 @@ class VersionedTable:
         batches = last.batches if batch_id is None else batch_id + 1
         version = _Version(last.number + 1, replaced is None, batches, uuid.uuid4().hex[:12])
         columns = (self._declared() or rows.schema).names
-        writer = rows.select(*columns).write.format(self.file_format).options(**self.options)
-        writer.partitionBy(*self.partition_by).save(f"{self.folder}/rows/version={version}")
+        writer = rows.select(*columns).write.options(**filesystem.NO_CHECKSUM_FILES, **self.options)
+        writer.partitionBy(*self.partition_by).save(f"{self.folder}/rows/version={version}", self.file_format)
         if replaced is not None:
             replaced.write.parquet(f"{self.folder}/keys/version={version}")
         filesystem.create_marker(self.spark, f"{self.folder}/done/{version}")

@@ -44,7 +44,7 @@ def stage(df: DataFrame, partition_by: Sequence[str] = (), reader: SparkSession
     spark = reader or df.sparkSession
     scope = _scope_folder.get()
     path = f"{scope}/{uuid.uuid4().hex}" if scope else new_folder(spark, "stage")
-    df.write.partitionBy(*partition_by).parquet(path)
+    df.write.options(**filesystem.NO_CHECKSUM_FILES).partitionBy(*partition_by).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
