@@ -57,7 +57,8 @@ def _visits(shapes: DataFrame, keys: Sequence[str]) -> DataFrame:
         return F.arrays_zip(ring.alias("point"), before.alias("before"), F.slice(ring, 2, rest).alias("after"))
 
     point, before, after = (F.col("visit")[name] for name in ("point", "before", "after"))
-    is_ring_end, turns_back = before.isNull() | after.isNull(), (before == after) | (before == point)
+    # Only a ring that has no vertex to spare still repeats one.
+    must_stay = before.isNull() | after.isNull() | (before == point)
     return shapes.select(
         *keys, F.posexplode(F.flatten(F.transform(rings("geom"), surroundings))).alias("position", "visit")
     ).select(
@@ -66,7 +67,7 @@ def _visits(shapes: DataFrame, keys: Sequence[str]) -> DataFrame:
         point[0].alias("x"),
         point[1].alias("y"),
         F.xxhash64(F.least(before, after), F.greatest(before, after)).alias("passage"),
-        (is_ring_end | turns_back).alias("must_stay"),
+        must_stay.alias("must_stay"),
     )
 
 

@@ -33,15 +33,21 @@ def reject_report(rejected: DataFrame, by: Sequence[str]) -> DataFrame:
     return rejected.groupBy(*by, "reason").agg(F.count("*").alias("rejected"))
 
 
-def duplicate_keys(df: DataFrame, by: Sequence[str], key: Column, spelling: Column) -> DataFrame:
-    """The non-null keys on more than one row of a group: ``key_value``, ``occurrences`` and sorted ``spellings``."""
+def duplicate_keys(
+    df: DataFrame, by: Sequence[str], key: Column, spelling: Column, count_spellings: bool = False
+) -> DataFrame:
+    """The non-null keys that occur more than once in a group: ``key_value``, ``occurrences``, sorted ``spellings``.
+
+    An occurrence is a row or, with ``count_spellings``, a distinct spelling.
+    """
     rows = df.select(*by, key.cast("string").alias("key_value"), spelling.cast("string").alias("spelling"))
-    per_spelling = rows.filter(F.col("key_value").isNotNull()).groupBy(*by, "key_value", "spelling").count()
-    return (
-        per_spelling.groupBy(*by, "key_value")
-        .agg(F.sum("count").alias("occurrences"), F.sort_array(F.collect_list("spelling")).alias("spellings"))
-        .filter(F.col("occurrences") > 1)
-    )
+    keys = [*by, "key_value"]
+    per_spelling = rows.groupBy(*keys, "spelling").count()
+    occurrences = (F.count("*") if count_spellings else F.sum("count")).alias("occurrences")
+    # Lists are slow to aggregate, so they are built only for the few keys that repeat. Null keys do not join.
+    repeated = per_spelling.groupBy(*keys).agg(occurrences).filter(F.col("occurrences") > 1)
+    spellings = F.sort_array(F.collect_list("spelling")).alias("spellings")
+    return per_spelling.join(repeated.select(*keys), keys).groupBy(*keys).agg(occurrences, spellings)
 
 
 def unmatched(df: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:

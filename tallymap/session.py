@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # A very large county makes joins on its id lopsided; splitting them is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # By default, a task with more than 128 sketches or lists gives up hashing and sorts all its rows.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # Running sums per precinct outgrow the heap, so streams keep them on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

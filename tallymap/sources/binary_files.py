@@ -15,30 +15,45 @@ from tallymap.session import task_count
 Decoder = Callable[[dict[str, Any]], Iterator[tuple[Mapping[str, Any], Mapping[str, Sequence]]]]
 
 FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+
+_PARCELS = "file_id bigint, number bigint, size bigint, content binary"
+_CODEC = "lz4"
 _ROWS_PER_BUNDLE = 4096
 
 
 def decode_files(files: DataFrame, decode: Decoder, schema: str) -> DataFrame:
     """Turn each file into rows of ``schema``. Columns that the decoder leaves out come from the file's row.
 
-    Compressed files are small for the work they cause, so they are dealt out over all tasks first. A file's
-    rows leave its task in batches and are never held all at once.
+    Such a file can only be read from its start, by one task. That task just cuts it into compressed parcels of
+    columns. Making rows of those and storing them is most of the work, and a shuffle spreads it over the
+    cluster, so one very large file holds up the job far less. No file's rows are ever held all at once.
     """
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    arrow_schema, tasks = to_arrow_schema(StructType.fromDDL(schema)), task_count(files.sparkSession)
+
+    def pack(file_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in _one_by_one(file_batches):
+            decoded = (_to_batch(arrow_schema, {**file, **shared}, columns) for shared, columns in decode(file))
+            for number, rows in enumerate(_bundled(decoded)):
+                content = rows.serialize()
+                parcel = [file["file_id"], number, content.size, pa.compress(content, _CODEC, asbytes=True)]
+                yield pa.record_batch([[value] for value in parcel], ["file_id", "number", "size", "content"])
 
-    def decode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        one_by_one = (batch.slice(index, 1).to_pylist()[0] for batch in batches for index in range(len(batch)))
+    def unpack(parcel_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _bundled(
-            _to_batch(arrow_schema, {**file, **shared}, columns)
-            for file in one_by_one
-            for shared, columns in decode(file)
+            pa.ipc.read_record_batch(pa.decompress(parcel["content"], parcel["size"], _CODEC), arrow_schema)
+            for parcel in _one_by_one(parcel_batches)
         )
 
-    return files.repartition(task_count(files.sparkSession), "file_id").mapInArrow(decode_all, schema)
+    parcels = files.repartition(tasks, "file_id").mapInArrow(pack, _PARCELS)
+    return parcels.repartition(tasks, "file_id", "number").mapInArrow(unpack, schema)
+
+
+def _one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, Any]]:
+    return (batch.slice(index, 1).to_pylist()[0] for batch in batches for index in range(len(batch)))
 
 
 def _bundled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in fewer batches, since handing one to Spark costs about as much as a thousand rows."""
+    """The same rows in fewer batches, since every batch has a fixed cost."""
     waiting, rows = [], 0
     for batch in batches:
         waiting.append(batch)

@@ -3,7 +3,7 @@ import os
 import pytest
 
 from tallymap.session import get_session
-from tests.support.awkward import awkward_tables
+from tests.support.awkward import awkward_tables, tangled_tables
 from tests.support.build import write_tables
 
 
@@ -40,6 +40,11 @@ def odd_tables(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), **awkward_tables(seed=1))
 
 
+@pytest.fixture(scope="session")
+def lattice_tables(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("lattice"), **tangled_tables(seed=1))
+
+
 @pytest.fixture(params=["sample_tables", "odd_tables"])
 def tables(request):
     """A folder of tables: once the realistic sample, once rows built to be awkward."""

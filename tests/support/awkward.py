@@ -56,6 +56,32 @@ def awkward_tables(seed):
     return tables
 
 
+def tangled_tables(seed):
+    """Shapes that wander over a fine lattice, so they touch, overlap, cross and turn back all the time."""
+    draw, step = random.Random(seed), 2.0**-14
+
+    def wander(x, y):
+        path = [(x, y)]
+        for _ in range(draw.randint(2, 6)):
+            dx, dy = draw.randint(-1, 1), draw.randint(-1, 1)
+            for _ in range(draw.randint(1, 7)):
+                path.append((path[-1][0] + dx, path[-1][1] + dy))
+        return path
+
+    def anywhere():
+        return draw.randrange(130), draw.randrange(130)
+
+    paths = [wander(*anywhere()) for _ in range(150)]
+    paths += [path[draw.randrange(len(path)) :: -1] + wander(*path[0]) for path in paths]
+    rings = [ring(*[(5 + x * step, 5 + y * step) for x, y in path]) for path in paths]
+    shapes = [polygon(*draw.sample(rings, draw.choice((1, 1, 2)))) for _ in range(200)]
+    spots = [point(*[5 + value * step for value in anywhere()]) for _ in range(300)]
+    return {
+        "boundaries": [(index % 2, str(index), shape) for index, shape in enumerate(shapes)],
+        "sites": [(index, index % 2, None, None, "late" if index > 40 else None, at) for index, at in enumerate(spots)],
+    }
+
+
 def _spelling(draw, precinct):
     return draw.choice((precinct, f"{precinct[:1]}-{precinct[1:]}", f".{precinct}"))
 
