@@ -72,6 +72,7 @@ def _parser() -> argparse.ArgumentParser:
 
     updating = argparse.ArgumentParser(add_help=False, parents=[mapping])
     updating.add_argument("--history", help="CSV summaries in county_id=<n> folders, instead of the run_history table")
+    updating.add_argument("--shapes", help="the table that shrink_boundaries stored, to use instead of reducing again")
 
     parser = argparse.ArgumentParser(prog="tallymap", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -138,7 +139,7 @@ def _first_run(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Run one query and store its rows in the folder 'result'."""
+    """Run one query and store its rows in the folder 'result'. What the query itself writes goes to 'output'."""
     query = named_queries()[args.query]
     options = {"out": f"{args.out}/output"} if "out" in inspect.signature(query).parameters else {}
     _show(args.query, publish(query(spark, args.tables, **options), f"{args.out}/result"))
@@ -164,7 +165,9 @@ def _layer_options(args: argparse.Namespace) -> dict:
 
 
 def _inputs(spark: SparkSession, args: argparse.Namespace) -> MapInputs:
-    return with_first_runs(MapInputs.from_tables(spark, args.tables, **_layer_options(args)), args.out)
+    stored = read_current(spark, args.shapes) if args.shapes else None
+    inputs = MapInputs.from_tables(spark, args.tables, reduced_shapes=stored, **_layer_options(args))
+    return with_first_runs(inputs, args.out)
 
 
 def _show(title: str, df: DataFrame, truncate: bool = True) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymap.functions.geometry import contains_point, rings
 from tallymap.operators.geometry.measure import BOX, with_bounds
-from tallymap.operators.joins import matching
+from tallymap.operators.joins import matching, salted_join
 from tallymap.staging import stage
 
 # Cell sides are powers of two, in degrees, between these exponents.
@@ -22,7 +22,7 @@ def locate_points(points: DataFrame, shapes: DataFrame, keys: Sequence[str]) ->
 
     Each shape goes on the grid whose cells are just larger than it, where it covers four at most, and a point
     looks up its cell on each grid in use. Only boxes take part in that join; polygons are fetched for the
-    points inside their box.
+    points inside their box, and a shape with many of those is tested in several tasks.
     """
     present = shapes.filter(F.col("geom").isNotNull()).select(*keys, "geom", _fingerprint().alias("shape_id"))
     extent = F.greatest(F.col("east") - F.col("west"), F.col("north") - F.col("south"), F.lit(2.0**_FINEST))
@@ -50,7 +50,7 @@ def locate_points(points: DataFrame, shapes: DataFrame, keys: Sequence[str]) ->
         .select("x", "y", "shape_id")
     )
     polygons = matching(present.select("shape_id", "geom"), candidates, ["shape_id"]).dropDuplicates(["shape_id"])
-    hits = candidates.join(polygons, "shape_id").filter(contains_point("geom", x, y))
+    hits = salted_join(polygons, candidates, ["shape_id"]).filter(contains_point("geom", x, y))
     return hits.select("x", "y", "shape_id"), boxes.select("shape_id", *keys)
 
 
