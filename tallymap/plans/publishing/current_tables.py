@@ -1,17 +1,22 @@
 """Tables that always show each county's newest figures."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymap.election import COUNTY, DELIVERY
+from tallymap.functions.numbers import or_zero
 from tallymap.operators.joins import enrich
-from tallymap.operators.reshape import stack, sum_by
+from tallymap.operators.reshape import stack
 from tallymap.plans.precincts.tallies import precinct_tallies
 from tallymap.plans.precincts.turnout import turnout_by_precinct
 from tallymap.sinks.versioned import VersionedTable
 from tallymap.staging import stage
 
 CELL = [*COUNTY, "area_key", "voting_type", "return_method", "voter_county"]
+# One pass over the ballots merges up to this many deliveries of each county, with a column for each.
+DELIVERIES_PER_PASS = 32
 
 _TURNOUT = "county_id bigint, precinct string, snapshot int, active_voters bigint, total_votes bigint, pctvote double"
 _CELLS = (
@@ -50,47 +55,62 @@ def read_current_turnout(spark: SparkSession, out: str) -> DataFrame:
     return rows.join(newest, DELIVERY).select(*rows.columns, "file_name", "versions")
 
 
-def merge_ballots(ballots: DataFrame, out: str) -> DataFrame:
+def merge_ballots(ballots: DataFrame, out: str, deliveries_per_pass: int = DELIVERIES_PER_PASS) -> DataFrame:
     """Merge deliveries into the table of current ballot cells at ``out``, and return that table.
 
     A delivery restates its county, so it inserts, updates and deletes cells. ``inserted_in`` and ``changed_in``
     say since when a cell has been there, and with these votes. Deliveries up to a county's stored snapshot are
     ignored, and counties without a later one are not rewritten.
-
-    Any number of deliveries take one pass: counting back from the newest, a cell's record is unbroken for as
-    long as its own count of deliveries keeps up with its county's.
     """
     table = VersionedTable(ballots.sparkSession, out, _CELLS, COUNTY)
-    stored, snapshot = table.read(), F.col("snapshot")
-    applied = stored.groupBy(*COUNTY).agg(F.max(snapshot).alias("applied"))
-    deliveries = ballots.select(*DELIVERY).distinct()
-    later = enrich(deliveries, applied, COUNTY).filter("applied IS NULL OR snapshot > applied")
-    # What is stored takes part as the oldest of its county's deliveries.
-    baseline = later.filter("applied IS NOT NULL").select(*COUNTY, F.col("applied").alias("snapshot")).distinct()
-    steps = stage(
-        stack(later.select(*DELIVERY, F.lit(True).alias("is_new")), baseline).withColumn(
-            "age", F.row_number().over(Window.partitionBy(*COUNTY).orderBy(snapshot.desc()))
-        )
-    )
-    delivered = sum_by(ballots, [*CELL, "snapshot"], ["votes"], keep_null_keys=True)
-    sightings = stack(
-        delivered.join(steps.filter("is_new"), DELIVERY).withColumns({"inserted_in": snapshot, "changed_in": snapshot}),
-        stored.join(steps, DELIVERY),
+    applied = table.read().groupBy(*COUNTY).agg(F.max("snapshot").alias("applied"))
+    position = F.row_number().over(Window.partitionBy(*COUNTY).orderBy("snapshot")) - 1
+    waiting = stage(
+        enrich(ballots.select(*DELIVERY).distinct(), applied, COUNTY)
+        .filter("applied IS NULL OR snapshot > applied")
+        .select(*DELIVERY, position.alias("position"))
     )
+    longest_queue = waiting.agg(or_zero(F.max("position") + 1)).first()[0]
+    for first in range(0, longest_queue, deliveries_per_pass):
+        positions = range(first, min(first + deliveries_per_pass, longest_queue))
+        deliveries = waiting.filter(F.col("position").isin(*positions))
+        table.replace(_merged_cells(table.read(), ballots, deliveries, positions), deliveries)
+    return table.read()
+
 
-    back = Window.partitionBy(*CELL).orderBy("age").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    unbroken = F.row_number().over(back) == F.col("age")
-    unchanged = F.min("votes").over(back) == F.max("votes").over(back)
-    merged = (
-        sightings.withColumns({"unbroken": unbroken, "unchanged": unchanged})
-        .filter("unbroken")
+def _merged_cells(stored: DataFrame, ballots: DataFrame, deliveries: DataFrame, positions: range) -> DataFrame:
+    """The cells after ``deliveries``. One aggregation sets a cell's votes in all of them beside its stored row."""
+    before = stored.join(deliveries, COUNTY, "left_semi").withColumnRenamed("votes", "stored_votes")
+    votes_in = [F.sum(F.when(F.col("position") == position, or_zero("votes"))) for position in positions]
+    cells = (
+        stack(ballots.join(deliveries, DELIVERY), before)
         .groupBy(*CELL)
         .agg(
-            F.max(snapshot).alias("snapshot"),
-            F.max_by("votes", snapshot).alias("votes"),
-            F.min("inserted_in").alias("inserted_in"),
-            F.min(F.when(F.col("unchanged"), F.col("changed_in"))).alias("changed_in"),
+            F.array(*votes_in).alias("trail"),
+            *[F.max(name).alias(name) for name in ("stored_votes", "inserted_in", "changed_in")],
+        )
+    )
+    newest_first = F.sort_array(F.collect_list("snapshot"), asc=False).alias("snapshots")
+    snapshots, trail, votes = F.col("snapshots"), F.col("trail"), F.col("trail")[0]
+
+    def since(holds: Callable[[Column], Column], stored_since: str) -> Column:
+        """The earliest snapshot from which the cell's votes have passed the test without a break."""
+        first_break = F.array_position(F.transform(trail, holds), False).cast("int")
+        return (
+            F.when(first_break > 0, F.get(snapshots, first_break - 2))
+            .when(holds(F.col("stored_votes")), F.col(stored_since))
+            .otherwise(F.array_min(snapshots))
+        )
+
+    return (
+        cells.join(deliveries.groupBy(*COUNTY).agg(newest_first), COUNTY)
+        .withColumn("trail", F.reverse(F.slice(trail, 1, F.array_size(snapshots))))
+        .filter(votes.isNotNull())
+        .select(
+            *CELL,
+            snapshots[0].alias("snapshot"),
+            votes.alias("votes"),
+            since(lambda earlier: earlier.isNotNull(), "inserted_in").alias("inserted_in"),
+            since(lambda earlier: earlier.eqNullSafe(votes), "changed_in").alias("changed_in"),
         )
     )
-    table.replace(merged, steps)
-    return table.read()

@@ -65,6 +65,7 @@ def test_late_archives_and_copies_take_their_place(spark, tmp_path, out, monkeyp
     deliver(tables, "run_history", 0, build.arrow_table("run_history", [(1, 4, 100, 30, 0)]))
     older = simple_archive(100, 25, "2026-12-01 08:00:00.000")
     newest = simple_archive(100, 40, "2026-12-02 08:00:00.000")
+    # The archives, one of them cut short, are made up for the test.
     waves = [
         [(5, 1, "resent.zip", december(3), newest), (6, 1, "cut.zip", december(3), newest[:50])],
         [(2, 1, "12022026_800am.zip", december(2), newest), (7, 1, "late.zip", december(4), older)],
