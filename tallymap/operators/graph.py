@@ -78,8 +78,8 @@ def _roots_per_block(edges: DataFrame, blocks: int, step: int) -> DataFrame:
     # Without places, a node's edges to better roots stay together, which merges those roots.
     worse_end = F.when(F.col("rank_a") > F.col("rank_b"), F.col("a")).otherwise(F.col("b"))
     order = F.col("place") if "place" in edges.columns else worse_end
-    in_blocks = ranked.repartitionByRange(blocks, order, "a", "b").select("a", "b", "rank_a", "rank_b")
-    return in_blocks.mapInArrow(_merge_block, "node bigint, root bigint")
+    in_blocks = ranked.coalesce(1) if blocks == 1 else ranked.repartitionByRange(blocks, order, "a", "b")
+    return in_blocks.select("a", "b", "rank_a", "rank_b").mapInArrow(_merge_block, "node bigint, root bigint")
 
 
 def _merge_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

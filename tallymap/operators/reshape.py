@@ -11,9 +11,6 @@ from tallymap.functions.numbers import total
 
 def stack(*frames: DataFrame) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null in its rows."""
-    # Spark 4.1 lets a union keep the partitioning of its inputs. When one of their shuffles is then reused, it
-    # can skip a shuffle that is needed and silently split groups. This restores the behavior of Spark 4.0.
-    frames[0].sparkSession.conf.set("spark.sql.unionOutputPartitioning", "false")
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 

@@ -26,10 +26,21 @@ SETTINGS = {
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies.
 
-    The settings only affect speed: every job gives the same rows in any session.
+    The settings only affect speed: every query gives the same rows in any session.
     """
     builder = SparkSession.builder.appName("tallymap").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    return prepare((builder.master(master) if master else builder).getOrCreate())
+
+
+def prepare(spark: SparkSession) -> SparkSession:
+    """Make the one setting that right results depend on. Every query does this as it reads its tables.
+
+    Spark 4.1 lets a union keep the partitioning of its inputs. When one of their shuffles is then reused, it can
+    skip a shuffle that is needed and silently split groups. This restores the behavior of Spark 4.0. Call it on
+    a session of your own before passing its DataFrames to the operators.
+    """
+    spark.conf.set("spark.sql.unionOutputPartitioning", "false")
+    return spark
 
 
 def task_count(spark: SparkSession) -> int:

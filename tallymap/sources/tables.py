@@ -4,10 +4,12 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tallymap import filesystem
 from tallymap.functions.geometry import GEOMETRY
+from tallymap.session import prepare
 
 SCHEMAS = {
     "counties": "county_id bigint, county_name string",
@@ -38,11 +40,12 @@ SCHEMAS = {
 
 # A stream works off a backlog in batches of about this size, so a failure repeats only that much.
 BYTES_PER_BATCH = 64 * 2**30
+_ANY_AGE = "3650000d"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table, stored as a Parquet file or as a folder of them."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    return prepare(spark).read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
 def read_table_if_present(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -61,7 +64,12 @@ def stream_table(spark: SparkSession, folder: str, name: str, bytes_per_batch: i
     """One table as a stream of the files it has and those that are added later."""
     # A plain path must be a folder for a stream. As a pattern, it may also be a single file.
     pattern = re.sub(r"([\\{}\[\]*?])", r"\\\1", folder) + f"/{{{name}.parquet}}"
-    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern)
+    return stream_reader(spark, bytes_per_batch).schema(SCHEMAS[name]).parquet(pattern)
+
+
+def stream_reader(spark: SparkSession, bytes_per_batch: int = BYTES_PER_BATCH) -> DataStreamReader:
+    """A reader that takes in every new file. By default, Spark skips those modified a week before the newest."""
+    return prepare(spark).readStream.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge=_ANY_AGE)
 
 
 def empty_table(spark: SparkSession, schema: str | StructType) -> DataFrame:
