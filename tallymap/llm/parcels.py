@@ -1,0 +1,62 @@
+"""Rows of integers that cross a shuffle in compressed parcels.
+
+A Spark row for every word of a corpus would take several times the corpus. A parcel holds all rows that one chunk
+sends to one group, at a few bytes each. Spark groups the parcels by their ``route``.
+"""
+
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import zstandard
+
+SCHEMA = "route bigint, parcel binary"
+
+_ROWS_BEFORE_SUMMING = 2**20
+
+
+def make_parcels(routes: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+    """One parcel per route, with its rows in their order. A first column that rises packs best."""
+    order = np.argsort(routes.astype(np.min_scalar_type(routes.max(initial=0))), kind="stable")
+    table, routes = np.stack([values[order] for values in columns], dtype="<i8"), routes[order]
+    starts = np.flatnonzero(np.diff(routes, prepend=-1))
+    packed = [_pack(table[:, start:stop]) for start, stop in zip(starts, [*starts[1:], len(routes)])]
+    return pa.record_batch({"route": pa.array(routes[starts], pa.int64()), "parcel": pa.array(packed, pa.binary())})
+
+
+def open_parcels(parcels: Iterable[pa.BinaryScalar], width: int) -> Iterator[np.ndarray]:
+    """The ``width`` columns of each parcel."""
+    for parcel in parcels:
+        planes = np.frombuffer(zstandard.decompress(parcel.as_py()), np.uint8).reshape(width, 8, -1)
+        table = np.stack([planes[:, byte] for byte in range(8)], axis=-1).view("<i8")[..., 0]
+        np.cumsum(table[0], out=table[0])
+        yield table
+
+
+def sum_parcels(batches: Iterable[pa.RecordBatch], width: int) -> np.ndarray:
+    """The sorted, distinct values of the parcels' first column, with the sums of the other columns.
+
+    Parcels are added up as they come, so memory follows the distinct values however often each occurs.
+    """
+    tables, waiting = [np.zeros((width, 0), np.int64)], 0
+    for batch in batches:
+        for table in open_parcels(batch["parcel"], width):
+            tables.append(table)
+            waiting += table.shape[1]
+            if waiting > max(_ROWS_BEFORE_SUMMING, tables[0].shape[1]):
+                tables, waiting = [_summed(tables)], 0
+    return _summed(tables)
+
+
+def _pack(table: np.ndarray) -> bytes:
+    table = table.copy()
+    table[0, 1:] = np.diff(table[0])
+    # With the bytes of equal significance side by side, the unused high ones compress to nothing.
+    return zstandard.compress(table.view(np.uint8).reshape(len(table), -1, 8).transpose(0, 2, 1).tobytes(), 1)
+
+
+def _summed(tables: list[np.ndarray]) -> np.ndarray:
+    table = np.concatenate(tables, axis=1)
+    table = table.take(np.argsort(table[0]), axis=1)
+    starts = np.flatnonzero(np.append(True, table[0, 1:] != table[0, :-1]))
+    return np.vstack([table[0, starts], np.add.reduceat(table[1:], starts, axis=1)])
