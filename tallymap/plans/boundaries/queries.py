@@ -1,8 +1,10 @@
 """The shape jobs, run on the tables in a folder. Those that write use ``out``, or a new shared folder."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymap.election import BOUNDARY, SHAPE_DECIMALS, SHAPE_TOLERANCE
+from tallymap.election import BOUNDARY, MAP_ZOOMS, SHAPE_DECIMALS, SHAPE_TOLERANCE
 from tallymap.operators.geometry.coverage import simplify_coverage
 from tallymap.operators.geometry.measure import profile_shapes
 from tallymap.operators.geometry.reduce import round_coordinates, simplify
@@ -73,10 +75,12 @@ def map_tile_index(spark: SparkSession, tables: str) -> DataFrame:
     return tiling.tile_index(_boundaries(spark, tables))
 
 
-def build_vector_tiles(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+def build_vector_tiles(
+    spark: SparkSession, tables: str, out: str | None = None, zooms: Iterable[int] = MAP_ZOOMS
+) -> DataFrame:
     """Cut the current precinct layer into clipped, simplified GeoJSON tiles, and store them."""
     out = out or new_folder(spark, "tiles")
-    return tiling.build_tiles(_boundaries(spark, tables), _current_precincts(spark, tables), out)
+    return tiling.build_tiles(_boundaries(spark, tables), _current_precincts(spark, tables), out, zooms)
 
 
 def turnout_overview_grid(spark: SparkSession, tables: str) -> DataFrame:
