@@ -105,7 +105,8 @@ def nearest_sources(edges: DataFrame, sources: DataFrame, edges_per_block: int =
     """For every node that can be reached: the ``distance`` to the nearest source, and the lowest ``source`` there.
 
     Edges have an integer ``length``, and ``sources`` says at which ``node`` each ``source`` is. A block is
-    searched again only when another block has found a better way to one of its nodes.
+    searched again only when another block has found a better way to one of its nodes. Until that ends, only the
+    nodes on the borders between blocks are stored and shuffled. One last search then labels all others.
     """
     edges = stage(edges)
     order = [name for name in ("place", "a", "b") if name in edges.columns]
@@ -117,28 +118,36 @@ def nearest_sources(edges: DataFrame, sources: DataFrame, edges_per_block: int =
     members = stage(in_blocks.select("block", F.explode(F.array("a", "b")).alias("node")).distinct())
     at_source = F.lit(0).cast("bigint").alias("distance")
     best = stage(sources.groupBy("node").agg(at_source, F.min("source").alias("source")))
-    news = members.join(best, "node")
-    while not (news := stage(news)).isEmpty():
-        blocks = matching(in_blocks, news, ["block"]).groupBy("block")
-        found = blocks.cogroup(news.groupBy("block")).applyInArrow(
-            _search_block, ", ".join(f"{name} bigint" for name in _LABELS.names)
+    borders = stage(members.join(members.groupBy("node").count().filter("count > 1"), "node", "left_semi"))
+
+    def search(starts: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+        blocks = matching(in_blocks, starts, ["block"]).groupBy("block")
+        listed = starts if wanted is None else stack(starts, matching(wanted, starts, ["block"]))
+        only_listed = wanted is not None
+        return blocks.cogroup(listed.groupBy("block")).applyInArrow(
+            lambda block, nodes: _search_block(block, nodes, only_listed),
+            ", ".join(f"{name} bigint" for name in _LABELS.names),
         )
+
+    news = matching(members.join(best, "node"), borders, ["block"])
+    while not (news := stage(news)).isEmpty():
         # A known label has no block and so wins a tie: only real improvements name the block that found them.
         winner = F.min(F.struct("distance", "source", F.col("block").alias("found_in"))).alias("winner")
-        merged = stage(stack(best, found).groupBy("node").agg(winner).select("node", "winner.*"))
+        merged = stage(stack(best, search(news, borders)).groupBy("node").agg(winner).select("node", "winner.*"))
         best = merged.drop("found_in")
-        news = members.join(merged, "node").filter(F.col("block") != F.col("found_in")).drop("found_in")
-    return best
+        news = borders.join(merged, "node").filter(F.col("block") != F.col("found_in")).drop("found_in")
+    labels = stack(best, search(stage(members.join(best, "node"))))
+    return labels.groupBy("node").agg(F.min(F.struct("distance", "source")).alias("best")).select("node", "best.*")
 
 
-def _search_block(edges: pa.Table, starts: pa.Table) -> pa.Table:
-    """Dijkstra's search within one block, from nodes whose distance is known."""
+def _search_block(edges: pa.Table, nodes: pa.Table, only_listed: bool) -> pa.Table:
+    """Dijkstra's search within one block, from those of the listed ``nodes`` whose distance is known."""
     adjacent = defaultdict(list)
     for a, b, length in zip(*(edges[name].to_pylist() for name in ("a", "b", "length"))):
         adjacent[a].append((b, length))
         adjacent[b].append((a, length))
-    queue = sorted(zip(*(starts[name].to_pylist() for name in ("distance", "source", "node"))))
-    block, settled = starts["block"][0].as_py(), {}
+    queue = sorted(zip(*(nodes.drop_null()[name].to_pylist() for name in ("distance", "source", "node"))))
+    block, settled = nodes["block"][0].as_py(), {}
     while queue:
         distance, source, node = heapq.heappop(queue)
         if node not in settled:
@@ -146,4 +155,5 @@ def _search_block(edges: pa.Table, starts: pa.Table) -> pa.Table:
             for neighbor, length in adjacent[node]:
                 if neighbor not in settled:
                     heapq.heappush(queue, (distance + length, source, neighbor))
-    return pa.Table.from_pylist(list(settled.values()), _LABELS)
+    reported = settled.keys() & nodes["node"].to_pylist() if only_listed else settled
+    return pa.Table.from_pylist([settled[node] for node in reported], _LABELS)
