@@ -8,23 +8,26 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymap.election import ARCHIVE, COUNTY, SHAPE_DECIMALS, SHAPE_TOLERANCE
+from tallymap.election import ARCHIVE, COUNTY, DELIVERY, SHAPE_DECIMALS, SHAPE_TOLERANCE
 from tallymap.operators.names import load_rules
 from tallymap.plans.history.drift import RUN
-from tallymap.plans.history.exchange import import_history
+from tallymap.plans.history.exchange import export_history, import_history
 from tallymap.plans.history.review import AUDIT_COUNTS
 from tallymap.plans.ingest.archives import OK
+from tallymap.plans.ingest.published_layers import load_precinct_layers
 from tallymap.plans.publishing.backfill import backfill
 from tallymap.plans.publishing.first_run import first_run, with_first_runs
+from tallymap.plans.publishing.loose_extracts import layers_from_extracts
 from tallymap.plans.publishing.publication import MapInputs, Publication
 from tallymap.plans.publishing.refresh import refresh
+from tallymap.plans.publishing.summaries import Summaries
 from tallymap.session import get_session
 from tallymap.sinks.versioned import publish, read_current
-from tallymap.sources.binary_files import read_county_files, stream_county_files
-from tallymap.sources.tables import read_table, read_table_if_present, stream_table
+from tallymap.sources.binary_files import list_county_files, read_county_files
+from tallymap.sources.tables import read_table, read_table_if_present
 from tallymap.staging import staging_scope
 from tallymap.streaming.batches import run_until_caught_up
-from tallymap.streaming.inbox import inbox_summary, watch_inbox
+from tallymap.streaming.inbox import inbox_summary, watch_inbox, watch_inbox_folder
 
 ROWS_SHOWN = 50
 CHARACTERS_SHOWN = 40
@@ -59,16 +62,20 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("--tables", required=True, help="folder of <table>.parquet")
     common.add_argument("--out", required=True, help="folder to publish in")
     common.add_argument("--master", help="Spark master, unless spark-submit sets it")
     common.add_argument("--conf", nargs=2, action="append", default=[], metavar=("KEY", "VALUE"), help="Spark setting")
 
-    mapping = argparse.ArgumentParser(add_help=False, parents=[common])
+    reading = argparse.ArgumentParser(add_help=False, parents=[common])
+    reading.add_argument("--tables", required=True, help="folder of <table>.parquet")
+
+    drawing = argparse.ArgumentParser(add_help=False, parents=[reading])
+    drawing.add_argument("--tolerance", type=float, default=SHAPE_TOLERANCE, help="in degrees; 0 keeps all vertices")
+    drawing.add_argument("--decimals", type=int, default=SHAPE_DECIMALS, help="0 keeps all digits")
+    drawing.add_argument("--scripts", action="store_true", help="write the layers as scripts for the map page")
+
+    mapping = argparse.ArgumentParser(add_help=False, parents=[drawing])
     mapping.add_argument("--inbox", help="archives in county_id=<n> folders, instead of the inbox_files table")
-    mapping.add_argument("--tolerance", type=float, default=SHAPE_TOLERANCE, help="in degrees; 0 keeps all vertices")
-    mapping.add_argument("--decimals", type=int, default=SHAPE_DECIMALS, help="0 keeps all digits")
-    mapping.add_argument("--scripts", action="store_true", help="write the layers as scripts for the map page")
 
     updating = argparse.ArgumentParser(add_help=False, parents=[mapping])
     updating.add_argument("--history", help="CSV summaries in county_id=<n> folders, instead of the run_history table")
@@ -82,20 +89,27 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    add("refresh", _refresh, updating)
+    add("refresh", _refresh, updating).add_argument(
+        "--summaries", help="folder of county_id=<n>/summary.csv to take the earlier runs from and to extend"
+    )
     add("backfill", _backfill, updating)
     add("watch", _watch, updating).add_argument("--every", help="such as '1 minute'; without it, stop when caught up")
     add("first-run", _first_run, mapping).add_argument(
         "--map-files", help="raw map files in county_id=<n> folders, instead of the static_files table"
     )
-    add("run", _run, common).add_argument("query", choices=named_queries(), metavar="query")
+    add("layers", _layers, drawing).add_argument("extracts", help="CSV files in county_id=<n>/snapshot=<n> folders")
+    add("import-layers", _import_layers, common).add_argument("layers", help="in county_id=<n>/snapshot=<n> folders")
+    add("export-history", _export_history, reading).add_argument("map", help="the folder of the published map")
+    add("run", _run, reading).add_argument("query", choices=named_queries(), metavar="query")
     commands.add_parser("list", help="List the queries.").set_defaults(command=None)
     return parser
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
     """Publish each county's newest archive. Exits with 1 if any was rejected or there was none."""
-    report = refresh(_inbox(spark, args), _inputs(spark, args), _earlier_runs(spark, args), args.out)
+    summaries = Summaries(spark, args.summaries, args.out) if args.summaries else None
+    earlier_runs = summaries.earlier_runs() if summaries and not args.history else _earlier_runs(spark, args)
+    report = refresh(_inbox(spark, args), _inputs(spark, args), earlier_runs, args.out, summaries)
     publication = Publication(spark, args.out)
     audits = publication.archives.read().join(report, ARCHIVE, "left_semi")
     runs = publication.history.read().join(report, ARCHIVE, "left_semi")
@@ -117,8 +131,8 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> int:
     """Publish archives as they arrive."""
-    files = stream_county_files(spark, args.inbox) if args.inbox else stream_table(spark, args.tables, "inbox_files")
-    writer = watch_inbox(files, _inputs(spark, args), _earlier_runs(spark, args), args.out)
+    watch, source = (watch_inbox_folder, args.inbox) if args.inbox else (watch_inbox, args.tables)
+    writer = watch(source, _inputs(spark, args), _earlier_runs(spark, args), args.out)
     if args.every:
         writer.trigger(processingTime=args.every).start().awaitTermination()
     else:
@@ -129,7 +143,8 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _first_run(spark: SparkSession, args: argparse.Namespace) -> int:
     """Put new counties on the map from their raw files. Later runs into the same folder use the decoded files."""
-    files = _county_files(spark, args.map_files, args.tables, "static_files")
+    raw = args.map_files
+    files = read_county_files(spark, raw) if raw else read_table(spark, args.tables, "static_files")
     counties = read_table(spark, args.tables, "counties")
     rules = load_rules(read_table_if_present(spark, args.tables, "name_rules"))
     features = first_run(files, _inbox(spark, args), counties, rules, args.out, **_layer_options(args))
@@ -138,6 +153,28 @@ def _first_run(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0
 
 
+def _layers(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Build both layers of every delivery from loose CSV extracts."""
+    inputs = MapInputs.from_tables(spark, args.tables, **_layer_options(args))
+    features = layers_from_extracts(args.extracts, inputs, args.out)
+    _show("Features", features.groupBy(*DELIVERY, "layer").count().orderBy(*DELIVERY, "layer"))
+    _show("Not built", read_current(spark, f"{args.out}/not_built"))
+    return 0
+
+
+def _import_layers(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Load published precinct layers into a table of counts and shapes."""
+    _show("Totals", load_precinct_layers(spark, args.layers, args.out).filter("is_total").orderBy(*DELIVERY))
+    _show("Invalid", read_current(spark, f"{args.out}/invalid_layers"), truncate=False)
+    return 0
+
+
+def _export_history(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Write the whole run history of a published map as one CSV summary per county."""
+    export_history(Publication(spark, args.map).history.read(), read_table(spark, args.tables, "counties"), args.out)
+    return 0
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run one query and store its rows in the folder 'result'. What the query itself writes goes to 'output'."""
     query = named_queries()[args.query]
@@ -146,17 +183,13 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0
 
 
-def _county_files(spark: SparkSession, folder: str | None, tables: str, table: str) -> DataFrame:
-    return read_county_files(spark, folder) if folder else read_table(spark, tables, table)
-
-
 def _inbox(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return _county_files(spark, args.inbox, args.tables, "inbox_files")
+    return list_county_files(spark, args.inbox) if args.inbox else read_table(spark, args.tables, "inbox_files")
 
 
 def _earlier_runs(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.history:
-        return import_history(read_county_files(spark, args.history))
+        return import_history(list_county_files(spark, args.history))
     return read_table_if_present(spark, args.tables, "run_history")
 
 

@@ -1,5 +1,18 @@
-"""The few folder operations Spark has no DataFrame call for, on any file system Spark can reach."""
+"""The few file operations Spark has no DataFrame call for.
 
+Those that take a session work on any file system Spark can reach. The others are for tasks. They go through Arrow,
+which knows local and mounted disks, HDFS, S3, GCS and Azure.
+"""
+
+import os
+import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 # Writer options that keep Hadoop from putting a hidden checksum file beside every file on a local or mounted
@@ -27,7 +40,44 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def create_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, unless it is already there."""
+    system, location = resolve(spark, path)
+    system.mkdirs(location)
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it is already there."""
     system, location = resolve(spark, path)
     system.create(location, False).close()
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme, so that it means to a task what it means to Spark."""
+    system, location = resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def locate(path: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system that holds a :func:`qualified` or local path, and the path in its terms."""
+    if path.startswith("file:") or "://" not in path:
+        return fs.LocalFileSystem(), os.path.abspath(re.sub("^file:(//)?", "", path))
+    return fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", path), safe=":/@"))
+
+
+def open_file(path: str) -> pa.NativeFile:
+    """Open a file for reading."""
+    system, location = locate(path)
+    return system.open_input_file(location)
+
+
+@contextmanager
+def replacing(path: str) -> Iterator[pa.NativeFile]:
+    """Write a file under a hidden name, and move it to ``path`` only if the block ends without an error."""
+    system, location = locate(path)
+    folder = location.rpartition("/")[0]
+    system.create_dir(folder)
+    draft = f"{folder}/.{uuid.uuid4().hex}"
+    with system.open_output_stream(draft, compression=None, buffer_size=2**16) as out:
+        yield out
+    system.move(draft, location)

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tallymap.functions import ColumnOrName, as_column
 
 NOT_AVAILABLE = "n/a"
+COUNT_PATTERN = r"\A[0-9]{1,18}\z"
+LARGEST_COUNT = 2**63 - 1
 
 # Multiplying by this splits a double into two halves of 26 bits (Dekker, 1971).
 _SPLITTER = 2.0**27 + 1
@@ -65,7 +67,7 @@ def format_count(count: ColumnOrName) -> Column:
 def parse_count(text: ColumnOrName, grouped: bool = False) -> Column:
     """The count that 1 to 18 ASCII digits spell, else null. ``grouped`` also allows thousands commas."""
     digits = F.replace(text, F.lit(",")) if grouped else as_column(text)
-    return F.when(digits.rlike(r"\A[0-9]{1,18}\z"), digits.try_cast("bigint"))
+    return F.when(digits.rlike(COUNT_PATTERN), digits.try_cast("bigint"))
 
 
 def is_bad_count(text: ColumnOrName) -> Column:

@@ -1,5 +1,6 @@
 """Cleaning, rewriting and classifying keys and names."""
 
+import json
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
@@ -44,7 +45,7 @@ def apply_rules(name: ColumnOrName, rules: Sequence[NameRule]) -> Column:
         fired = _rewritten(replaced, F.array_append(state["rules_fired"], rule["rule_no"]))
         return F.when(current.contains(rule["name_contains"]), fired).otherwise(state)
 
-    table = F.array(*[F.struct(*map(F.lit, rule)) for rule in rules]).cast(_RULES_TYPE)
+    table = F.from_json(F.lit(json.dumps([dict(zip(NameRule._fields, rule)) for rule in rules])), _RULES_TYPE)
     return F.aggregate(table, _rewritten(as_column(name), F.array().cast("array<bigint>")), apply_one)
 
 

@@ -1,6 +1,6 @@
-"""Joins that keep their orphans, and one that survives crowded keys.
+"""Joins that keep their orphans, one that survives crowded keys, and one that leaves heavy rows where they are.
 
-No side is forced into a broadcast: Spark broadcasts what it measures to be small and shuffles the rest.
+Only the last forces a broadcast, of a bounded size. Otherwise Spark broadcasts what it measures to be small.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,9 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymap.functions.text import first_label
+from tallymap.operators.sequences import MAX_BROADCAST_ROWS
 from tallymap.session import task_count
 
 ROWS_PER_SLICE = 256
+# A key filter has this many cells of 64 bits at most.
+FILTER_CELLS = 2**21
 
 
 def align(frames: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
@@ -42,6 +45,24 @@ def matching(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.join(other.select(*keys).distinct(), list(keys), "left_semi")
 
 
+def pick_rows(
+    heavy: DataFrame, chosen: DataFrame, keys: Sequence[str], max_broadcast_rows: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """The rows of ``heavy`` whose key is in the staged table ``chosen``, without shuffling the others.
+
+    A short list of keys is broadcast. A longer one becomes a Bloom filter, which few unwanted rows get past.
+    """
+    keys, wanted = list(keys), chosen.select(*keys)
+    if wanted.count() <= max_broadcast_rows:
+        return heavy.join(F.broadcast(wanted), keys, "left_semi")
+    digest = F.xxhash64(*keys)
+    cell = F.pmod(F.shiftright(digest, 6), F.lit(FILTER_CELLS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), digest.bitwiseAND(63).cast("int"))
+    cells = F.broadcast(wanted.groupBy(cell.alias("_cell")).agg(F.bit_or(bit).alias("_bits")))
+    likely = heavy.join(cells, (cell == F.col("_cell")) & (bit.bitwiseAND(F.col("_bits")) != 0), "left_semi")
+    return likely.join(wanted, keys, "left_semi")
+
+
 def with_totals(detail: DataFrame, totals: DataFrame, keys: Sequence[str], names: Mapping[str, str]) -> DataFrame:
     """Put its group's totals beside each detail row. ``names`` maps the wanted columns to their new names."""
     return detail.join(totals.select(*keys, *[F.col(old).alias(new) for old, new in names.items()]), list(keys))

@@ -10,7 +10,6 @@ from tallymap.functions.text import NameRule, apply_rules
 from tallymap.operators.joins import enrich
 from tallymap.session import task_count
 
-MAX_RULES = 1000
 MAX_EDITS = 2
 
 # A name is cut into this many pieces to look for near matches. More pieces mean more but rarer signatures.
@@ -18,11 +17,8 @@ _PIECES = 16
 
 
 def load_rules(name_rules: DataFrame) -> list[NameRule]:
-    """The rules in order. They become part of the query, so their number is checked, never cut."""
-    rows = name_rules.select(*NameRule._fields).orderBy("rule_no").take(MAX_RULES + 1)
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"At most {MAX_RULES} name rules can be applied in one pass.")
-    return [NameRule(*row) for row in rows]
+    """All rules, in order. They are kept by hand and do not grow with the data, so they become part of the query."""
+    return sorted((NameRule(*row) for row in name_rules.select(*NameRule._fields).collect()), key=lambda rule: rule[0])
 
 
 def rewrite_names(df: DataFrame, column: str, rules: Sequence[NameRule]) -> DataFrame:
@@ -31,13 +27,17 @@ def rewrite_names(df: DataFrame, column: str, rules: Sequence[NameRule]) -> Data
     return df.select("*", F.inline(F.array(apply_rules(column, rules))))
 
 
-def match_by_name(df: DataFrame, known: DataFrame, by: Sequence[str], name: str, identifier: str) -> DataFrame:
+def match_by_name(
+    df: DataFrame, known: DataFrame, by: Sequence[str], name: str, identifier: str, also: Sequence[str] = ()
+) -> DataFrame:
     """Add the lowest ``identifier`` among the group's ``known`` rows whose ``name`` is the row's ``clean_name``.
 
-    A repeated name therefore never multiplies rows. Without a match the identifier is null.
+    The columns in ``also`` come from that same row, and break ties. A repeated name or identifier therefore never
+    multiplies rows. Without a match, all added columns are null.
     """
-    directory = known.groupBy(*by, F.col(name).alias("clean_name")).agg(F.min(identifier).alias(identifier))
-    return enrich(df, directory, [*by, "clean_name"])
+    lowest = F.min(F.struct(identifier, *also)).alias("_lowest")
+    directory = known.groupBy(*by, F.col(name).alias("clean_name")).agg(lowest)
+    return enrich(df, directory.select(*by, "clean_name", "_lowest.*"), [*by, "clean_name"])
 
 
 def near_matches(wanted: DataFrame, known: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -56,21 +56,32 @@ def unmatched(df: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame
 
 
 def check_conservation(
-    before: DataFrame, after: DataFrame, by: Sequence[str], key: str, value: str, also_sum: Sequence[str] = ()
+    before: DataFrame,
+    after: DataFrame,
+    by: Sequence[str],
+    key: str,
+    value: str,
+    also_sum: Sequence[str] = (),
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Per group, check that merging rows on ``key`` kept the sum of ``value`` and left one row per non-null key.
 
     Gives ``sum_before``, ``keys_before``, ``sum_after``, ``rows_after`` and ``passed``, along with the sums of
-    the columns of ``before`` that ``also_sum`` names.
+    the columns of ``before`` that ``also_sum`` names. For a merge that also keeps the keys without any rows,
+    ``key_counts`` gives ``keys_before`` by some of the columns in ``by``.
     """
     has_key = F.col(key).isNotNull()
     both = stack(
-        before.withColumns({"sum_before": F.when(has_key, F.col(value)), "rows_before": has_key.cast("int")}),
+        before.withColumns({"sum_before": F.when(has_key, F.col(value)), "keys_before": has_key.cast("int")}),
         after.select(*by, key, F.col(value).alias("sum_after"), F.lit(1).alias("rows_after")),
     )
     sums = ["sum_before", "sum_after", "rows_after", *also_sum]
-    per_key = sum_by(both, [*by, key], [*sums, "rows_before"], keep_null_keys=True)
-    report = sum_by(per_key.withColumn("keys_before", F.least("rows_before", F.lit(1))), by, [*sums, "keys_before"])
+    if key_counts is None:
+        per_key = sum_by(both, [*by, key], [*sums, "keys_before"], keep_null_keys=True)
+        report = sum_by(per_key.withColumn("keys_before", F.least("keys_before", F.lit(1))), by, [*sums, "keys_before"])
+    else:
+        shared = [name for name in by if name in key_counts.columns]
+        report = sum_by(both, by, sums).join(key_counts, shared, "left").fillna(0, key_counts.drop(*shared).columns)
     same_sum, same_rows = F.col("sum_before") == F.col("sum_after"), F.col("keys_before") == F.col("rows_after")
     return report.withColumn("passed", same_sum & same_rows)
 

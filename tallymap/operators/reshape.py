@@ -29,7 +29,7 @@ def pivot_measures(df: DataFrame, keys: Sequence[str], value: str, measures: Map
     return _with_whole_keys(df, keys).groupBy(*keys).agg(*sums)
 
 
-def consolidate(df: DataFrame, keys: Sequence[str], sums: Sequence[str], order_by: str) -> DataFrame:
+def consolidate(df: DataFrame, keys: Sequence[str], sums: Sequence[str], order_by: Column | str) -> DataFrame:
     """Merge the rows of each non-null key: add up ``sums`` and take all other columns from the first row.
 
     The other columns come from one and the same row, its nulls included.

@@ -8,7 +8,7 @@ from tallymap.operators.names import load_rules
 from tallymap.plans.history import arrivals, drift, exchange, review, runs
 from tallymap.plans.precincts.tallies import delivery_totals, precinct_tallies
 from tallymap.plans.sites.matching import reported_votes
-from tallymap.sources.binary_files import read_county_files
+from tallymap.sources.binary_files import list_county_files
 from tallymap.sources.tables import read_table, read_tables
 from tallymap.staging import new_folder
 
@@ -31,9 +31,9 @@ def append_run_history(spark: SparkSession, tables: str, out: str | None = None)
 
 def export_run_history(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Write each county's run history as a CSV summary, and read the runs back from those files."""
-    inputs = read_tables(spark, tables, "run_history", "counties")
-    folder = exchange.export_history(*inputs, out or new_folder(spark, "history-csv"))
-    return exchange.import_history(read_county_files(spark, folder))
+    out = out or new_folder(spark, "history-csv")
+    exchange.export_history(*read_tables(spark, tables, "run_history", "counties"), out)
+    return exchange.import_history(list_county_files(spark, out))
 
 
 def newest_delivery(spark: SparkSession, tables: str) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tallymap.election import COUNTY
 from tallymap.functions.geometry import geometry, latitude, longitude
-from tallymap.operators.joins import enrich
 from tallymap.sinks.versioned import publish
 from tallymap.sources.geojson import read_geojson
 from tallymap.sources.shapefiles import read_shapefiles
@@ -41,19 +40,16 @@ def load_sites(static_files: DataFrame, out: str) -> DataFrame:
 
 
 def identified_sites(features: DataFrame) -> DataFrame:
-    """The rows of :func:`load_sites` with ids that are unique in their county, as the layers need them.
+    """The rows of :func:`load_sites` as the layers need them.
 
-    A feature that repeats another counts once. One without an id of its own keeps its place on the map under a
-    stand-in, which sorts after all real ids and matches no equipment.
+    A feature that repeats another counts once. Different features with one id both keep it, and both get its
+    equipment. One without an id stays on the map under a stand-in, which sorts last and matches no equipment.
     """
     site = ["site_id", *COUNTY, "site_name", "address"]
     first = F.min(F.struct(F.struct("file_id", "feature_no").alias("origin"), "opening_hours", "geom"))
     distinct = features.groupBy(*site).agg(first.alias("first")).select(*site, "first.*")
-    owners = distinct.groupBy("site_id", *COUNTY).agg(F.min("origin").alias("owner"))
     stand_in = F.shiftrightunsigned(F.xxhash64("origin"), 2) + 2**62
-    site_id = F.when(F.col("origin") == F.col("owner"), F.col("site_id")).otherwise(stand_in)
-    identified = enrich(distinct, owners, ["site_id", *COUNTY]).withColumn("site_id", site_id)
-    return identified.select(*site, "opening_hours", "geom")
+    return distinct.withColumn("site_id", F.coalesce("site_id", stand_in)).drop("origin")
 
 
 def load_allocations(static_files: DataFrame, out: str) -> DataFrame:

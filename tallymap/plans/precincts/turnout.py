@@ -59,15 +59,14 @@ def refused_deliveries(tallies: DataFrame, delivery: Sequence[str] = DELIVERY) -
 
 
 def accepted(tallies: DataFrame, out: str) -> DataFrame:
-    """The tallies of the deliveries with one-to-one keys. The others are listed in ``<out>/refused``."""
-    tallies = stage(tallies)
+    """The staged tallies of the deliveries with one-to-one keys. The others are listed in ``<out>/refused``."""
     refused = publish(refused_deliveries(tallies), f"{out}/refused", DELIVERY, scope=tallies)
     return unmatched(tallies, refused, DELIVERY)
 
 
 def turnout_by_precinct(tallies: DataFrame, out: str) -> DataFrame:
     """Turnout and channel counts of every possible precinct of every :func:`accepted` delivery."""
-    return kept(accepted(tallies, out)).select(*DELIVERY, "precinct", *TURNOUT_COLUMNS)
+    return kept(accepted(stage(tallies), out)).select(*DELIVERY, "precinct", *TURNOUT_COLUMNS)
 
 
 def share_labels(rounding: Callable[[Column, int], Column], grouped: bool) -> dict[str, Column]:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymap.election import ARCHIVE, COUNTY
-from tallymap.operators.joins import matching
+from tallymap.operators.joins import matching, pick_rows
 from tallymap.operators.quality import unmatched
 from tallymap.operators.reshape import stack
 from tallymap.operators.sequences import latest
@@ -22,15 +22,20 @@ def distinct_archives(publication: Publication) -> DataFrame:
     return with_copy_of(publication.archives.read()).filter(F.col("copy_of").isNull())
 
 
+def waiting_files(inbox_files: DataFrame, publication: Publication) -> DataFrame:
+    """The keys of the files that are neither published nor set aside, found without reading their bytes."""
+    finished = stack(publication.archives.read(), publication.set_aside.read())
+    return unmatched(inbox_files.select(*ARCHIVE), finished, ARCHIVE)
+
+
 def catch_up(inbox_files: DataFrame, inputs: MapInputs, earlier_runs: DataFrame, publication: Publication) -> None:
     """Publish the files that are not finished yet, and show each of their counties' latest extract.
 
     The outcome depends only on which files have been seen, not on their order, batches or restarts.
     """
-    finished = stack(publication.archives.read(), publication.set_aside.read())
-    waiting = unmatched(inbox_files, finished, ARCHIVE)
-    if not waiting.select(*ARCHIVE).isEmpty():
-        publication.publish(waiting, inputs, skip_copies=True)
+    waiting = stage(waiting_files(inbox_files, publication))
+    if not waiting.isEmpty():
+        publication.publish(pick_rows(inbox_files, waiting, ARCHIVE), inputs, skip_copies=True)
     archives = stage(matching(distinct_archives(publication), inbox_files, COUNTY))
     publication.record(archives, EXTRACT_ORDER, earlier_runs, latest(archives, COUNTY, EXTRACT_ORDER))
 

@@ -36,21 +36,21 @@ def publish_turnout(registration: DataFrame, ballots: DataFrame, deliveries: Dat
     """Store the precinct turnout of each listed delivery as a version of its county.
 
     A version is entered in ``<out>/versions`` only after its rows are complete. A delivery that is refused or
-    has no possible precinct gives no version. Publishing one again replaces it and no other.
+    has no possible precinct gives no version. Publishing one again replaces or withdraws it, and no other.
     """
     turnout, versions = _turnout_tables(deliveries.sparkSession, out)
     rows = turnout_by_precinct(precinct_tallies(registration, ballots).join(deliveries, DELIVERY, "left_semi"), out)
-    turnout.replace(rows.sortWithinPartitions("snapshot", *COUNTY))
-    versions.replace(deliveries.join(rows.select(*DELIVERY).distinct(), DELIVERY))
+    turnout.replace(rows.sortWithinPartitions("snapshot", *COUNTY), deliveries)
+    versions.replace(deliveries.join(rows.select(*DELIVERY).distinct(), DELIVERY), deliveries)
 
 
 def read_current_turnout(spark: SparkSession, out: str) -> DataFrame:
     """Each county's version with the highest snapshot, whole, and how many ``versions`` the county has."""
     rows, versions = (table.read() for table in _turnout_tables(spark, out))
     newest = versions.groupBy(*COUNTY).agg(
-        F.max("snapshot").alias("snapshot"), F.max_by(
-            "file_name", "snapshot"
-        ).alias("file_name"), F.count("*").alias("versions")
+        F.max("snapshot").alias("snapshot"),
+        F.max_by("file_name", "snapshot").alias("file_name"),
+        F.count("*").alias("versions"),
     )
     return rows.join(newest, DELIVERY).select(*rows.columns, "file_name", "versions")
 

@@ -18,8 +18,7 @@ def export_precincts(boundaries: DataFrame, ballots: DataFrame, out: str) -> Dat
     """Write every shape with its current votes, one feature per line, in a folder per county."""
     votes = current(precinct_votes, ballots)
     lines = write_features(attach_geometry(boundaries, votes), out, COUNTY, feature_json(FEATURE_PROPERTIES)).read()
-    parsed = lines.withColumn("parsed", parse_feature("value", FEATURE_PROPERTIES))
-    return unpack_features(parsed, "parsed", FEATURE_PROPERTIES).select(
+    return unpack_features(lines, "value", FEATURE_PROPERTIES).select(
         *BOUNDARY, F.col("total_votes").cast("bigint"), "geom", F.col("value").alias("feature")
     )
 

@@ -6,9 +6,9 @@ from tallymap.operators.names import load_rules
 from tallymap.plans.publishing import current_tables, exports
 from tallymap.plans.publishing.backfill import backfill
 from tallymap.plans.publishing.first_run import first_run
-from tallymap.plans.publishing.publication import MapInputs
-from tallymap.plans.publishing.refresh import refresh
-from tallymap.sources.tables import read_table, read_tables
+from tallymap.plans.publishing.publication import MapInputs, Publication
+from tallymap.plans.publishing.refresh import newest_archives, publish_newest, refresh
+from tallymap.sources.tables import SCHEMAS, empty_table, read_table, read_tables
 from tallymap.staging import new_folder
 
 
@@ -18,6 +18,13 @@ def refresh_from_inbox(spark: SparkSession, tables: str, out: str | None = None)
     return refresh(inbox_files, MapInputs.from_tables(spark, tables), run_history, out or new_folder(spark, "map"))
 
 
+def refresh_dropped_records(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Publish each county's newest archive, and return the precincts, votes and equipment kept off the map."""
+    inputs, publication = MapInputs.from_tables(spark, tables), Publication(spark, out or new_folder(spark, "map"))
+    newest = newest_archives(read_table(spark, tables, "inbox_files"), inputs.counties)
+    return publish_newest(newest, inputs, empty_table(spark, SCHEMAS["run_history"]), publication).dropped
+
+
 def backfill_from_inbox(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Publish every waiting archive, and rebuild the history in the order the extracts were taken."""
     inbox_files = read_table(spark, tables, "inbox_files")

@@ -28,27 +28,36 @@ def site_type() -> Column:
 
 
 def _with_site_id(reported: DataFrame, sites: DataFrame, rules: Sequence[NameRule]) -> DataFrame:
-    return match_by_name(rewrite_names(reported, "site_name", rules), sites, COUNTY, "site_name", "site_id")
+    rewritten = rewrite_names(reported, "site_name", rules)
+    return match_by_name(rewritten, sites, COUNTY, "site_name", "site_id", also=["address"])
+
+
+def named_votes(
+    site_votes: DataFrame, sites: DataFrame, rules: Sequence[NameRule], by: Sequence[str] = DELIVERY
+) -> DataFrame:
+    """Votes per name and partial address as written, with ``clean_name`` and its site's ``site_id`` and ``address``."""
+    forms = site_votes.filter(F.col("site_name").isNotNull()).groupBy(*by, "site_name", "partial_address")
+    summed = forms.agg(total("votes").alias("votes"), F.count("*").alias("row_count"))
+    return _with_site_id(summed, sites, rules).drop("rules_fired")
+
+
+def in_person(named: DataFrame) -> DataFrame:
+    """The :func:`named_votes` that count as cast at a site, which are those with a partial address."""
+    return named.filter(F.col("partial_address").isNotNull())
 
 
 def reported_votes(
     site_votes: DataFrame, sites: DataFrame, rules: Sequence[NameRule], by: Sequence[str] = DELIVERY
 ) -> DataFrame:
-    """In-person votes per name and partial address as written, with ``clean_name`` and ``site_id``, or null."""
-    in_person = site_votes.filter(F.col("site_name").isNotNull() & F.col("partial_address").isNotNull())
-    forms = in_person.groupBy(*by, "site_name", "partial_address").agg(
-        total("votes").alias("votes"), F.count("*").alias("row_count")
-    )
-    return _with_site_id(forms, sites, rules).drop("rules_fired")
+    """The :func:`named_votes` that were cast :func:`in_person`."""
+    return in_person(named_votes(site_votes, sites, rules, by))
 
 
 def site_equipment(allocations: DataFrame) -> DataFrame:
     """One row per site id, with its summed equipment, null if none is given. Identical rows count once."""
     rows = allocations.select("site_id", *COUNTY, "size_class", "devices", "pollbooks").distinct()
     return rows.groupBy("site_id").agg(
-        F.min("size_class").alias(
-            "size_class"
-        ), F.sum("devices").alias("devices"), F.sum("pollbooks").alias("pollbooks")
+        F.min("size_class").alias("size_class"), *[F.sum(name).alias(name) for name in ("devices", "pollbooks")]
     )
 
 
@@ -62,7 +71,7 @@ def votes_by_site(
         .agg(F.sum("votes").alias("votes"), F.count("*").alias("reported_forms"))
     )
     equipped = enrich(sites.select("site_id", *COUNTY), site_equipment(allocations), ["site_id"])
-    slots = site_votes.select(*DELIVERY).distinct().join(equipped, COUNTY)
+    slots = salted_join(site_votes.select(*DELIVERY).distinct(), equipped, COUNTY)
     return (
         enrich(slots, votes, ["snapshot", "site_id"])
         .fillna({"reported_forms": 0})
@@ -82,7 +91,8 @@ def suggested_matches(site_votes: DataFrame, sites: DataFrame, rules: Sequence[N
     """For each name without a match, the closest site that is within two edits of it or in the same building.
 
     A site within two edits beats any further one, so only the names without such a site are compared with the
-    rooms of their building.
+    rooms of their building. Its shortest and longest room give a first distance, which rules out every room of too
+    different a length and ends the other comparisons early.
     """
     open_names = stage(
         rewritten_names(site_votes, sites, rules)
@@ -97,15 +107,28 @@ def suggested_matches(site_votes: DataFrame, sites: DataFrame, rules: Sequence[N
     wanted = open_names.select(*COUNTY, "wanted").distinct()
     typos = stage(near_matches(wanted, known, COUNTY))
 
-    def with_building(names: DataFrame, text: str) -> DataFrame:
-        return names.withColumn("building", F.substring_index(text, ROOM_SEPARATOR, 1))
-
-    remaining = with_building(unmatched(wanted, typos, [*COUNTY, "wanted"]), "wanted")
-    rooms = salted_join(remaining, with_building(known, "known"), [*COUNTY, "building"])
     # A common beginning does not change the distance, so only the rooms are compared.
-    distance = F.levenshtein(*[F.substr(F.col(name), F.length("building") + 1) for name in ("wanted", "known")])
+    def with_room(names: DataFrame, text: str) -> DataFrame:
+        split = names.withColumn("building", F.substring_index(text, ROOM_SEPARATOR, 1))
+        return split.withColumn(f"{text}_room", F.substr(F.col(text), F.length("building") + 1))
+
+    building, rooms = [*COUNTY, "building"], with_room(known, "known")
+    extremes = [pick("known_room", F.length("known_room")) for pick in (F.min_by, F.max_by)]
+    bound = F.array_min(F.transform("extremes", lambda room: F.levenshtein("wanted_room", room)))
+    remaining = (
+        with_room(unmatched(wanted, typos, [*COUNTY, "wanted"]), "wanted")
+        .join(rooms.groupBy(*building).agg(F.array(*extremes).alias("extremes")), building)
+        .select(*building, "wanted", "wanted_room", bound.alias("bound"))
+    )
+    # Beyond the bound the distance is -1. As a generator, it is computed once although it is also filtered on.
+    within_bound = F.array_remove(F.array(F.call_function("levenshtein", "wanted_room", "known_room", "bound")), -1)
+    closer = (
+        salted_join(remaining, rooms, building)
+        .filter(F.abs(F.length("wanted_room") - F.length("known_room")) <= F.col("bound"))
+        .withColumn("distance", F.explode(within_bound))
+    )
     best = (
-        stack(typos.join(known, [*COUNTY, "known"]), rooms.withColumn("distance", distance))
+        stack(typos.join(known, [*COUNTY, "known"]), closer)
         .groupBy(*COUNTY, "wanted", "distance")
         .agg(F.min("site_id").alias("site_id"))
         .groupBy(*COUNTY, "wanted")

@@ -1,6 +1,6 @@
 """Output folders that readers never see half written.
 
-Every write goes to a new version folder with Spark's ordinary writer and counts once its marker exists::
+Every write goes to a new version folder and counts once its marker exists::
 
     rows/version=<id>/   the files of one write
     keys/version=<id>/   the keys whose earlier rows it replaces, unless it replaces all
@@ -11,7 +11,7 @@ A job that stops early leaves files without a marker, which readers ignore. Noth
 """
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -46,7 +46,10 @@ class _Version(NamedTuple):
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """A table in ``folder`` whose rows are replaced by ``keys``, each write taking effect all at once."""
+    """A table in ``folder`` whose rows are replaced by ``keys``, each write taking effect all at once.
+
+    ``save`` writes rows to a new folder in place of Spark's writer.
+    """
 
     spark: SparkSession
     folder: str
@@ -55,6 +58,7 @@ class VersionedTable:
     partition_by: Sequence[str] = ()
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    save: Callable[[DataFrame, str], None] | None = None
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -120,13 +124,15 @@ class VersionedTable:
         last = max(self._live_versions(), default=_Version(0, True, 0, ""))
         batches = last.batches if batch_id is None else batch_id + 1
         version = _Version(last.number + 1, replaced is None, batches, uuid.uuid4().hex[:12])
-        columns = (self._declared() or rows.schema).names
-        writer = rows.select(*columns).write.options(**filesystem.NO_CHECKSUM_FILES, **self.options)
-        writer.partitionBy(*self.partition_by).save(f"{self.folder}/rows/version={version}", self.file_format)
+        (self.save or self._save)(rows, f"{self.folder}/rows/version={version}")
         if replaced is not None:
             replaced.write.parquet(f"{self.folder}/keys/version={version}")
         filesystem.create_marker(self.spark, f"{self.folder}/done/{version}")
 
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        writer = rows.select(*(self._declared() or rows.schema).names).write.partitionBy(*self.partition_by)
+        writer.options(**filesystem.NO_CHECKSUM_FILES, **self.options).save(folder, self.file_format)
+
     def _live_versions(self) -> list[_Version]:
         """The finished versions from the last whole one on."""
         versions = [_Version.parse(name) for name in filesystem.list_names(self.spark, f"{self.folder}/done")]

@@ -1,7 +1,8 @@
 """Tables of whole files: listing them from folders, and decoding them side by side."""
 
+import io
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from typing import Any
+from typing import Any, BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallymap.session import task_count
+from tallymap.filesystem import open_file
+from tallymap.session import prepare, task_count
+from tallymap.sources.listing import list_files
+from tallymap.sources.tables import stream_reader
 
 # Takes a file's row and yields batches of output rows: values that all rows share, and a list per column.
 Decoder = Callable[[dict[str, Any]], Iterator[tuple[Mapping[str, Any], Mapping[str, Sequence]]]]
@@ -48,6 +52,11 @@ def decode_files(files: DataFrame, decode: Decoder, schema: str) -> DataFrame:
     return parcels.repartition(tasks, "file_id", "number").mapInArrow(unpack, schema)
 
 
+def open_content(file: dict[str, Any]) -> BinaryIO:
+    """In a decoder, a file's ``file_bytes`` or, if its row has only a ``path``, the file itself."""
+    return io.BytesIO(file["file_bytes"]) if "file_bytes" in file else open_file(file["path"])
+
+
 def _one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, Any]]:
     return (batch.slice(index, 1).to_pylist()[0] for batch in batches for index in range(len(batch)))
 
@@ -81,15 +90,22 @@ def _to_batch(schema: pa.Schema, shared: Mapping[str, Any], columns: Mapping[str
 def read_county_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files in ``<folder>/county_id=<n>/``, in the form of the ``inbox_files`` and ``static_files`` tables.
 
-    ``modified_at`` is in UTC. Spark lists neither empty files nor those whose name starts with ``.`` or ``_``,
-    so upload under such a name and rename the file when it is complete.
+    ``modified_at`` is in UTC. Spark reads neither empty files nor those whose name starts with ``.`` or ``_``.
+    """
+    return _as_file_table(prepare(spark).read.load(folder, "binaryFile", FILE_LISTING, recursiveFileLookup=True))
+
+
+def list_county_files(spark: SparkSession, folder: str) -> DataFrame:
+    """:func:`read_county_files` with the empty files, and a ``path`` in place of the bytes.
+
+    A job that chooses among the files then opens only the chosen ones.
     """
-    return _as_file_table(spark.read.load(folder, "binaryFile", FILE_LISTING, recursiveFileLookup=True))
+    return _as_file_table(list_files(spark, folder))
 
 
 def stream_county_files(spark: SparkSession, folder: str) -> DataFrame:
-    """:func:`read_county_files` as a stream that picks up each new file name as it arrives."""
-    return _as_file_table(spark.readStream.load(folder, "binaryFile", FILE_LISTING, recursiveFileLookup=True))
+    """:func:`read_county_files` as a stream that picks up each new file name, however old the file."""
+    return _as_file_table(stream_reader(spark).load(folder, "binaryFile", FILE_LISTING, recursiveFileLookup=True))
 
 
 def _as_file_table(listing: DataFrame) -> DataFrame:
@@ -105,5 +121,5 @@ def _as_file_table(listing: DataFrame) -> DataFrame:
         county_id.alias("county_id"),
         file_name.alias("file_name"),
         modified_utc.alias("modified_at"),
-        F.col("content").alias("file_bytes"),
+        F.col("content").alias("file_bytes") if "content" in listing.columns else "path",
     )

@@ -63,7 +63,7 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
 def stream_table(spark: SparkSession, folder: str, name: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """One table as a stream of the files it has and those that are added later."""
     # A plain path must be a folder for a stream. As a pattern, it may also be a single file.
-    pattern = re.sub(r"([\\{}\[\]*?])", r"\\\1", folder) + f"/{{{name}.parquet}}"
+    pattern = f"{literal_path(folder)}/{{{name}.parquet}}"
     return stream_reader(spark, bytes_per_batch).schema(SCHEMAS[name]).parquet(pattern)
 
 
@@ -72,6 +72,11 @@ def stream_reader(spark: SparkSession, bytes_per_batch: int = BYTES_PER_BATCH) -
     return prepare(spark).readStream.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge=_ANY_AGE)
 
 
+def literal_path(path: str) -> str:
+    """A path with the characters escaped that Spark's readers would take for a pattern."""
+    return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
+
+
 def empty_table(spark: SparkSession, schema: str | StructType) -> DataFrame:
     """A table without rows that Spark knows to be empty, so joins and unions with it cost nothing."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -49,12 +49,12 @@ def stage(df: DataFrame, partition_by: Sequence[str] = (), reader: SparkSession
 
 
 @contextmanager
-def staging_scope(spark: SparkSession) -> Iterator[None]:
+def staging_scope(spark: SparkSession) -> Iterator[str]:
     """Gather the tables staged inside the block in a new folder, and remove that folder at its end."""
     folder = new_folder(spark, "scope")
     token = _scope_folder.set(folder)
     try:
-        yield
+        yield folder
     finally:
         _scope_folder.reset(token)
         system, location = filesystem.resolve(spark, folder)

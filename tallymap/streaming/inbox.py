@@ -6,19 +6,49 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallymap.election import COUNTY
 from tallymap.operators.joins import enrich
-from tallymap.plans.publishing.backfill import catch_up
+from tallymap.plans.publishing.backfill import catch_up, waiting_files
 from tallymap.plans.publishing.publication import COPY, TOTALS, MapInputs, Publication
+from tallymap.sources.binary_files import list_county_files
+from tallymap.sources.listing import scanned_path
+from tallymap.sources.tables import SCHEMAS, literal_path, stream_table
+from tallymap.staging import new_folder
 from tallymap.streaming.batches import for_each_batch
 
 
-def watch_inbox(inbox_files: DataFrame, inputs: MapInputs, earlier_runs: DataFrame, out: str) -> DataStreamWriter:
-    """Keep the layers, history and warnings of the :class:`Publication` in ``out`` up to date.
+def watch_inbox(tables: str, inputs: MapInputs, earlier_runs: DataFrame, out: str) -> DataStreamWriter:
+    """Keep the :class:`Publication` in ``out`` up to date as the table ``inbox_files`` grows.
 
     A failing archive is set aside and the stream goes on. One that arrives late enters the history at its
-    extract time and does not become current.
+    extract time and does not become current. The stream itself carries only the names of the table's new files,
+    so that archives are read once, from where they are.
     """
-    publication = Publication(inbox_files.sparkSession, out)
-    return for_each_batch(inbox_files, out, lambda files, _: catch_up(files, inputs, earlier_runs, publication))
+    spark = inputs.counties.sparkSession
+
+    def publish(batch: DataFrame, _: int) -> None:
+        if paths := [row.path for row in batch.collect()]:
+            files = spark.read.schema(SCHEMAS["inbox_files"]).parquet(*map(literal_path, paths))
+            catch_up(files, inputs, earlier_runs, Publication(spark, out))
+
+    arrivals = stream_table(spark, tables, "inbox_files").select(scanned_path().alias("path"))
+    return for_each_batch(arrivals, out, publish, condense=lambda batch: batch.distinct())
+
+
+def watch_inbox_folder(folder: str, inputs: MapInputs, earlier_runs: DataFrame, out: str) -> DataStreamWriter:
+    """:func:`watch_inbox` for archives in ``<folder>/county_id=<n>/``.
+
+    Spark's file source sees each name once, and so would miss an archive that is sent again under its old name.
+    Here the stream is only a clock: each tick lists the folder, and the publication knows what is finished.
+    """
+    spark = inputs.counties.sparkSession
+
+    def publish(_: DataFrame, tick: int) -> None:
+        files, publication = list_county_files(spark, folder), Publication(spark, out)
+        # The first tick also finishes what a stopped job may have left.
+        if tick == 0 or not waiting_files(files, publication).isEmpty():
+            catch_up(files, inputs, earlier_runs, publication)
+
+    ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    return for_each_batch(ticks, new_folder(spark, "clock"), publish)
 
 
 def inbox_summary(publication: Publication) -> DataFrame:

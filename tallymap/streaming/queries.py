@@ -21,7 +21,7 @@ def stream_refresh_on_arrival(spark: SparkSession, tables: str, out: str | None
     """Publish archives as they arrive, and return what each county's map then shows."""
     out = out or new_folder(spark, "map")
     inputs, earlier_runs = MapInputs.from_tables(spark, tables), read_table(spark, tables, "run_history")
-    run_until_caught_up(inbox.watch_inbox(stream_table(spark, tables, "inbox_files"), inputs, earlier_runs, out))
+    run_until_caught_up(inbox.watch_inbox(tables, inputs, earlier_runs, out))
     return inbox.inbox_summary(Publication(spark, out))
 
 

@@ -1,6 +1,9 @@
 """Reading raw files. The damaged files in these tests are made up."""
 
+import io
 import json
+import re
+import zipfile
 from pathlib import Path
 
 import pytest
@@ -11,12 +14,13 @@ from tallymap.plans.ingest.archives import check_archives, load_archives
 from tallymap.plans.ingest.extract_folders import scan_extracts
 from tallymap.plans.ingest.map_files import identified_sites, load_sites
 from tallymap.sinks.versioned import read_current
+from tallymap.sources import json_stream
 from tallymap.sources.archives import read_archives
 from tallymap.sources.extracts import EXTRACTS, REGISTRATION
 from tallymap.sources.shapefiles import read_shapefiles
 from tests.support import build, plain
 from tests.support.build import december, frame
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.compare import assert_same_rows, physical_plan, rows_of
 
 
 def test_validation_matches_plain_python(spark, tables):
@@ -131,8 +135,7 @@ def test_sites_without_an_id_of_their_own_stay_on_the_map(spark, out):
     ]
     files = frame(spark, "static_files", [(1, 1, "centers.geojson", build.collection_bytes(features))])
     sites = {row["site_name"]: row for row in rows_of(identified_sites(load_sites(files, out)))}
-    assert sites["HALL"]["site_id"] == 5
-    assert len({site["site_id"] for site in sites.values()} - {None}) == 3
+    assert sites["HALL"]["site_id"] == sites["BARN"]["site_id"] == 5 < sites["SHED"]["site_id"]
     assert (sites["BARN"]["geom"], sites["SHED"]["geom"]) == (build.point(1, 2), None)
 
 
@@ -145,16 +148,20 @@ def test_csv_folders_are_read_by_header(spark, tmp_path, out):
         (2, 1): build.csv_bytes([*headers, "Extra"], [(*line, "x")], bom=True),
         (3, 1): build.csv_bytes(headers[1:], [line[1:]]),
         (4, 1): b"A title line\n" + build.csv_bytes(headers, [line]),
+        (5, 1): b"",
+        (6, 1): b"\n\n",
     }
     for (county, snapshot), content in files.items():
         folder = tmp_path / "csv" / f"county_id={county}" / f"snapshot={snapshot}"
         folder.mkdir(parents=True)
-        (folder / "1- voters (all).csv").write_bytes(content)
+        (folder / "1- voters (all) é+5%.csv").write_bytes(content)
 
-    rows = sorted(map(tuple, scan_extracts(spark, str(tmp_path / "csv"), REGISTRATION, out).collect()))
+    lines = scan_extracts(spark, str(tmp_path / "csv"), REGISTRATION, out)
+    assert not re.search("Join|Exchange|Python", physical_plan(lines))
+    rows = sorted(map(tuple, lines.collect()))
     assert rows == [(1, 1, *line), (1, 1, *headers[:3], None), (1, 2, *line), (2, 1, *line)]
     refused = {Path(row.path).parts[-3]: row.missing_headers for row in read_current(spark, f"{out}/refused").collect()}
-    assert refused == {"county_id=3": headers[:1], "county_id=4": headers}
+    assert refused == {"county_id=3": headers[:1], **{f"county_id={county}": headers for county in (4, 5, 6)}}
 
 
 @pytest.mark.parametrize(
@@ -164,3 +171,32 @@ def test_a_collection_must_be_valid_json_to_its_end(spark, out, spoil):
     text = json.dumps({"features": [build.site_feature(1)], "type": "FeatureCollection"})
     files = [(1, 1, "good.geojson", text.encode()), (2, 1, "bad.geojson", spoil(text).encode())]
     assert [row.file_id for row in load_sites(frame(spark, "static_files", files), out).collect()] == [1]
+
+
+def test_only_lines_that_are_exactly_one_feature_are_numbered(spark, out):
+    first, stray, second = (json.dumps(build.site_feature(site_id)) for site_id in (1, 9, 2))
+    collection = build.collection_bytes([build.site_feature(9)]).decode()
+    lines = [first, f'{stray},"x":1', collection, "", f"{stray} {stray}", f"[{stray}]", "7", stray.replace("9", "NaN")]
+    files = frame(spark, "static_files", [(1, 1, "centers.geojsonl", "\n".join([*lines, second]).encode())])
+    assert sorted(load_sites(files, out).select("feature_no", "site_id").collect()) == [(1, 1), (2, 2)]
+    assert sorted(row.line_no for row in read_current(spark, f"{out}/sites_skipped").collect()) == [2, 3, 5, 6, 7, 8]
+
+
+@pytest.mark.parametrize("characters", [1, 2, 3, 7, 1000])
+def test_a_collection_is_cut_alike_wherever_its_reads_end(monkeypatch, characters):
+    monkeypatch.setattr(json_stream, "CHARACTERS_PER_READ", characters)
+    features = [build.site_feature(site_id, 'É "]},') for site_id in range(3)]
+    text = json.dumps({"scale": 1.5e-7, "features": features, "size": 12345}, indent=1, ensure_ascii=False).encode()
+    assert [json.loads(piece) for piece, _ in json_stream.collection_pieces(io.BytesIO(text))] == features
+    for length in range(0, len(text), 11):
+        with pytest.raises(ValueError):
+            list(json_stream.collection_pieces(io.BytesIO(text[:length])))
+
+
+def test_damage_found_late_withdraws_the_lines_already_read(spark):
+    sound = build.zip_bytes(build.extract_members([("P1", "", "", 1)]) | {"notes.txt": b"last member"})
+    checksum = zipfile.ZipFile(io.BytesIO(sound)).getinfo("notes.txt").CRC.to_bytes(4, "little")
+    files = [(1, 1, "a.zip", december(1), sound), (2, 1, "b.zip", december(1), sound.replace(checksum, b"oops"))]
+    unpacked = read_archives(frame(spark, "inbox_files", files))
+    assert dict(unpacked.files.select("file_id", "fault").collect()) == {1: None, 2: "unreadable"}
+    assert [row.file_id for row in unpacked.registration.collect()] == [1]

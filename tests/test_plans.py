@@ -5,22 +5,29 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tallymap.election import COUNTY
+from tallymap.election import ARCHIVE, COUNTY, DELIVERY
+from tallymap.operators import joins
 from tallymap.operators.reshape import stack
 from tallymap.operators.sequences import summarize_highest
 from tallymap.plans.boundaries import queries as boundaries
 from tallymap.plans.history import queries as history
+from tallymap.plans.history.sql import RUN_WARNINGS
 from tallymap.plans.precincts import queries as precincts
+from tallymap.plans.precincts.layer import precinct_layer, rendered_shapes
 from tallymap.plans.precincts.tallies import precinct_tallies
 from tallymap.plans.sites import queries as sites
+from tallymap.plans.sites.audit import consolidation_check
+from tallymap.plans.sites.layer import site_locations, with_address_votes
+from tallymap.plans.sites.matching import reported_votes
+from tallymap.session import prepare
 from tallymap.sources.tables import read_tables
-from tests.support.compare import assert_same_rows, physical_plan, rows_of
+from tests.support.compare import assert_matches_sql, assert_same_rows, physical_plan, rows_of
 
 
 @pytest.fixture(scope="module")
 def large(spark):
     """A session that plans as it would for large tables: it finds nothing small enough to broadcast."""
-    session = spark.newSession()
+    session = prepare(spark.newSession())
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.maxMetadataStringLength", "1000")
     return session
@@ -94,3 +101,35 @@ def test_newest_snapshots_are_broadcast_only_while_they_are_few(large, odd_table
     assert physical_plan(many).index("SortMergeJoin") < physical_plan(many).index("partial_sum")
     assert_same_rows(rows_of(few), rows_of(many))
     assert few.groupBy(*COUNTY).agg(F.count_distinct("snapshot").alias("n")).filter("n <> 1").isEmpty()
+
+
+def test_a_query_prepares_a_foreign_session_and_loses_no_warning(spark, sample_tables):
+    foreign = spark.newSession()
+    foreign.conf.set("spark.sql.unionOutputPartitioning", "true")
+    stack(foreign.range(1), foreign.range(1))
+    assert foreign.conf.get("spark.sql.unionOutputPartitioning") == "true"
+    assert_matches_sql(history.drift_warnings(foreign, sample_tables), sample_tables, RUN_WARNINGS)
+    assert foreign.conf.get("spark.sql.unionOutputPartitioning") == "false"
+
+
+def test_no_join_on_the_county_alone_multiplies_rows(large, small_tables):
+    names = ("registration", "ballots", "boundaries", "counties", "site_votes", "sites", "allocations")
+    registration, ballots, shapes, counties, site_votes, known, allocations = read_tables(large, small_tables, *names)
+    deliveries, reported = site_votes.select(*DELIVERY).distinct(), reported_votes(site_votes, known, [])
+    merged = with_address_votes(site_locations(known, allocations), deliveries, reported)
+    layer = precinct_layer(precinct_tallies(registration, ballots), rendered_shapes(shapes), counties)
+    check = consolidation_check(deliveries, reported, known, merged)
+    for rows in (layer, merged, check, sites.site_vote_totals(large, small_tables)):
+        on_county = re.findall(r"Join \[county_id#\d+L\], \[county_id#\d+L\], (\w+)", physical_plan(rows))
+        assert set(on_county) == {"LeftOuter"}
+    assert "json" not in physical_plan(layer).lower()
+
+
+@pytest.mark.parametrize("max_broadcast_rows", [100, 1])
+def test_archives_that_were_not_chosen_are_dropped_before_any_shuffle(large, small_tables, max_broadcast_rows):
+    (files,) = read_tables(large, small_tables, "inbox_files")
+    chosen = large.createDataFrame(files.select(*ARCHIVE).take(3))
+    picked = joins.pick_rows(files, chosen, ARCHIVE, max_broadcast_rows)
+    above_scan = physical_plan(picked).partition("FileScan")[0]
+    assert re.findall("BroadcastHashJoin|Exchange", above_scan)[-1] == "BroadcastHashJoin"
+    assert sorted(picked.select(*ARCHIVE).collect()) == sorted(chosen.collect())

@@ -73,15 +73,26 @@ def features(spark):
     return rows.withColumn("geom", F.lit(None).cast(GEOMETRY)), spark.createDataFrame([(0,), (1,), (2,)], "key int")
 
 
-def test_a_large_collection_is_written_in_parts_that_join_up(features, out):
-    rows, documents = features
-    table = write_collections(rows, out, documents, ["rank"], feature_json({"rank": "rank"}), features_in_one_file=50)
-    parts = {key: sorted(Path(out).glob(f"rows/*/key={key}/part-*")) for key in range(3)}
-    assert len(parts[0]) > 4 and len(parts[1]) == len(parts[2]) == 1
-    for key, document in read_documents(table).collect():
-        assert document == "".join(part.read_text() for part in parts[key])
-        ranks = [feature["properties"]["rank"] for feature in json.loads(document)["features"]]
-        assert ranks == sorted(row.rank for row in rows.collect() if row.key == key)
+def test_a_collection_of_any_size_is_one_valid_file_rendered_by_many_tasks(spark, out):
+    rank = (F.col("id") * 11 % 300_004).alias("rank")
+    rows = spark.range(300_004).select((F.col("id") > 300_000).cast("int").alias("key"), rank)
+    feature = F.to_json(F.struct("rank", F.spark_partition_id().alias("task")))
+    write_collections(rows, out, spark.createDataFrame([(0,), (1,), (2,)], "key int"), ["rank"], feature)
+    for key, size in enumerate((300_001, 3, 0)):
+        (file,) = Path(out).glob(f"rows/*/key={key}/*")
+        features = json.loads(file.read_text())["features"]
+        ranks = [feature["rank"] for feature in features]
+        assert file.suffix == ".geojson" and len(ranks) == size and ranks == sorted(set(ranks))
+        assert key or len({feature["task"] for feature in features}) > 4
+
+
+def test_a_file_is_replaced_only_once_its_successor_is_complete(tmp_path):
+    path = tmp_path / "summary.csv"
+    path.write_text("old")
+    with pytest.raises(InterruptedError), filesystem.replacing(str(path)) as draft:
+        draft.write(b"half")
+        raise InterruptedError
+    assert path.read_text() == "old"
 
 
 def test_collections_stay_whole_files_however_often_others_are_replaced(features, out, monkeypatch):
@@ -89,7 +100,7 @@ def test_collections_stay_whole_files_however_often_others_are_replaced(features
     rows, documents = features
     for keys in ("true", "key = 1", "key = 1"):
         table = write_collections(rows.filter(keys), out, documents.filter(keys), ["rank"], feature_json({}), "layer")
-    assert len(list(Path(out).glob("rows/*/key=0/part-*"))) == 1
+    assert len(list(Path(out).glob("rows/*/key=0/*"))) == 1
     texts = dict(read_documents(table).collect())
     sizes = {key: len(json.loads(text.removeprefix("var layer = "))["features"]) for key, text in texts.items()}
     assert sizes == {0: 300, 1: 3, 2: 0}

@@ -1,6 +1,8 @@
 """Streams end with the batch result, whatever the order, the batches and the restarts."""
 
+import os
 import random
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,7 +11,9 @@ from pyspark.errors import StreamingQueryException
 
 from tallymap.plans.publishing.publication import Publication
 from tallymap.sinks.versioned import VersionedTable
+from tallymap.sources.binary_files import stream_county_files
 from tallymap.streaming import queries, sql
+from tallymap.streaming.batches import for_each_batch, run_until_caught_up
 from tests.support import build
 from tests.support.build import december, simple_archive
 from tests.support.compare import assert_matches_sql
@@ -22,9 +26,15 @@ STREAMS = {
 }
 
 
+def backdate(path, days):
+    os.utime(path, (time.time() - days * 86_400,) * 2)
+
+
 def deliver(folder, name, wave, table):
+    """Add a file to a table. It is two months older than the one before, as a copy that keeps its time may be."""
     Path(folder, f"{name}.parquet").mkdir(parents=True, exist_ok=True)
     pq.write_table(table, f"{folder}/{name}.parquet/{wave}.parquet")
+    backdate(f"{folder}/{name}.parquet/{wave}.parquet", days=60 * wave)
 
 
 def stop_after_first_write(monkeypatch):
@@ -83,3 +93,14 @@ def test_late_archives_and_copies_take_their_place(spark, tmp_path, out, monkeyp
     assert dict(publication.history.read().select("run_no", "file_id").collect()) == {4: None, 5: 7, 6: 2}
     warnings = {(row.run_no, row.warning) for row in publication.warnings.read().collect()}
     assert warnings == {(5, "votes_down"), (5, "cvr_outpaces_votes")}
+
+
+def test_a_folder_stream_takes_in_old_files(spark, tmp_path, out):
+    folder, seen = tmp_path / "files" / "county_id=1", []
+    folder.mkdir(parents=True)
+    for days in (0, 60):
+        (folder / f"{days}.zip").write_bytes(b"bytes")
+        backdate(folder / f"{days}.zip", days)
+        files = stream_county_files(spark, str(folder.parent))
+        run_until_caught_up(for_each_batch(files, out, lambda batch, _: seen.extend(batch.collect())))
+    assert [file.file_name for file in seen] == ["0.zip", "60.zip"]
