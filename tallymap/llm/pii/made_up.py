@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallymap.llm.pii.candidates import CUES, HARMLESS_CUES, KEY_PREFIXES, KINDS, iban_remainder
-from tallymap.llm.pii.patterns import Span, digits_of, passes_luhn
+from tallymap.llm.pii.patterns import Span, base_spans, digits_of, passes_luhn
 
 EXAMPLES = 12_000
 
@@ -97,6 +97,8 @@ def _example(random: Random) -> dict:
     value = _fill(form, random)
     if is_personal:
         value = _with_check_digits(kind, value)
+    while not is_personal and base_spans(value):
+        value = _fill(form, random)
     joiner = random.choice(_JOINERS)
     before = _fill(f"<l2-9> <l2-9> {random.choice(leads)}{joiner}", random)
     after = _fill(('"' if joiner.endswith('"') else "") + random.choice(_ENDINGS) + "<l2-9>", random)

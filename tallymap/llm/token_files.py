@@ -13,7 +13,6 @@ manifest is written last: files that a lost executor left behind are never read.
 
 import json
 import os
-import re
 import uuid
 from collections.abc import Iterator
 from itertools import accumulate, chain
@@ -27,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tallymap import filesystem
+from tallymap.filesystem import exists, locate, open_file, qualified, replacing
 from tallymap.llm.frames import BYTES_PER_CHUNK, LOWEST_LONG, chunks, column, share, text_of
 from tallymap.llm.word_cache import TOKEN_ID, WordCache, punctuation_cuts
 from tallymap.llm.words import NOT_BLANK, Words, cut_bytes, flat_bytes
@@ -57,11 +56,9 @@ def write_token_files(
     that drop white space and keep letters apart from punctuation, and must not be used with others.
     """
     spark = docs.sparkSession
-    folder = _qualified(spark, folder)
-    system, root = _locate(folder)
-    if system.get_file_info(f"{root}/{MANIFEST}").type != fs.FileType.NotFound:
+    folder = qualified(spark, folder)
+    if exists(spark, f"{folder}/{MANIFEST}"):
         raise FileExistsError(f"{folder} already holds token files.")
-    system.create_dir(root)
     spec = Path(tokenizer_path).read_text(encoding="utf-8")
     token_type = "<u2" if max(end_id, *Tokenizer.from_str(spec).get_vocab().values()) < 2**16 else "<u4"
     encoder = share(spark, _Encoder(spec, end_id, by_word))
@@ -77,17 +74,14 @@ def write_token_files(
     bases = accumulate((part.tokens for part in written), initial=0)
     listed = [part.asDict() | {"base": base} for part, base in zip(written, bases)]
     manifest = {"token_type": token_type, "end_id": end_id, "parts": listed}
-    draft = f"{root}/.{MANIFEST}.{uuid.uuid4().hex}"
-    with system.open_output_stream(draft) as out:
+    with replacing(f"{folder}/{MANIFEST}") as out:
         out.write(json.dumps(manifest, indent=1).encode())
-    system.move(draft, f"{root}/{MANIFEST}")
     return manifest
 
 
 def read_manifest(folder: str) -> dict:
     """The ``token_type``, ``end_id`` and ``parts`` of a folder of token files."""
-    system, root = _locate(folder)
-    with system.open_input_stream(f"{root}/{MANIFEST}") as source:
+    with open_file(f"{folder}/{MANIFEST}") as source:
         return json.loads(source.read())
 
 
@@ -96,11 +90,11 @@ def map_part(folder: str, name: str, token_type: str) -> tuple[np.ndarray, np.nd
 
     Files on a local or mounted disk are memory-mapped. Those in a remote store cannot be, and are fetched.
     """
-    system, root = _locate(folder)
-    open_file = pa.memory_map if isinstance(system, fs.LocalFileSystem) else system.open_input_file
+    system, root = locate(folder)
+    open_array = pa.memory_map if isinstance(system, fs.LocalFileSystem) else system.open_input_file
     arrays = []
     for suffix, kind in (("tokens", token_type), ("offsets", OFFSET), ("documents", DOCUMENT_ID)):
-        with open_file(f"{root}/{name}.{suffix}") as source:
+        with open_array(f"{root}/{name}.{suffix}") as source:
             arrays.append(np.frombuffer(source.read_buffer(), kind))
     return tuple(arrays)
 
@@ -110,7 +104,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
     ``packed_ids`` holds its ids, end id included, as little-endian unsigned 32-bit integers.
     """
-    folder = _qualified(spark, folder)
+    folder = qualified(spark, folder)
     manifest = read_manifest(folder)
     token_type, listed = manifest["token_type"], manifest["parts"]
 
@@ -153,14 +147,13 @@ class _Encoder:
 
 
 def _write_part(batches: Iterator[pa.RecordBatch], folder: str, encoder: _Encoder, token_type: str) -> dict:
-    system, root = _locate(folder)
     number = TaskContext.get().partitionId()
     part = {"no": number, "name": f"part-{number:06d}-{uuid.uuid4().hex}", "documents": 0, "tokens": 0}
-    stem = f"{root}/{part['name']}"
+    stem = f"{folder}/{part['name']}"
     with (
-        system.open_output_stream(f"{stem}.tokens") as tokens,
-        system.open_output_stream(f"{stem}.offsets") as offsets,
-        system.open_output_stream(f"{stem}.documents") as documents,
+        replacing(f"{stem}.tokens") as tokens,
+        replacing(f"{stem}.offsets") as offsets,
+        replacing(f"{stem}.documents") as documents,
     ):
         offsets.write(np.zeros(1, OFFSET).tobytes())
         for batch in batches:
@@ -189,15 +182,3 @@ def _read_part(tokens: np.ndarray, offsets: np.ndarray, doc_ids: np.ndarray, bas
             }
         )
         first = stop
-
-
-def _qualified(spark: SparkSession, folder: str) -> str:
-    """The folder with its scheme, so that a bare path means the cluster's file system as it does to Spark."""
-    system, location = filesystem.resolve(spark, folder)
-    return system.makeQualified(location).toString()
-
-
-def _locate(folder: str) -> tuple[fs.FileSystem, str]:
-    if folder.startswith("file:") or "://" not in folder:
-        return fs.LocalFileSystem(), os.path.abspath(re.sub("^file:(//)?", "", folder))
-    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", folder))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallymap.llm.examples import FOLDS
 from tallymap.llm.frames import annotate, broadcast_if_small, chunks, share, text_of
-from tallymap.llm.logistic import sigmoid
+from tallymap.llm.logistic import probability, sigmoid
 from tallymap.llm.words import ALPHANUMERIC, Words, find_sorted, hash_ngrams, hash_strings, number_values, scramble
 from tallymap.staging import stage
 
@@ -25,10 +25,12 @@ SIGNIFICANCE = 0.01
 # The Dirichlet prior adds this share of a term's pooled frequency to each class.
 PRIOR_SHARE = 0.05
 MAX_TERMS = 100_000
-# A word without a score of its own takes that of its first letters, which covers inflections and compounds.
-STEM_LETTERS = 4
-# A term gets a score of its own only if toxic text has it this many times as often.
-MIN_RATIO = 8.0
+# A word scores at least what its first letters do, which covers inflections and compounds.
+STEM_LETTERS = 5
+# The log-odds, before its counts are seen, that a term has anything to do with toxicity: about one in 2,000 does.
+PRIOR_LOG_ODDS = -7.6
+# A term that scores less than this counts as ordinary.
+MIN_TERM_SCORE = 2.0
 
 _BANDS = 4
 
@@ -173,13 +175,14 @@ def _fit_scores(counts: DataFrame, max_terms: int) -> ToxicityModel:
     clean, toxic = F.col("clean"), F.col("toxic")
     pooled = (clean + toxic) / (n_clean + n_toxic)
     clean_rate, toxic_rate = (rate + PRIOR_SHARE * pooled for rate in (clean / n_clean, toxic / n_toxic))
-    # The log-likelihood ratio against equal rates must be one that hardly any of so many terms reaches by chance.
+    # The log-likelihood ratio against equal rates says how far a term's log-odds are to be believed.
     support = toxic * F.log(toxic / n_toxic / pooled) + F.coalesce(clean * F.log(clean / n_clean / pooled), F.lit(0))
-    telling = counts.filter((toxic_rate >= MIN_RATIO * clean_rate) & (support >= float(np.log(n_terms))))
-    chosen = telling.orderBy(support.desc(), "term").limit(max_terms).select("term", clean_rate, toxic_rate)
-    terms, clean_rates, toxic_rates = (values.to_numpy() for values in chosen.toArrow().sort_by("term").columns)
-    ordinary = np.log((1 + PRIOR_SHARE - toxic_rates.sum()) / (1 + PRIOR_SHARE - clean_rates.sum()))
-    return ToxicityModel(terms, np.append(np.log(toxic_rates / clean_rates), ordinary))
+    score = (probability(support + PRIOR_LOG_ODDS) * F.log(toxic_rate / clean_rate)).alias("score")
+    telling = counts.select("term", "clean", "toxic", score).filter(F.col("score") >= MIN_TERM_SCORE)
+    chosen = telling.orderBy(F.desc("score"), "term").limit(max_terms).toArrow().sort_by("term")
+    terms, in_clean, in_toxic, scores = (values.to_numpy() for values in chosen.columns)
+    ordinary = np.log((1 + PRIOR_SHARE - in_toxic.sum() / n_toxic) / (1 + PRIOR_SHARE - in_clean.sum() / n_clean))
+    return ToxicityModel(terms, np.append(scores, ordinary))
 
 
 def _without_near_copies(examples: DataFrame) -> DataFrame:
