@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymap.llm.frames import column, text_of
+from tallymap.llm.frames import column, text_of, uniform_hash
 from tallymap.staging import stage
 
 MAX_EXAMPLES = 100_000
@@ -29,6 +29,8 @@ def labelled_examples(
     An id whose labels disagree counts as positive.
     """
     marked = labels.select(column(id_col).alias("id"), (column(label_col).cast("int") > 0).alias("label")).dropna()
-    drawn = marked.groupBy("id").agg(F.max("label").alias("label")).orderBy(F.xxhash64("id"), "id").limit(max_examples)
+    by_id, draw = marked.groupBy("id").agg(F.max("label").alias("label")), uniform_hash("id")
+    # Thinning first keeps every task from sending its own ``max_examples`` rows to the one that picks the lowest.
+    drawn = by_id.filter(draw * by_id.count() < 2 * max_examples + 100).orderBy(draw, "id").limit(max_examples)
     texts = docs.select(column(id_col).alias("id"), column(text_col).alias("text"))
     return texts.join(F.broadcast(stage(drawn)), "id").select(text_of("text").alias("text"), "label")

@@ -31,6 +31,11 @@ def text_of(name: str) -> Column:
     return F.coalesce(F.make_valid_utf8(column(name).cast("string")), F.lit(""))
 
 
+def uniform_hash(*values: Column | str) -> Column:
+    """A number from 0 up to 1 that looks random, and is the same whenever a task is run again."""
+    return F.pmod(F.xxhash64(*values), F.lit(2**53)) / 2**53
+
+
 def unused_name(df: DataFrame, name: str) -> str:
     """A name for a working column that clashes with no column of ``df``."""
     taken = {existing.lower() for existing in df.columns}

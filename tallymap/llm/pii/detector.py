@@ -93,10 +93,10 @@ def with_personal_data(docs: DataFrame, detector: Detector, text_col: str = "tex
     return annotate(docs, text_of(text_col), lambda texts: {"spans": shared.value.find(texts)}, _SPANS)
 
 
-def redact(docs: DataFrame, detector: Detector, text_col: str = "text") -> DataFrame:
+def redact(docs: DataFrame, detector: Detector, text_col: str = "text", length_col: str = "n_chars") -> DataFrame:
     """Replace each span with its kind, as in ``[EMAIL]``. Overlapping spans become one marker, that of the first.
 
-    All rows stay, and a text without spans stays as it is, null included.
+    All rows stay, and one without spans stays as it is, nulls included. In the others, a ``length_col`` is updated.
     """
     shared, name = share(docs.sparkSession, detector), unused_name(docs, "redacted")
 
@@ -105,6 +105,8 @@ def redact(docs: DataFrame, detector: Detector, text_col: str = "text") -> DataF
         return {name: [_replace(texts[no].as_py(), spans) if spans else None for no, spans in enumerate(found)]}
 
     marked = annotate(docs, text_of(text_col), redacted, f"{name} string")
+    if length_col in docs.columns:
+        marked = marked.withColumn(length_col, F.coalesce(F.length(name), column(length_col)))
     return marked.withColumn(text_col, F.coalesce(name, column(text_col))).drop(name)
 
 

@@ -67,7 +67,7 @@ _HARMLESS = [
     *("978-<d1>-<d3>-<d5>-<d1>", "<d12-20>", "<d1-2> <d1-2> <d1-2> <d1-2> <d1-2> <d1-2>", "<d4> <d4> <d4> <d4>"),
     *("<h8>-<h4>-<h4>-<h4>-<h12>", "<u2><d10-18>", "<u16-30>", "<u3-9>_<u3-9>_<u3-9>", "<u2><l14-24>"),
     *("<l4-9>_<l4-9>_<l4-9>", "<l4-9><u1><l4-9><u1><l4-9>", "<l6-14>", "<u1><l5-12>", "<l16-24><d1-2>"),
-    *("https://<l4-9>.<l3>/<l3-12>", "<l3-9> at <l4-9>.<l2-3>", "<l3-9>@<d1>.<d1-2>.<d2>", "<l3>::<h3>"),
+    *("https://<l4-9>.<l3>/<l3-12>", "<l3-9> at <l4-9>.<l2-3>", "<d1-3> @ <d1-2>.<d2>", "<l3>::<h3>"),
 ]
 _JOINERS = [" ", " ", ": ", "=", ' = "', '": "', " is ", " number "]
 _ENDINGS = [" ", " ", ". ", ", ", "\n", " <d2>/<d2> "]

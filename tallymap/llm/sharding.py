@@ -13,7 +13,7 @@ from itertools import count, groupby
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymap.llm.frames import LOWEST_LONG, column
+from tallymap.llm.frames import LOWEST_LONG, column, uniform_hash
 from tallymap.staging import stage
 
 RANGES_PER_SHARD = 128
@@ -24,6 +24,8 @@ OVERFULL = 2
 # Records sort by group, then id, then a number that tells repeated rows apart.
 _KEY = "struct<group: bigint, id: bigint, copy: bigint>"
 _Key = tuple[int, int, int]
+# That number depends on the input's order, so samples use it only after this many have failed to cut anything.
+_STALLS_BEFORE_COPIES = 3
 
 
 @dataclass(frozen=True)
@@ -53,7 +55,8 @@ def assign_shards(
     then it may be cut, so that even a group with most of the rows unbalances nothing.
 
     Null groups and ids sort first, and a size that is null or below 1 counts as 1. Repeated rows each get a slot.
-    With fewer records than shards, some shards are empty.
+    With fewer records than shards, some shards are empty. The order and partitioning of the input change nothing,
+    unless a row is repeated so often that its copies overfill a range.
     """
     if shards < 1 or ranges_per_shard < 1:
         raise ValueError("There must be at least one shard, and one range per shard.")
@@ -82,7 +85,7 @@ def write_shards(docs: DataFrame, path: str, shards: int, id_col: str = "doc_id"
 
 def _choose_splitters(keyed: DataFrame, wanted: int) -> tuple[list[_Key], list[_Range]]:
     """The lowest key of each range and what the range holds, starting from one range with everything."""
-    splitters = [(LOWEST_LONG,) * 3]
+    splitters, stalls = [(LOWEST_LONG,) * 3], 0
     for attempt in count():
         ranged = _with_range(keyed, splitters)
         weighed = ranged.groupBy("range").agg(F.sum("size"), F.count("*"), F.max("size")).collect()
@@ -92,16 +95,18 @@ def _choose_splitters(keyed: DataFrame, wanted: int) -> tuple[list[_Key], list[_
         overfull = [each.bytes - each.largest > OVERFULL * target for each in ranges]
         if not any(overfull):
             return splitters, ranges
-        sample = _sample(ranged.filter(_constant(overfull, "boolean")[F.col("range")]), target, attempt)
+        key = F.col("key").withField("copy", F.lit(LOWEST_LONG)) if stalls < _STALLS_BEFORE_COPIES else F.col("key")
+        crowded = ranged.filter(_constant(overfull, "boolean")[F.col("range")]).select(key.alias("key"), "size")
+        sample, before = _sample(crowded, target, attempt), len(splitters)
         by_range = groupby(sample, lambda drawn: splitters[bisect_right(splitters, drawn[0]) - 1])
         splitters = sorted({*splitters, *(cut for low, own in by_range for cut in _quantiles(own, low, target))})
+        stalls += len(splitters) == before
 
 
 def _sample(keyed: DataFrame, target: float, attempt: int) -> list[tuple[_Key, float]]:
     """Sorted keys, drawn with a chance in proportion to size, each with the bytes that it stands for."""
     stride = target / SAMPLES_PER_RANGE
-    draw = F.pmod(F.xxhash64("key", F.lit(attempt)), F.lit(2**53)) / 2**53
-    drawn = keyed.filter(draw * stride < F.col("size")).select("key", "size").collect()
+    drawn = keyed.filter(uniform_hash("key", F.lit(attempt)) * stride < F.col("size")).distinct().collect()
     return sorted((tuple(key), max(size, stride)) for key, size in drawn)
 
 

@@ -90,6 +90,11 @@ def test_redaction_replaces_personal_data_and_nothing_else(spark, detector):
     assert same_rows(redacted.select("doc_id", "text", "redacted"), [(*row, "mine") for row in expected])
 
 
+def test_only_a_redacted_text_gets_a_new_length(spark, detector):
+    docs = spark.createDataFrame([("é ann@example.org", 17), ("clean", None), (None, 4)], "text string, n_chars bigint")
+    assert redact(docs, detector).collect() == [("é [EMAIL]", 9), ("clean", None), (None, 4)]
+
+
 def test_precision_and_recall_on_unseen_examples(spark, detector):
     unseen = made_up_examples(spark, EXAMPLES + 2000).offset(EXAMPLES).withColumnRenamed("spans", "truth")
     rows = with_personal_data(unseen, detector).collect()

@@ -44,3 +44,10 @@ def test_written_shards_hold_every_row_and_column(spark, out):
     assert sorted(written.columns) == sorted(docs.columns)
     assert same_rows(written.select("doc_id", "text", "size"), [(*row, "mine") for row in odd_rows()])
     assert_gapless(written.select("shard", "slot").toPandas())
+
+
+def test_shards_do_not_depend_on_the_order_of_the_input(spark):
+    records = spark.range(20_000).withColumnRenamed("id", "doc_id")
+    size, group = F.col("doc_id") % 100, F.xxhash64(F.col("doc_id") % 7000)
+    first, second = (assign_shards(rows, 5, size, group) for rows in (records, records.repartition(3)))
+    assert same_rows(first, second.collect())
