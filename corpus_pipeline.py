@@ -5,7 +5,6 @@ return the columns they were given, whatever their names. An empty table passes
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallymap.llm import bpe
 from tallymap.llm.decontamination import drop_contaminated

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymap.llm.frames import annotate, broadcast_if_small, chunks, column, row_key, share, text_of, without_rows
+from tallymap.llm.frames import annotate, broadcast_if_small, chunks, row_key, share, text_of, without_rows
 from tallymap.llm.words import ALPHANUMERIC, Words, hash_ngrams, hash_strings, number_values, offsets_of
 from tallymap.staging import stage
 

@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 
 # Work arrays are some tens of times the size of their text, so tasks work on this much text at a time.
 BYTES_PER_CHUNK = 2**21
+# What a row counts besides its text, so that a chunk of empty texts is bounded too.
+_BYTES_PER_ROW = 16
 # Tables of a few numbers per row are broadcast up to this length, and shuffled beyond it.
 MAX_BROADCAST_ROWS = 200_000
 
@@ -48,7 +50,7 @@ def chunks(values: pa.Array, limit: int = BYTES_PER_CHUNK) -> Iterator[slice]:
     """Cut texts or lists into runs of rows whose lengths add up to ``limit`` at most. A longer row is its own run."""
     is_list = pa.types.is_list(values.type) or pa.types.is_large_list(values.type)
     lengths = pc.list_value_length(values) if is_list else pc.binary_length(values)
-    before = np.concatenate([[0], np.cumsum(lengths.fill_null(0).to_numpy() + 1, dtype=np.int64)])
+    before = np.concatenate([[0], np.cumsum(lengths.fill_null(0).to_numpy() + _BYTES_PER_ROW, dtype=np.int64)])
     start = 0
     while start < len(values):
         stop = max(int(np.searchsorted(before, before[start] + limit, "right")) - 1, start + 1)
