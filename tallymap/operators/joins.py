@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallymap.functions.text import first_label
 from tallymap.operators.sequences import MAX_BROADCAST_ROWS
 from tallymap.session import task_count
+from tallymap.staging import stage
 
 ROWS_PER_SLICE = 256
 # A key filter has this many cells of 64 bits at most.
@@ -77,7 +78,9 @@ def salted_join(
     the key's work spreads over the cluster. Ordinary keys have one slice and are not copied.
     """
     keys = list(keys)
-    crowded = right.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_slice).alias("_slices")).filter("_slices > 1")
+    sizes = right.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_slice).alias("_slices"))
+    # Staged, the crowded keys are broadcast if they prove few. Otherwise Spark can split the joins with them.
+    crowded = stage(sizes.filter("_slices > 1"))
     slices = F.coalesce("_slices", F.lit(1))
     dealt = enrich(right, crowded, keys).withColumn("_slice", F.pmod(F.xxhash64(*right.columns), slices))
     visiting = enrich(left, crowded, keys).withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))

@@ -2,6 +2,7 @@
 
 import io
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import groupby
 from typing import Any, BinaryIO
 
 import pyarrow as pa
@@ -25,17 +26,19 @@ _CODEC = "lz4"
 _ROWS_PER_BUNDLE = 4096
 
 
-def decode_files(files: DataFrame, decode: Decoder, schema: str) -> DataFrame:
+def decode_files(files: DataFrame, decode: Decoder, schema: str, in_sets: bool = False) -> DataFrame:
     """Turn each file into rows of ``schema``. Columns that the decoder leaves out come from the file's row.
 
     Such a file can only be read from its start, by one task. That task just cuts it into compressed parcels of
     columns. Making rows of those and storing them is most of the work, and a shuffle spreads it over the
     cluster, so one very large file holds up the job far less. No file's rows are ever held all at once.
+
+    With ``in_sets``, files that share a ``file_id`` are decoded together, from their bytes by name in ``members``.
     """
     arrow_schema, tasks = to_arrow_schema(StructType.fromDDL(schema)), task_count(files.sparkSession)
 
     def pack(file_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file in _one_by_one(file_batches):
+        for file in (_by_set if in_sets else _one_by_one)(file_batches):
             decoded = (_to_batch(arrow_schema, {**file, **shared}, columns) for shared, columns in decode(file))
             for number, rows in enumerate(_bundled(decoded)):
                 content = rows.serialize()
@@ -48,7 +51,8 @@ def decode_files(files: DataFrame, decode: Decoder, schema: str) -> DataFrame:
             for parcel in _one_by_one(parcel_batches)
         )
 
-    parcels = files.repartition(tasks, "file_id").mapInArrow(pack, _PARCELS)
+    spread = files.repartition(tasks, "file_id")
+    parcels = (spread.sortWithinPartitions("file_id") if in_sets else spread).mapInArrow(pack, _PARCELS)
     return parcels.repartition(tasks, "file_id", "number").mapInArrow(unpack, schema)
 
 
@@ -61,6 +65,11 @@ def _one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, Any]]:
     return (batch.slice(index, 1).to_pylist()[0] for batch in batches for index in range(len(batch)))
 
 
+def _by_set(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, Any]]:
+    for _, (first, *others) in groupby(_one_by_one(batches), lambda file: file["file_id"]):
+        yield {**first, "members": {file["file_name"]: file["file_bytes"] for file in (first, *others)}}
+
+
 def _bundled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in fewer batches, since every batch has a fixed cost."""
     waiting, rows = [], 0

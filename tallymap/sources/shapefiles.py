@@ -44,20 +44,12 @@ def read_shapefiles(
     A ``fault`` is ``missing_shp``, ``missing_dbf``, ``damaged_shp``, ``damaged_dbf`` or ``count_mismatch``.
     Such a county gives no shapes. Nothing is repaired or reprojected.
     """
-    members = {extension: f"{layer}.{extension}" for extension in ("shp", "dbf", "cpg")}
-    name, content = F.col("file_name"), F.col("file_bytes")
-    paired = (
-        static_files.filter(name.isin(*members.values()))
-        .groupBy("county_id")
-        .agg(
-            F.min("file_id").alias("file_id"),
-            *[F.max(F.when(name == member, content)).alias(extension) for extension, member in members.items()],
-        )
-    )
+    members = static_files.filter(F.col("file_name").isin(*[f"{layer}.{kind}" for kind in ("shp", "dbf", "cpg")]))
+    sets = members.withColumns({"file_id": F.col("county_id"), "file_name": F.substring_index("file_name", ".", -1)})
     schema = "county_id bigint, fault string, record_no bigint, shape binary, " + ", ".join(
         f"{column} string" for column in fields.values()
     )
-    records = stage(decode_files(paired, partial(_cut_into_records, fields=fields), schema))
+    records = stage(decode_files(sets, partial(_cut_into_records, fields=fields), schema, in_sets=True))
     polygons = F.col("polygons")
     kind = F.when(F.array_size(polygons) == 1, "Polygon").otherwise("MultiPolygon")
     shapes = (
@@ -70,13 +62,13 @@ def read_shapefiles(
 
 
 def _cut_into_records(file: dict[str, Any], fields: Mapping[str, str]) -> Iterator[tuple[dict, dict]]:
-    contents = {}
+    contents, members = {}, file["members"]
     for extension, read in (("shp", _shape_records), ("dbf", _attribute_rows)):
-        if file[extension] is None:
+        if extension not in members:
             yield {"fault": f"missing_{extension}"}, {}
             return
         try:
-            contents[extension] = read(memoryview(file[extension]))
+            contents[extension] = read(memoryview(members[extension]))
         except (ValueError, IndexError, struct.error):
             yield {"fault": f"damaged_{extension}"}, {}
             return
@@ -84,7 +76,7 @@ def _cut_into_records(file: dict[str, Any], fields: Mapping[str, str]) -> Iterat
     if len(shapes) != len(rows):
         yield {"fault": "count_mismatch"}, {}
         return
-    encoding = _encoding(file["cpg"])
+    encoding = _encoding(members.get("cpg"))
     live = [index for index, row in enumerate(rows) if row[0] != _DELETED]
     for start in range(0, len(live), RECORDS_PER_BATCH):
         batch = live[start : start + RECORDS_PER_BATCH]
