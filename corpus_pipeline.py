@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymap.llm import bpe
 from tallymap.llm.decontamination import drop_contaminated
+from tallymap.llm.frames import prepare_for_texts
 from tallymap.llm.pii.detector import fit_detector, redact
 from tallymap.llm.pii.made_up import made_up_examples
 from tallymap.llm.quality_rules import drop_low_quality
@@ -18,26 +19,31 @@ from tallymap.staging import stage
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality rules reject, which includes null and empty texts. Repeated rows share their fate."""
+    prepare_for_texts(spark)
     return drop_low_quality(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each SimHash group, that with the smallest id. Null and empty texts are one group."""
+    prepare_for_texts(spark)
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row with a passage of the benchmark. Null and empty texts have none and stay."""
+    prepare_for_texts(spark)
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data with markers and update ``n_chars``. Every other row, null texts too, stays as it is."""
+    prepare_for_texts(spark)
     return redact(docs, fit_detector(made_up_examples(spark)))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's BPE ids as ``packed_ids``, with digests of them and of their decoded text. A null text has no ids."""
+    prepare_for_texts(spark)
     encoded = bpe.encode_and_decode(docs.select("doc_id", "text"), tokenizer_file(BYTE_TOKENIZER))
     return encoded.select("doc_id", "n_tokens", *round_trip_digests(), "packed_ids")
 

@@ -22,6 +22,9 @@ from tallymap.llm.words import byte_set, cut_bytes, find_sorted, flat_bytes, is_
 # How byte-level tokenizers cut a text into the pieces that merges may not cross.
 PIECE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Merging a word again is cheap, so a worker remembers only the common ones.
+CACHE_BYTES = 64 * 2**20
+
 _BLANK = byte_set(string.whitespace)
 # The last byte but one of every white space character outside ASCII is among these.
 _WIDE_BLANK_BYTES = [0x80, 0x81, 0x9A, 0xC2]
@@ -96,7 +99,7 @@ class Codec:
         self.special_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         # Regex engines disagree on which recent code points are letters, so this one cuts the pieces.
         self.splitter = pre_tokenizers.Split(Regex(PIECE_PATTERN), "isolated")
-        self.cache = WordCache(self._encode_words)
+        self.cache = WordCache(self._encode_words, CACHE_BYTES)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts end to end, and the offset of each text's first id."""

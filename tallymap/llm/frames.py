@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallymap.session import prepare
+
 # Work arrays are some tens of times the size of their text, so tasks work on this much text at a time.
 BYTES_PER_CHUNK = 2**21
 # What a row counts besides its text, so that a chunk of empty texts is bounded too.
@@ -23,6 +25,15 @@ MAX_BROADCAST_ROWS = 200_000
 LOWEST_LONG = -(2**63)
 
 
+def prepare_for_texts(spark: SparkSession) -> SparkSession:
+    """Prepare a session, and have it send Python about a chunk of text at a time. Every query and stage does this.
+
+    Spark's own batches are up to 64 MB, and each task holds several copies of one outside the heap.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BYTES_PER_CHUNK * 15 // 16))
+    return prepare(spark)
+
+
 def column(name: str) -> Column:
     """The column of exactly this name, even if it has dots or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")
@@ -71,6 +82,8 @@ def annotate(df: DataFrame, source: Column, compute: Callable[[pa.Array], Mappin
             for rows in chunks(batch):
                 made = compute(batch[rows])
                 yield pa.StructArray.from_arrays([pa.array(made[f.name], f.type) for f in fields], fields=fields)
+        # The worker may now idle for long, beside others that need the memory.
+        pa.default_memory_pool().release_unused()
 
     # Otherwise Spark would run the function once more for each filter on its result.
     once = F.arrow_udf(compute_chunks, added).asNondeterministic()

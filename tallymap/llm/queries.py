@@ -9,7 +9,7 @@ from tallymap.llm import bpe, sharding, token_files
 from tallymap.llm.cross_entropy import cross_entropy_difference
 from tallymap.llm.decontamination import find_contamination
 from tallymap.llm.examples import is_held_out, labelled_examples
-from tallymap.llm.frames import MAX_BROADCAST_ROWS
+from tallymap.llm.frames import MAX_BROADCAST_ROWS, prepare_for_texts
 from tallymap.llm.pii.detector import fit_detector, with_personal_data
 from tallymap.llm.pii.made_up import made_up_examples
 from tallymap.llm.pii.patterns import BASE_KINDS
@@ -18,7 +18,6 @@ from tallymap.llm.quality_rules import with_verdicts
 from tallymap.llm.signals import with_signals
 from tallymap.llm.simhash import near_duplicate_groups
 from tallymap.llm.toxicity import fit_toxicity, with_toxicity
-from tallymap.session import prepare
 from tallymap.staging import new_folder, stage
 
 BYTE_TOKENIZER, WORD_TOKENIZER = "byte_bpe_50k.json", "word_bpe_49k.json"
@@ -28,7 +27,7 @@ SHARDS = 8
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
     """The ``documents``, their ``labels`` or the ``benchmark``."""
-    return prepare(spark).read.parquet(f"{folder}/{name}.parquet")
+    return prepare_for_texts(spark).read.parquet(f"{folder}/{name}.parquet")
 
 
 def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
