@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from tallymap.llm.pii.candidates import CUES, HARMLESS_CUES, KEY_PREFIXES, KINDS, iban_remainder
 from tallymap.llm.pii.patterns import Span, base_spans, digits_of, passes_luhn
+from tallymap.staging import stage
 
 EXAMPLES = 12_000
 
@@ -82,7 +83,8 @@ def made_up_examples(spark: SparkSession, count: int = EXAMPLES) -> DataFrame:
         for batch in batches:
             yield pa.RecordBatch.from_pylist([_example(Random(seed)) for seed in batch["id"].to_pylist()], arrow_schema)
 
-    return spark.range(count).mapInArrow(make, schema)
+    # Staged, or a task that reads them in Python would need a second worker, which then stays for good.
+    return stage(spark.range(count).mapInArrow(make, schema))
 
 
 def _example(random: Random) -> dict:
