@@ -58,8 +58,8 @@ def propose(texts: pa.Array) -> tuple[list[tuple[int, Span]], np.ndarray]:
     for kind, trigger, pattern in _GENERATORS:
         for text_no in texts_with(texts, trigger).tolist():
             for match in pattern.finditer(spelled[text_no]):
-                span = Span(kind, *match.span(1))
-                candidates[text_no, span] = _features(spelled[text_no], span)
+                for span in _readings(kind, match):
+                    candidates[text_no, span] = _features(spelled[text_no], span)
     return list(candidates), np.array(list(candidates.values()), np.float32)
 
 
@@ -68,6 +68,15 @@ def iban_remainder(value: str) -> int:
     return int("".join(str(int(character, 36)) for character in value[4:] + value[:4] if character != " ")) % 97
 
 
+def _readings(kind: str, match: re.Match) -> list[Span]:
+    """A phone number may run on into another number, so it may end after any group that makes it long enough."""
+    start, end = match.span(1)
+    if kind != "phone":
+        return [Span(kind, start, end)]
+    lengths = [group.end() for group in re.finditer("[0-9]+", match[1])]
+    return [Span(kind, start, start + length) for length in lengths if len(digits_of(match[1][:length])) >= 7]
+
+
 def _features(text: str, span: Span) -> np.ndarray:
     value = text[span.start : span.end]
     before, after = text[max(span.start - CONTEXT_CHARACTERS, 0) : span.start], text[span.end : span.end + 2]

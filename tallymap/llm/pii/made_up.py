@@ -50,6 +50,8 @@ _EVIDENT = {
         "0<d2> <d4> <d4>",
         "0<d2-4>/<d6-8>",
         "(+<d2>) <d3> <d3> <d3>",
+        "+<d1-2> (<d3>) <d3>-<d4>",
+        "+<d2> <d2-3> <d3-4> <d4>",
     ],
     "iban": ["DE00 <d4> <d4> <d4> <d4> <d2>", "GB00 <u4> <d4> <d4> <d4> <d2>", "FR00<d23>", "ES00<d20>"],
     "national_id": ["<d3>-<d2>-<d4>"],
@@ -70,8 +72,8 @@ _HARMLESS = [
     *("<l4-9>_<l4-9>_<l4-9>", "<l4-9><u1><l4-9><u1><l4-9>", "<l6-14>", "<u1><l5-12>", "<l16-24><d1-2>"),
     *("https://<l4-9>.<l3>/<l3-12>", "<l3-9> at <l4-9>.<l2-3>", "<d1-3> @ <d1-2>.<d2>", "<l3>::<h3>"),
 ]
-_JOINERS = [" ", " ", ": ", "=", ' = "', '": "', " is ", " number "]
-_ENDINGS = [" ", " ", ". ", ", ", "\n", " <d2>/<d2> "]
+_JOINERS = [" ", " ", ": ", "=", ' = "', '": "', " is ", " number ", " <d1-4> "]
+_ENDINGS = [" ", " ", ". ", ", ", "\n", " <d2>/<d2> ", " <d1-4> "]
 
 
 def made_up_examples(spark: SparkSession, count: int = EXAMPLES) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Records are sampled in proportion to their size, and quantiles of the sampled keys cut the key space into many small
 ranges. The ranges are then weighed exactly, and overfull ones are sampled and cut again. Consecutive ranges make a
-shard. Only the sample and one row per range reach the driver, and no task sorts more than a range at a time.
+shard. Only the sample and one row per range are collected, and no task sorts more than a range at a time.
 """
 
 import json

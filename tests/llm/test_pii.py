@@ -35,6 +35,7 @@ REDACTIONS = {
     "set password=9f3b1c0de4a7755e21 and go": "set password=[SECRET] and go",
     "seen at 2001:db8::8a2e:7334 twice": "seen at [IP] twice",
     "dial +4111111111119 here": "dial [PHONE] here",
+    "logged +1 (202) 555-0143 192.0.2.17 4111111111111111 in a row": "logged [PHONE] [IP] [CARD] in a row",
 }
 HARMLESS = [
     "order 2025550143 shipped on 2021-03-14 at 10:15:30",
