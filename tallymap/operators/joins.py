@@ -1,12 +1,12 @@
-"""Joins that keep their orphans, one that survives crowded keys, and one that leaves heavy rows where they are.
+"""Joins that keep their orphans, one that survives crowded keys, and some that leave heavy rows where they are.
 
-Only the last forces a broadcast, of a bounded size. Otherwise Spark broadcasts what it measures to be small.
+Only the last force a broadcast, of a bounded size. Otherwise Spark broadcasts what it measures to be small.
 """
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymap.functions.text import first_label
@@ -15,8 +15,8 @@ from tallymap.session import task_count
 from tallymap.staging import stage
 
 ROWS_PER_SLICE = 256
-# A key filter has this many cells of 64 bits at most.
-FILTER_CELLS = 2**21
+# A key filter has this many cells of 64 bits at most, and a key sets so many bits of one cell.
+FILTER_CELLS, BITS_PER_KEY = 2**21, 3
 
 
 def align(frames: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
@@ -56,14 +56,31 @@ def pick_rows(
     keys, wanted = list(keys), chosen.select(*keys)
     if wanted.count() <= max_broadcast_rows:
         return heavy.join(F.broadcast(wanted), keys, "left_semi")
-    digest = F.xxhash64(*keys)
-    cell = F.pmod(F.shiftright(digest, 6), F.lit(FILTER_CELLS))
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), digest.bitwiseAND(63).cast("int"))
-    cells = F.broadcast(wanted.groupBy(cell.alias("_cell")).agg(F.bit_or(bit).alias("_bits")))
-    likely = heavy.join(cells, (cell == F.col("_cell")) & (bit.bitwiseAND(F.col("_bits")) != 0), "left_semi")
+    likely, _ = sift(heavy, keys, wanted)
     return likely.join(wanted, keys, "left_semi")
 
 
+def sift(heavy: DataFrame, keys: Sequence[Column | str], wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split ``heavy``, without a shuffle, into the rows whose key may be in ``wanted`` and those whose key is not.
+
+    The columns of ``wanted`` must have the order and types of ``keys``; a null key is a key like any other. The Bloom
+    filter between them has a bounded size. It starts to fill at some ten million keys, and then more rows are likely.
+    """
+    cell, bits = _filter_place(F.xxhash64(*wanted.columns))
+    cells = F.broadcast(wanted.groupBy(cell.alias("_cell")).agg(F.bit_or(bits).alias("_bits")))
+    cell, bits = _filter_place(F.xxhash64(*keys))
+    passes = (cell == cells["_cell"]) & (bits.bitwiseAND(cells["_bits"]) == bits)
+    return heavy.join(cells, passes, "left_semi"), heavy.join(cells, passes, "left_anti")
+
+
+def _filter_place(digest: Column) -> tuple[Column, Column]:
+    """The cell of the filter that a hash falls in, and its bits there. Each takes another part of the hash."""
+    positions = [F.shiftright(digest, 6 * number).bitwiseAND(63).cast("int") for number in range(BITS_PER_KEY)]
+    bits = [F.call_function("shiftleft", F.lit(1).cast("bigint"), position) for position in positions]
+    cell = F.pmod(F.shiftright(digest, 6 * BITS_PER_KEY), F.lit(FILTER_CELLS))
+    return cell, reduce(lambda some, other: some.bitwiseOR(other), bits)
+
+
 def with_totals(detail: DataFrame, totals: DataFrame, keys: Sequence[str], names: Mapping[str, str]) -> DataFrame:
     """Put its group's totals beside each detail row. ``names`` maps the wanted columns to their new names."""
     return detail.join(totals.select(*keys, *[F.col(old).alias(new) for old, new in names.items()]), list(keys))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallymap.operators.geometry.nearest import nearest, proximity_edges
 from tallymap.operators.graph import nearest_sources, with_components
-from tallymap.operators.joins import align, salted_join
+from tallymap.operators.joins import align, salted_join, sift
 from tallymap.operators.names import near_matches
 from tallymap.operators.quality import check_conservation, quarantine
 from tallymap.operators.ranking import rank_within
@@ -193,3 +193,11 @@ def test_proximity_edges_connect_what_all_pairs_would_with_far_fewer(spark):
     pairs = [(a, b) for a, b in combinations(nodes, 2) if shapes.meters(points[a], points[b]) <= 50]
     assert shapes.components(nodes, edges) == shapes.components(nodes, pairs)
     assert len(edges) < len(pairs) / 4
+
+
+def test_sifting_finds_every_wanted_row_and_few_others(spark):
+    rows = spark.range(400_000).select(F.nullif("id", F.lit(0)).alias("key"))
+    is_wanted = F.coalesce(F.col("key") % 2 == 0, F.lit(True))
+    likely, others = sift(rows, ["key"], rows.filter(is_wanted))
+    assert others.filter(is_wanted).isEmpty()
+    assert likely.count() == 400_000 - others.count() < 200_100
