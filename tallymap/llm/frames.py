@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallymap.operators.joins import sift
 from tallymap.session import prepare
+from tallymap.staging import stage
 
 # Work arrays are some tens of times the size of their text, so tasks work on this much text at a time.
 BYTES_PER_CHUNK = 2**21
@@ -115,8 +117,36 @@ def row_key(id_col: str, text_col: str) -> Column:
     return F.struct(column(id_col).cast("bigint").alias("id"), F.xxhash64(text_of(text_col)).alias("digest"))
 
 
-def without_rows(docs: DataFrame, keys: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """The documents whose :func:`row_key` is not among the distinct, staged values of ``keys.row_key``."""
+def without_rows(
+    docs: DataFrame, keys: DataFrame, id_col: str, text_col: str, max_broadcast_rows: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """The documents whose :func:`row_key` is not among the distinct, staged values of ``keys.row_key``.
+
+    If those are too many to broadcast, only the documents whose id gets past a filter are shuffled to meet them.
+    """
     name = unused_name(docs, "row_key")
-    unwanted = broadcast_if_small(keys.select(F.col("row_key").alias(name)))
-    return docs.join(unwanted, row_key(id_col, text_col) == F.col(name), "left_anti")
+    unwanted, same_row = keys.select(F.col("row_key").alias(name)), row_key(id_col, text_col) == F.col(name)
+    if unwanted.count() <= max_broadcast_rows:
+        return docs.join(F.broadcast(unwanted), same_row, "left_anti")
+    likely, others = sift(docs, [column(id_col).cast("bigint")], keys.select("row_key.id"))
+    return others.union(likely.join(unwanted, same_row, "left_anti"))
+
+
+def flag_listed(
+    docs: DataFrame, listed: DataFrame, flag: str, id_col: str = "doc_id", max_broadcast_rows: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """Add the boolean ``flag``: whether ``listed`` has the document's id, however often. A null id is never listed.
+
+    The result can be read many times without a shuffle. If the list is too long to broadcast, the documents whose id
+    gets past a filter meet it once and are staged, and all others stay where they are.
+    """
+    own_id, name = column(id_col).cast("bigint"), unused_name(docs, f"{flag}_id")
+    ids = stage(listed.select(own_id.alias(name)).dropna().distinct())
+
+    def flagged(rows: DataFrame, known: DataFrame) -> DataFrame:
+        return rows.join(known, own_id == column(name), "left").withColumn(flag, column(name).isNotNull()).drop(name)
+
+    if ids.count() <= max_broadcast_rows:
+        return flagged(docs, F.broadcast(ids))
+    likely, others = sift(docs, [own_id], ids)
+    return others.withColumn(flag, F.lit(False)).union(stage(flagged(likely, ids)))

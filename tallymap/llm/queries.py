@@ -9,7 +9,7 @@ from tallymap.llm import bpe, sharding, token_files
 from tallymap.llm.cross_entropy import cross_entropy_difference
 from tallymap.llm.decontamination import find_contamination
 from tallymap.llm.examples import is_held_out, labelled_examples
-from tallymap.llm.frames import MAX_BROADCAST_ROWS, prepare_for_texts
+from tallymap.llm.frames import flag_listed, prepare_for_texts
 from tallymap.llm.pii.detector import fit_detector, with_personal_data
 from tallymap.llm.pii.made_up import made_up_examples
 from tallymap.llm.pii.patterns import BASE_KINDS
@@ -37,13 +37,7 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
 
 def cross_entropy_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much more each document resembles those labelled good than it resembles the whole corpus."""
-    good = _training_labels(spark, sf_dir).filter("quality = 1").select("doc_id", F.lit(True).alias("good"))
-    docs, good = _texts(spark, sf_dir), stage(good.distinct())
-    if good.count() <= MAX_BROADCAST_ROWS:
-        docs = docs.join(F.broadcast(good), "doc_id", "left")
-    else:
-        # The documents are read three times, and should be shuffled only once.
-        docs = stage(docs.join(good, "doc_id", "left"))
+    docs = flag_listed(_texts(spark, sf_dir), _training_labels(spark, sf_dir).filter("quality = 1"), "good")
     return cross_entropy_difference(docs, F.col("good")).withColumn("held_out", is_held_out())
 
 
