@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 from tallymap.llm import parcels
 from tallymap.llm.frames import LOWEST_LONG, chunks, column, share, text_of
 from tallymap.llm.words import NOT_BLANK, Words, byte_set, find_sorted, flat_bytes, hash_strings, is_in, scramble
-from tallymap.session import task_count
 from tallymap.staging import stage
 
 SMOOTHING = 200.0
@@ -65,6 +64,7 @@ def cross_entropy_difference(
     tokens_per_task: int = TOKENS_PER_TASK,
     id_col: str = "doc_id",
     text_col: str = "text",
+    fan_out: int = parcels.FAN_OUT,
 ) -> DataFrame:
     """Score all documents against those for which ``is_target`` is true. To use an outside target, union it in.
 
@@ -75,6 +75,8 @@ def cross_entropy_difference(
     Tokens are words in lower case and runs of punctuation, with one symbol for all outside the vocabulary, and a
     boundary. That boundary is all there is to a null or empty text. Rows that share an id, or have none, are reported
     together in one row. Without any target, both models are uniform and all scores are 0.
+
+    ``tokens_per_task`` and ``fan_out`` change the plan and not the scores.
     """
     spark = docs.sparkSession
     rows = docs.select(
@@ -83,24 +85,21 @@ def cross_entropy_difference(
         F.coalesce(is_target, F.lit(False)).cast("bigint").alias("target"),
     )
     known = _fit_vocabulary(rows)
-    vocabulary, tasks = share(spark, known), task_count(spark)
+    vocabulary = share(spark, known)
     shards = min(max(math.ceil(known.tokens[1] / tokens_per_task), MIN_SHARDS), MAX_SHARDS)
 
-    counted = _map_chunks(rows, lambda chunk: _count_bigrams(chunk, vocabulary.value, shards), parcels.SCHEMA)
-    by_shard = counted.repartition(tasks, "route").groupBy("route")
-    model = stage(by_shard.applyInArrow(_merge_counts, f"{parcels.SCHEMA}, tokens bigint"))
-    model = model.withColumn("copies", F.greatest(F.round(F.col("tokens") / tokens_per_task).cast("int"), F.lit(1)))
-    crowded, copies = model.filter("copies > 1").select("route", "copies").toArrow(), np.ones(shards, np.int64)
-    copies[crowded["route"].to_numpy()] = crowded["copies"].to_numpy()
-    routes = F.sequence("route", F.col("copies").cast("bigint") * shards - 1, F.lit(shards))
-    copied = model.select(F.explode(routes).alias("route"), "parcel")
-
-    asked = _map_chunks(rows, lambda chunk: _ask_shards(chunk, vocabulary.value, copies), parcels.SCHEMA)
-    asked, copied = (side.repartition(tasks, "route").groupBy("route") for side in (asked, copied))
-    losses = asked.cogroup(copied).applyInArrow(
-        lambda bigrams, counts: _answer(bigrams, counts, vocabulary.value, smoothing, shards), parcels.SCHEMA
+    to_shards = parcels.Exchange(shards, 3, fan_out)
+    counted = _map_chunks(rows, lambda chunk: _count_bigrams(chunk, vocabulary.value, to_shards), parcels.SCHEMA)
+    model = stage(to_shards.deliver(counted).applyInArrow(_merge_counts, f"{parcels.SCHEMA}, tokens bigint"))
+    copied, first_copy = _copy_shards(model, shards, tokens_per_task)
+
+    to_copies, to_ids = parcels.Exchange(int(first_copy[-1]), 6, fan_out), parcels.Exchange(shards, 4, fan_out)
+    asked = _map_chunks(rows, lambda chunk: _ask_shards(chunk, vocabulary.value, first_copy, to_copies), parcels.SCHEMA)
+    met = to_copies.deliver(asked).cogroup(parcels.by_route(copied))
+    losses = met.applyInArrow(
+        lambda bigrams, counts: _answer(bigrams, counts, vocabulary.value, smoothing, to_ids), parcels.SCHEMA
     )
-    totals = losses.groupBy("route").applyInArrow(_add_losses, "id bigint, n bigint, target bigint, background bigint")
+    totals = to_ids.deliver(losses).applyInArrow(_add_losses, "id bigint, n bigint, target bigint, background bigint")
     target, background = (F.col(name) / _UNITS_PER_BIT / F.col("n") for name in ("target", "background"))
     return totals.select(
         F.nullif("id", F.lit(LOWEST_LONG)).alias("doc_id"),
@@ -160,10 +159,10 @@ def _pair(previous: np.ndarray, symbol: np.ndarray) -> np.ndarray:
     return previous << _SYMBOL_BITS | symbol
 
 
-def _count_bigrams(chunk: pa.RecordBatch, vocabulary: _Vocabulary, shards: int) -> pa.RecordBatch:
+def _count_bigrams(chunk: pa.RecordBatch, vocabulary: _Vocabulary, to_shards: parcels.Exchange) -> pa.RecordBatch:
     text_no, previous, symbol = vocabulary.bigrams(chunk["text"])
     marked, counts = np.unique(_pair(previous, symbol) << 1 | chunk["target"].to_numpy()[text_no], return_counts=True)
-    return parcels.make_parcels(scramble(marked >> 1) % shards, marked >> 1, counts * (marked & 1), counts)
+    return to_shards.send(scramble(marked >> 1) % to_shards.routes, marked >> 1, counts * (marked & 1), counts)
 
 
 def _merge_counts(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,7 +171,22 @@ def _merge_counts(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch])
     yield shard.append_column("tokens", pa.array([background.sum()]))
 
 
-def _ask_shards(chunk: pa.RecordBatch, vocabulary: _Vocabulary, copies: np.ndarray) -> pa.RecordBatch:
+def _copy_shards(model: DataFrame, shards: int, tokens_per_task: int) -> tuple[DataFrame, np.ndarray]:
+    """A copy of each shard for every ``tokens_per_task`` that it must answer, and the route of each one's first.
+
+    The routes have no gaps, and their number ends the array. Nothing here is longer than ``MAX_SHARDS``.
+    """
+    sizes, copies = model.select("route", "tokens").toArrow(), np.ones(shards, np.int64)
+    copies[sizes["route"].to_numpy()] = np.maximum(np.rint(sizes["tokens"].to_numpy() / tokens_per_task), 1)
+    first_copy = np.append(0, np.cumsum(copies))
+    spans = pa.table({"route": np.arange(shards), "first": first_copy[:-1], "last": first_copy[1:] - 1})
+    placed = model.join(F.broadcast(model.sparkSession.createDataFrame(spans)), "route")
+    return placed.select(F.explode(F.sequence("first", "last")).alias("route"), "parcel"), first_copy
+
+
+def _ask_shards(
+    chunk: pa.RecordBatch, vocabulary: _Vocabulary, first_copy: np.ndarray, to_copies: parcels.Exchange
+) -> pa.RecordBatch:
     """Each text's distinct bigrams, with what is needed to leave the text out of the counts."""
     text_no, previous, symbol = vocabulary.bigrams(chunk["text"])
     length_and_target = np.bincount(text_no) << 1 | chunk["target"].to_numpy()
@@ -183,12 +197,15 @@ def _ask_shards(chunk: pa.RecordBatch, vocabulary: _Vocabulary, copies: np.ndarr
     word_no = np.cumsum(np.diff(own_word, prepend=own_word[0]) > 0)
     word_times = np.bincount(word_no, times).astype(np.int64)[word_no]
 
-    ids, shard = chunk["id"].to_numpy(), scramble(_pair(previous, symbol)) % len(copies)
-    routes = shard + len(copies) * (scramble(ids ^ hash_strings(chunk["text"]))[text_no] % copies[shard])
-    return parcels.make_parcels(routes, ids[text_no], length_and_target[text_no], previous, symbol, times, word_times)
+    ids, shard = chunk["id"].to_numpy(), scramble(_pair(previous, symbol)) % (len(first_copy) - 1)
+    copies = first_copy[shard + 1] - first_copy[shard]
+    routes = first_copy[shard] + scramble(ids ^ hash_strings(chunk["text"]))[text_no] % copies
+    return to_copies.send(routes, ids[text_no], length_and_target[text_no], previous, symbol, times, word_times)
 
 
-def _answer(bigrams: pa.Table, counts: pa.Table, vocabulary: _Vocabulary, smoothing: float, routes: int) -> pa.Table:
+def _answer(
+    bigrams: pa.Table, counts: pa.Table, vocabulary: _Vocabulary, smoothing: float, to_ids: parcels.Exchange
+) -> pa.Table:
     """What the bigrams of one shard cost each document under both models."""
     if not len(bigrams):
         return bigrams
@@ -208,7 +225,7 @@ def _answer(bigrams: pa.Table, counts: pa.Table, vocabulary: _Vocabulary, smooth
         starts = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
         answers.append(np.vstack([ids[starts], np.add.reduceat(sums, starts, axis=1)]))
     ids, *sums = np.concatenate(answers, axis=1)
-    return pa.Table.from_batches([parcels.make_parcels(scramble(ids) % routes, ids, *sums)])
+    return pa.Table.from_batches([to_ids.send(scramble(ids) % to_ids.routes, ids, *sums)])
 
 
 def _add_losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,17 +2,71 @@
 
 A Spark row for every word of a corpus would take several times the corpus. A parcel holds all rows that one chunk
 sends to one group, at a few bytes each. Spark groups the parcels by their ``route``.
+
+The groups multiply as the corpus grows, but a chunk does not grow, so its parcels would shrink to single rows.
+An :class:`Exchange` therefore reaches many routes in several shuffles, each of which settles one digit of the route.
 """
 
+import math
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, GroupedData
+
+from tallymap.session import task_count
 
 SCHEMA = "route bigint, parcel binary"
+# Rows that are packed together are split into at most this many parcels.
+FAN_OUT = 2**11
 
 _ROWS_BEFORE_SUMMING = 2**20
+_ROWS_BEFORE_FORWARDING = 2**19
+
+
+@dataclass(frozen=True)
+class Exchange:
+    """Takes rows of ``width`` integers to the routes from 0 to ``routes`` - 1. ``fan_out`` changes only the plan."""
+
+    routes: int
+    width: int
+    fan_out: int = FAN_OUT
+
+    def __post_init__(self):
+        if self.fan_out < 2:
+            raise ValueError("A shuffle must split its rows at least two ways.")
+
+    def send(self, routes: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+        """In a task: the parcels that start these rows on their way."""
+        return _toward(routes, columns, self._strides()[0], TaskContext.get().partitionId())
+
+    def deliver(self, sent: DataFrame) -> GroupedData:
+        """A group of parcels for each route, with all rows that were sent to it."""
+        for stride in self._strides()[1:]:
+            sent = self._forward(sent, stride)
+        return by_route(sent)
+
+    def _strides(self) -> list[int]:
+        """For each shuffle, how many neighboring routes still travel together. In the last one, that is one."""
+        shuffles = next(number for number in count(1) if self.fan_out**number >= self.routes)
+        base = min(math.ceil(self.routes ** (1 / shuffles)), self.fan_out)
+        return [base**digit for digit in reversed(range(shuffles))]
+
+    def _forward(self, sent: DataFrame, stride: int) -> DataFrame:
+        def repack(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for *columns, routes in _gathered(batches, self.width + 1):
+                yield _toward(routes, columns, stride, key[0].as_py())
+
+        return by_route(sent).applyInArrow(repack, SCHEMA)
+
+
+def by_route(parcels: DataFrame) -> GroupedData:
+    """Parcels grouped by their route, over all tasks however few bytes they take."""
+    return parcels.repartition(task_count(parcels.sparkSession), "route").groupBy("route")
 
 
 def make_parcels(routes: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
@@ -48,6 +102,30 @@ def sum_parcels(batches: Iterable[pa.RecordBatch], width: int) -> np.ndarray:
     return _summed(tables)
 
 
+def _toward(routes: np.ndarray, columns: Iterable[np.ndarray], stride: int, sender: int) -> pa.RecordBatch:
+    """Parcels whose route has its high digits right. Until all are, the rows carry their own in a last column.
+
+    The low digits are the sender's. That spreads the load, and sends a row the same way when a task is run again.
+    """
+    if stride == 1:
+        return make_parcels(routes, *columns)
+    return make_parcels(routes - routes % stride + sender % stride, *columns, routes)
+
+
+def _gathered(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[np.ndarray]:
+    """The rows of all parcels, in tables that are long enough to split again and short enough to hold."""
+    tables, waiting = [], 0
+    for batch in batches:
+        for table in open_parcels(batch["parcel"], width):
+            tables.append(table)
+            waiting += table.shape[1]
+            if waiting >= _ROWS_BEFORE_FORWARDING:
+                yield np.concatenate(tables, axis=1)
+                tables, waiting = [], 0
+    if tables:
+        yield np.concatenate(tables, axis=1)
+
+
 def _pack(table: np.ndarray) -> bytes:
     table = table.copy()
     table[0, 1:] = np.diff(table[0])

@@ -6,12 +6,13 @@ import string
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tallymap.llm import parcels
 from tallymap.llm.cross_entropy import SMOOTHING, cross_entropy_difference
-from tests.llm.corpus import frame, junk, odd_rows, prose
+from tests.llm.corpus import frame, junk, odd_rows, prose, same_rows
 
 MARKS = re.escape(string.punctuation)
 
@@ -48,6 +49,29 @@ def test_entropies_equal_plain_models_also_with_copied_shards(spark, tokens_per_
         assert row.score == pytest.approx(row.target_entropy - row.background_entropy)
 
 
+def test_scores_do_not_depend_on_the_number_of_shuffles(spark):
+    docs, is_target = frame(spark, odd_rows()), F.col("doc_id") % 2 == 1
+    forwarded = cross_entropy_difference(docs, is_target, tokens_per_task=500, fan_out=5)
+    assert same_rows(forwarded, cross_entropy_difference(docs, is_target).collect())
+
+
+def test_every_row_reaches_its_route_although_a_chunk_makes_few_parcels(spark):
+    exchange = parcels.Exchange(routes=500, width=1, fan_out=8)
+
+    def send(batches):
+        for batch in batches:
+            yield exchange.send(batch["id"].to_numpy() % exchange.routes, batch["id"].to_numpy())
+
+    def unpack(group):
+        (values,) = np.concatenate(list(parcels.open_parcels(group["parcel"], 1)), axis=1)
+        return pa.table({"route": np.full(len(values), group["route"][0].as_py()), "value": values})
+
+    sent = spark.range(0, 20_000, numPartitions=4).mapInArrow(send, parcels.SCHEMA)
+    assert sent.count() <= 4 * exchange.fan_out
+    arrived = exchange.deliver(sent).applyInArrow(unpack, "route bigint, value bigint")
+    assert same_rows(arrived, [(value % 500, value) for value in range(20_000)])
+
+
 def test_unseen_prose_scores_below_all_junk(spark):
     rows = [(seed, prose(seed) if seed < 120 else junk(seed)) for seed in range(180)]
     scored = cross_entropy_difference(frame(spark, rows), F.col("doc_id") < 60)
