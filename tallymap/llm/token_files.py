@@ -34,6 +34,8 @@ from tallymap.session import task_count
 
 MANIFEST = "manifest.json"
 OFFSET, DOCUMENT_ID = np.dtype("<u8"), np.dtype("<i8")
+# A part in a remote store is fetched whole, so parts grow in number with the corpus and not in size.
+PART_BYTES = 2**28
 
 
 def write_token_files(
@@ -42,15 +44,18 @@ def write_token_files(
     tokenizer_path: str,
     end_id: int,
     by_word: bool = False,
-    parts: int | None = None,
+    tasks: int | None = None,
+    part_bytes: int = PART_BYTES,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> dict:
     """Tokenize all rows, end each with ``end_id``, write them to ``folder`` in id order and return the manifest.
 
     A null or empty text is just the end id. Null ids come first, and rows that share an id are all written, ordered
-    by a hash of their text. A folder that already has a manifest is refused. ``parts`` is the most parts to write;
-    by default, one per shuffle partition.
+    by a hash of their text. A folder that already has a manifest is refused.
+
+    Each of ``tasks``, by default one per shuffle partition, writes a range of ids. It starts a new part once the three
+    files of the last have ``part_bytes`` together. No document is split between parts.
 
     ``by_word`` tokenizes each distinct word once, which is many times faster. It gives the same ids for tokenizers
     that drop white space and keep letters apart from punctuation, and must not be used with others.
@@ -63,14 +68,17 @@ def write_token_files(
     token_type = "<u2" if max(end_id, *Tokenizer.from_str(spec).get_vocab().values()) < 2**16 else "<u4"
     encoder = share(spark, _Encoder(spec, end_id, by_word))
 
-    def write_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if (first := next(batches, None)) is not None:
-            yield pa.RecordBatch.from_pylist([_write_part(chain([first], batches), folder, encoder.value, token_type)])
+    def write_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = (batch[rows] for batch in batches for rows in chunks(batch["text"], min(part_bytes, BYTES_PER_CHUNK)))
+        for number, first in enumerate(waiting):
+            name = f"part-{TaskContext.get().partitionId():06d}-{number:04d}-{uuid.uuid4().hex}"
+            held = _write_part(chain([first], waiting), f"{folder}/{name}", encoder.value, token_type, part_bytes)
+            yield pa.RecordBatch.from_pylist([{"name": name, **held}])
 
     doc_id = F.coalesce(column(id_col).cast("bigint"), F.lit(LOWEST_LONG))
     rows = docs.select(doc_id.alias("id"), text_of(text_col).alias("text")).withColumn("tie", F.xxhash64("text"))
-    in_order = rows.repartitionByRange(parts or task_count(spark), "id", "tie").sortWithinPartitions("id", "tie")
-    written = in_order.mapInArrow(write_part, "no bigint, name string, documents bigint, tokens bigint").collect()
+    in_order = rows.repartitionByRange(tasks or task_count(spark), "id", "tie").sortWithinPartitions("id", "tie")
+    written = in_order.mapInArrow(write_parts, "name string, documents bigint, tokens bigint").collect()
     bases = accumulate((part.tokens for part in written), initial=0)
     listed = [part.asDict() | {"base": base} for part, base in zip(written, bases)]
     manifest = {"token_type": token_type, "end_id": end_id, "parts": listed}
@@ -146,25 +154,25 @@ class _Encoder:
         return [np.array(encoding.ids, TOKEN_ID).tobytes() for encoding in encodings]
 
 
-def _write_part(batches: Iterator[pa.RecordBatch], folder: str, encoder: _Encoder, token_type: str) -> dict:
-    number = TaskContext.get().partitionId()
-    part = {"no": number, "name": f"part-{number:06d}-{uuid.uuid4().hex}", "documents": 0, "tokens": 0}
-    stem = f"{folder}/{part['name']}"
+def _write_part(waiting: Iterator[pa.RecordBatch], stem: str, encoder: _Encoder, token_type: str, limit: int) -> dict:
+    """Write chunks until they fill ``limit`` bytes, leave the others waiting, and return what the part holds."""
+    held = {"documents": 0, "tokens": 0}
     with (
         replacing(f"{stem}.tokens") as tokens,
         replacing(f"{stem}.offsets") as offsets,
         replacing(f"{stem}.documents") as documents,
     ):
-        offsets.write(np.zeros(1, OFFSET).tobytes())
-        for batch in batches:
-            for rows in chunks(batch["text"]):
-                ids, ends = encoder.encode(batch["text"][rows])
-                tokens.write(ids.astype(token_type).tobytes())
-                offsets.write((part["tokens"] + ends).astype(OFFSET).tobytes())
-                part["tokens"] += len(ids)
-            documents.write(batch["id"].to_numpy().astype(DOCUMENT_ID).tobytes())
-            part["documents"] += len(batch)
-    return part
+        size = offsets.write(np.zeros(1, OFFSET).tobytes())
+        for chunk in waiting:
+            ids, ends = encoder.encode(chunk["text"])
+            size += tokens.write(ids.astype(token_type).tobytes())
+            size += offsets.write((held["tokens"] + ends).astype(OFFSET).tobytes())
+            size += documents.write(chunk["id"].to_numpy().astype(DOCUMENT_ID).tobytes())
+            held["tokens"] += len(ids)
+            held["documents"] += len(chunk)
+            if size >= limit:
+                break
+    return held
 
 
 def _read_part(tokens: np.ndarray, offsets: np.ndarray, doc_ids: np.ndarray, base: int) -> Iterator[pa.RecordBatch]:

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from tallymap.llm import bpe, queries, token_files
 from tallymap.llm.word_cache import WordCache
-from tests.llm.corpus import ODD_TEXTS, frame, odd_rows, read_rows, same_rows, write_corpus
+from tests.llm.corpus import ODD_TEXTS, frame, odd_rows, prose, read_rows, same_rows, write_corpus
 
 PIECES = [*"aab s'.!1é \n\t\xa0 \x85\x1c😀́՘", "  ", "'re", "<|endoftext|>", "<|", "the", "　"]
 
@@ -97,9 +97,19 @@ def test_token_files_hold_the_library_ids_in_id_order(spark, tmp_path, out, smal
     assert len(parts) > 1 and stored.tolist() == [id_ for ids in encoded for id_ in ids]
 
 
+def test_one_task_writes_as_many_parts_as_its_tokens_need(spark, byte_path, library, out):
+    rows, limit = [(id_, prose(id_) if id_ < 150 else None) for id_ in range(3000)], 8000
+    manifest = token_files.write_token_files(frame(spark, rows), out, byte_path, end_id=1, tasks=1, part_bytes=limit)
+    sizes = [sum(file.stat().st_size for file in Path(out).glob(f"{part['name']}.*")) for part in manifest["parts"]]
+    assert len(sizes) > 5 and min(sizes[:-1]) >= limit and max(sizes) < 3 * limit
+    encoded = [ids_of(library, text) + [1] for _, text in rows]
+    expected = zip(range(len(rows)), accumulate(map(len, encoded), initial=0), map(len, encoded), map(packed, encoded))
+    assert same_rows(token_files.read_token_files(spark, out), expected)
+
+
 def test_token_files_take_odd_rows_wide_ids_and_leftovers(spark, byte_path, library, out):
     docs = frame(spark, odd_rows(), clashing=True)
-    assert token_files.write_token_files(docs, out, byte_path, end_id=70_000, parts=2)["token_type"] == "<u4"
+    assert token_files.write_token_files(docs, out, byte_path, end_id=70_000, tasks=2)["token_type"] == "<u4"
     Path(out, "part-000000-of-a-lost-task.tokens").write_bytes(b"half")
     stored = token_files.read_token_files(spark, out)
     expected = [(id_, packed(ids_of(library, text) + [70_000])) for id_, text in odd_rows()]
