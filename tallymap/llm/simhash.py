@@ -1,11 +1,16 @@
 """Near-duplicate groups by SimHash (Charikar, 2002), found through Golay-code fuzzy hashing.
 
-A fingerprint is cut into three segments. Two differing bits leave one segment untouched, and the next segment then
-shares a fuzzy Golay index. Each segment with each index of the next is therefore a key, of 33 bits or more, and
-fingerprints are compared only where they share one. Copies are reduced to one fingerprint before any of this.
+A fingerprint is cut into a ring of segments, more of them than bits may differ. Some segment is then untouched and
+followed by 23 bits with at most two differences, which share a fuzzy Golay index. Each segment with each index of the
+bits after it is therefore a key, and fingerprints are compared only where they share one. Copies are reduced to one
+fingerprint before any of this.
+
+Up to two differing bits, keys have 33 bits or more. Three bits cost far more on a large corpus: keys have 28 bits, so
+most are crowded from about a billion fingerprints on, and a crowded fingerprint visits 2,081 values instead of 65.
 """
 
 from collections.abc import Iterator
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +32,8 @@ SEED = 42
 # The fingerprints of a key are compared with each other up to this many. More are linked through their neighbors.
 COMPARED_PER_KEY = 16
 
-# The lowest bit and the width of each segment.
-_SEGMENTS = ((0, 22), (22, 21), (43, 21))
+# The bits at which a fingerprint is cut into segments, for each distance that can be searched.
+_CUTS = dict.fromkeys((0, 1, 2), (0, 22, 43, 64)) | {3: (0, 16, 32, 48, 64)}
 
 
 def with_fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, text_col: str = "text") -> DataFrame:
@@ -88,10 +93,10 @@ def fingerprint_links(
     They connect exactly what all such pairs would, but their number is linear in the fingerprints however close
     those lie. ``compared_per_key`` changes the plan and not the groups.
     """
-    if not 0 <= max_distance <= MAX_DISTANCE:
-        raise ValueError(f"Three segments guarantee a shared key for 0 to {MAX_DISTANCE} differing bits.")
+    if max_distance not in _CUTS:
+        raise ValueError(f"Fingerprints can be linked at 0 to {max(_CUTS)} differing bits.")
     spread = fingerprints.select("fingerprint").repartition(task_count(fingerprints.sparkSession), "fingerprint")
-    keyed = spread.mapInArrow(_fuzzy_keys, "key bigint, fingerprint bigint")
+    keyed = spread.mapInArrow(lambda batches: _fuzzy_keys(batches, max_distance), "key bigint, fingerprint bigint")
     shared = stage(keyed.groupBy("key").count().filter("count > 1"))
     members = stage(keyed.join(broadcast_if_small(shared), "key"))
 
@@ -104,10 +109,13 @@ def fingerprint_links(
 
 
 def _links_through_neighbors(fingerprints: DataFrame, max_distance: int) -> DataFrame:
-    """Close fingerprints meet at a value halfway between them, where at most 65 can meet and one links the rest."""
-    flips = [0, *(np.int64(1) << np.arange(64)).tolist()] if max_distance else [0]
-    flip = F.explode(F.array(*[F.lit(bits).cast("bigint") for bits in flips]))
-    visits = fingerprints.select("fingerprint", flip.alias("flip"))
+    """Close fingerprints meet at a value halfway between them, where one links the rest.
+
+    No more can meet at a value than it has neighbors: 65 within one bit, 2,081 within two.
+    """
+    reach = range((max_distance + 1) // 2 + 1)
+    flips = np.array([sum(1 << bit for bit in bits) for size in reach for bits in combinations(range(64), size)], "u8")
+    visits = fingerprints.select("fingerprint", F.explode(F.lit(flips.view(np.int64))).alias("flip"))
     hub = F.min(F.when(F.bit_count("flip") <= max_distance // 2, F.col("fingerprint")))
     met = visits.groupBy(F.col("fingerprint").bitwiseXOR(F.col("flip")))
     stars = met.agg(hub.alias("a"), F.collect_list("fingerprint").alias("visitors")).filter(F.size("visitors") > 1)
@@ -150,12 +158,20 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> dict[str, np.ndarray]:
     return {"fingerprint": np.packbits(majority).view("<i8")}
 
 
-def _fuzzy_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _ring_bits(fingerprints: np.ndarray, lowest: int, width: int) -> np.ndarray:
+    """The ``width`` bits from bit ``lowest`` on, where bit 0 follows bit 63."""
+    unsigned = fingerprints.view(np.uint64)
+    rotated = unsigned >> np.uint64(lowest % 64) | unsigned << np.uint64(-lowest % 64)
+    return rotated.view(np.int64) & (1 << width) - 1
+
+
+def _fuzzy_keys(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
+    segments = list(pairwise(_CUTS[max_distance]))
     for batch in batches:
         fingerprints = batch["fingerprint"].to_numpy()
-        segments = [fingerprints >> lowest & (1 << width) - 1 for lowest, width in _SEGMENTS]
-        for number, untouched in enumerate(segments):
-            indices = golay.fuzzy_indices(segments[(number + 1) % len(segments)])
+        for number, (start, stop) in enumerate(segments):
+            untouched = _ring_bits(fingerprints, start, stop - start)
+            indices = golay.fuzzy_indices(_ring_bits(fingerprints, stop, golay.WORD_BITS))
             keys = (untouched[:, None] * len(segments) + number) << golay.INDEX_BITS | indices
             new = np.diff(indices, prepend=-1) != 0
             yield pa.record_batch({"key": keys[new], "fingerprint": np.repeat(fingerprints, new.sum(axis=1))})

@@ -42,7 +42,7 @@ def test_words_two_bits_apart_share_a_fuzzy_index():
         assert (own[:, :, None] == other[:, None, :]).any(axis=(1, 2)).all()
 
 
-@pytest.mark.parametrize("max_distance, compared_per_key", [(2, 16), (2, 1), (1, 3)])
+@pytest.mark.parametrize("max_distance, compared_per_key", [(2, 16), (2, 1), (1, 3), (3, 16), (3, 1)])
 def test_links_connect_what_all_close_pairs_would(spark, max_distance, compared_per_key):
     random, values = Random(0), set()
     for size in [200] + [4] * 100:
@@ -56,6 +56,16 @@ def test_links_connect_what_all_close_pairs_would(spark, max_distance, compared_
     assert groups_of(values, links) == groups_of(values, close)
 
 
+@pytest.mark.parametrize("max_distance", [2, 3])
+def test_a_pair_is_linked_wherever_its_differing_bits_lie(spark, max_distance):
+    random, pairs = Random(1), set()
+    for bits in combinations(range(64), max_distance):
+        value = random.getrandbits(64)
+        pairs.add(tuple(sorted((value - 2**63, (value ^ sum(1 << bit for bit in bits)) - 2**63))))
+    fingerprints = spark.createDataFrame([(value,) for pair in pairs for value in pair], "fingerprint bigint")
+    assert set(map(tuple, fingerprint_links(fingerprints, max_distance).collect())) == pairs
+
+
 def test_groups_equal_brute_force(spark, tmp_path, small_tables):
     rows = odd_rows() + [(id_ + 1000, text) for id_, text in read_rows(small_tables)]
     rows += [(2000 + number, f"{prose(7, 1500)} edit {number}") for number in range(20)]
