@@ -27,6 +27,11 @@ def total(count: ColumnOrName) -> Column:
     return or_zero(F.sum(count))
 
 
+def try_total(count: ColumnOrName) -> Column:
+    """Aggregate: like :func:`total`, but null instead of an error when the sum is more than a bigint holds."""
+    return F.try_sum(or_zero(count))
+
+
 def round_scaled(value: ColumnOrName, decimals: int) -> Column:
     """Scale by a power of ten, round half to even and scale back. Turnout figures use this rule."""
     scale = 10.0**decimals

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymap.functions.numbers import total
+from tallymap.functions.numbers import total, try_total
 
 
 def stack(*frames: DataFrame) -> DataFrame:
@@ -32,12 +32,12 @@ def pivot_measures(df: DataFrame, keys: Sequence[str], value: str, measures: Map
 def consolidate(df: DataFrame, keys: Sequence[str], sums: Sequence[str], order_by: Column | str) -> DataFrame:
     """Merge the rows of each non-null key: add up ``sums`` and take all other columns from the first row.
 
-    The other columns come from one and the same row, its nulls included.
+    The other columns come from one and the same row, its nulls included. A sum too large to hold is null.
     """
     others = [name for name in df.columns if name not in (*keys, *sums)]
     merged = _with_whole_keys(df, keys).groupBy(*keys)
     first = F.min_by(F.struct(*others), order_by).alias("_first")
-    return merged.agg(first, *[total(name).alias(name) for name in sums]).select(*keys, "_first.*", *sums)
+    return merged.agg(first, *[try_total(name).alias(name) for name in sums]).select(*keys, "_first.*", *sums)
 
 
 def append_total(detail: DataFrame, totals: DataFrame) -> DataFrame:

@@ -54,10 +54,13 @@ def reported_votes(
 
 
 def site_equipment(allocations: DataFrame) -> DataFrame:
-    """One row per site id, with its summed equipment, null if none is given. Identical rows count once."""
+    """One row per site id, with its summed equipment. Identical rows count once.
+
+    A count is null if none is given, or if the sum is too large to hold: one absurd sheet must not stop every county.
+    """
     rows = allocations.select("site_id", *COUNTY, "size_class", "devices", "pollbooks").distinct()
     return rows.groupBy("site_id").agg(
-        F.min("size_class").alias("size_class"), *[F.sum(name).alias(name) for name in ("devices", "pollbooks")]
+        F.min("size_class").alias("size_class"), *[F.try_sum(name).alias(name) for name in ("devices", "pollbooks")]
     )
 
 
