@@ -2,6 +2,9 @@
 
 The symbols of all words of a chunk lie in one flat array. Each round looks up the ranks of adjacent pairs by binary
 search in the sorted pair keys, and merges the lowest-ranked pair of every word.
+
+Only a token that starts from a lower-ranked pair nearby can take a symbol away from a pair. In a word much longer
+than any token, every pair that is the lowest within a token's reach therefore merges in the same round.
 """
 
 import json
@@ -88,6 +91,9 @@ class Codec:
         spelled |= {id_: bytes(map(byte_of.get, token)) for token, id_ in vocabulary.items() if id_ not in spelled}
         self.size = max(spelled) + 1
         self.spellings = pa.array([spelled.get(id_, b"") for id_ in range(self.size + 1)], pa.large_binary())
+        # For each byte, the length of the longest token that has it.
+        self.reach, (data, offsets) = np.ones(256, np.int64), flat_bytes(self.spellings)
+        np.maximum.at(self.reach, data, np.repeat(np.diff(offsets), np.diff(offsets)))
 
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in spec["model"]["merges"]]
         keys = np.array([vocabulary[left] * self.size + vocabulary[right] for left, right in merges], np.int64)
@@ -134,10 +140,16 @@ class Codec:
         symbols = self.byte_ids[data]
         # A special token stands as a piece of one symbol, which nothing can merge with.
         symbols[offsets[special_at]] = special_ids
-        ids, offsets = self._merge(symbols, offsets)
+        ids, offsets = self._merge(symbols, offsets, self._blocks(data, offsets))
         return cut_bytes(ids, offsets[bounds] * TOKEN_ID.itemsize).to_numpy(zero_copy_only=False)
 
-    def _merge(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _blocks(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Each byte's block. Blocks are as long as a token of their piece can be, and skip a number between pieces."""
+        lengths, reach = np.diff(offsets), np.maximum.reduceat(self.reach[data], offsets[:-1])
+        piece = np.repeat(np.arange(len(lengths)), lengths)
+        return offsets_of(lengths // reach + 2)[piece] + (np.arange(len(data)) - offsets[piece]) // reach[piece]
+
+    def _merge(self, symbols: np.ndarray, offsets: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Apply all merges to the pieces between ``offsets``. Pieces leave the arrays as they finish."""
         final = np.full(len(symbols), -1)
         places, last = np.arange(len(symbols)), np.zeros(len(symbols), bool)
@@ -148,23 +160,34 @@ class Codec:
             ranks[pairs] = self.pair_ranks[find_sorted(self.pair_keys, symbols[pairs] * self.size + symbols[pairs + 1])]
             ranks[last] = self.no_merge
             bounds = np.append(0, np.flatnonzero(last) + 1)
-            lowest = np.repeat(np.minimum.reduceat(ranks, bounds[:-1]), np.diff(bounds))
-            stays = lowest < self.no_merge
+            stays = np.repeat(np.minimum.reduceat(ranks, bounds[:-1]) < self.no_merge, np.diff(bounds))
             final[places[~stays]] = symbols[~stays]
 
-            left = _every_other_in_runs(np.flatnonzero(stays & (ranks == lowest)))
-            symbols[left], last[left] = self.merged_ids[ranks[left]], last[left + 1]
+            is_due = (ranks < self.no_merge) & (ranks == _lowest_nearby(ranks, blocks))
+            left = _every_other_in_runs(np.flatnonzero(is_due), ranks)
+            symbols[left], last[left], blocks[left] = self.merged_ids[ranks[left]], last[left + 1], blocks[left + 1]
             stays[left + 1] = False
             stale = np.zeros(len(symbols), bool)
             stale[left] = stale[left - 1] = True
-            symbols, places, last, ranks, stale = (values[stays] for values in (symbols, places, last, ranks, stale))
+            remaining = (values[stays] for values in (symbols, places, blocks, last, ranks, stale))
+            symbols, places, blocks, last, ranks, stale = remaining
         return final[final >= 0].astype(TOKEN_ID), offsets_of(final >= 0)[offsets]
 
 
-def _every_other_in_runs(positions: np.ndarray) -> np.ndarray:
-    """Of overlapping pairs, as in ``aaaa``, the first, third and so on merge."""
+def _lowest_nearby(ranks: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+    """For each pair, the lowest rank in its block and the two that adjoin it."""
+    starts = np.flatnonzero(np.append(True, blocks[1:] != blocks[:-1]))
+    own, adjoining = np.minimum.reduceat(ranks, starts), np.flatnonzero(np.diff(blocks[starts]) == 1)
+    lowest = own.copy()
+    for here, there in ((adjoining, adjoining + 1), (adjoining + 1, adjoining)):
+        lowest[here] = np.minimum(lowest[here], own[there])
+    return np.repeat(lowest, np.diff(starts, append=len(ranks)))
+
+
+def _every_other_in_runs(positions: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """Of overlapping pairs, as in ``aaaa``, the first, third and so on merge. None does before the first is due."""
     run_start = np.maximum.accumulate(np.where(np.diff(positions, prepend=-2) > 1, positions, 0))
-    return positions[(positions - run_start) % 2 == 0]
+    return positions[((positions - run_start) % 2 == 0) & (ranks[run_start - 1] != ranks[run_start])]
 
 
 def _byte_alphabet() -> dict[str, int]:

@@ -1,9 +1,12 @@
 """BPE and the token files, against the tokenizers library."""
 
 import hashlib
+import string
 import zlib
 from itertools import accumulate
 from pathlib import Path
+from random import Random
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -50,6 +53,26 @@ def test_merge_rounds_equal_the_library(codec, library, texts):
     assert codec.decode(ids, offsets) == texts
 
 
+@pytest.mark.parametrize("alphabet", [string.ascii_lowercase, "ACGT", "aeos", "01", "-=_*.#", "ÃÂ", "漢字かなの一"])
+def test_long_unbroken_words_equal_the_library(codec, library, alphabet):
+    random = Random(alphabet)
+    texts = [
+        "".join(random.choice(alphabet) * random.choice(repeats) for _ in range(random.randrange(20, 200)))
+        for repeats in ([1], [1, 1, 2, 3], [1, 1, 1, 2, 65, 130, 401]) * 20
+    ]
+    ids, offsets = codec.encode(pa.array(texts))
+    assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == [ids_of(library, text) for text in texts]
+
+
+def test_a_text_without_spaces_takes_few_rounds(codec, library):
+    words = sorted(token for token in library.get_vocab() if token.isascii() and token.isalpha())
+    text = "".join(Random(1).choices(words, k=10_000))
+    with patch.object(bpe, "find_sorted", wraps=bpe.find_sorted) as search:
+        ids, _ = codec.encode(pa.array([text]))
+    assert ids.tolist() == ids_of(library, text)
+    assert search.call_count < 400
+
+
 def test_query_digests_equal_the_library(spark, library, tmp_path, small_tables):
     rows, expected = odd_rows() + read_rows(small_tables), []
     for id_, text in rows:
