@@ -11,6 +11,9 @@ Both models use Dirichlet smoothing, with counts c over N tokens and V symbols::
 The bigram counts grow with the corpus and are never pruned or broadcast. They lie in hashed shards, documents send
 their bigrams to those shards, and the losses come back to be added up. A shard with very frequent bigrams is copied,
 and its documents are dealt among the copies.
+
+The vocabulary grows with the corpus too. Only its most frequent words, the head, are broadcast. A bigram with any other
+word is joined with the rest, the tail, and counted by Spark.
 """
 
 import math
@@ -20,7 +23,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymap.llm import parcels
@@ -29,24 +32,31 @@ from tallymap.llm.words import NOT_BLANK, Words, byte_set, find_sorted, flat_byt
 from tallymap.staging import stage
 
 SMOOTHING = 200.0
-# A word is in the vocabulary if the corpus has it twice, and once in so many tokens. So at most that many are.
-RAREST_WORD = 2**22 - 2
+# A word is in the vocabulary if the corpus has it this often, whatever the size of the corpus.
+MIN_COUNT = 2
+MAX_BROADCAST_WORDS = 2**20
 TOKENS_PER_TASK = 2**22
 MIN_SHARDS, MAX_SHARDS = 2**6, 2**18
 
 _BOUNDARY, _UNKNOWN, _SYMBOL_BITS = 0, 1, 22
 # Losses are added as integers, in these parts of a bit, so that the order of adding changes nothing.
 _UNITS_PER_BIT = 2**16
+_MODELS = ("target", "background")
+_TEXT = "id bigint, length bigint, in_target bigint"
 
 
 @dataclass(frozen=True)
 class _Vocabulary:
-    """Sorted word ``hashes``, the symbol of each and of any other, and each symbol's target and background counts."""
+    """The head's sorted ``hashes``, the symbol of each and of any other, and each symbol's counts in both models.
+
+    ``size`` is the number of all symbols, those of the tail included.
+    """
 
     hashes: np.ndarray
     symbols: np.ndarray
     counts: np.ndarray
     tokens: tuple[int, int]
+    size: int
 
     def bigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For every token: its text, the symbol before it and its own. Each text ends with a boundary token."""
@@ -65,6 +75,7 @@ def cross_entropy_difference(
     id_col: str = "doc_id",
     text_col: str = "text",
     fan_out: int = parcels.FAN_OUT,
+    max_broadcast_words: int = MAX_BROADCAST_WORDS,
 ) -> DataFrame:
     """Score all documents against those for which ``is_target`` is true. To use an outside target, union it in.
 
@@ -76,7 +87,7 @@ def cross_entropy_difference(
     boundary. That boundary is all there is to a null or empty text. Rows that share an id, or have none, are reported
     together in one row. Without any target, both models are uniform and all scores are 0.
 
-    ``tokens_per_task`` and ``fan_out`` change the plan and not the scores.
+    ``tokens_per_task``, ``fan_out`` and ``max_broadcast_words`` change the plan and not the scores.
     """
     spark = docs.sparkSession
     rows = docs.select(
@@ -84,7 +95,7 @@ def cross_entropy_difference(
         text_of(text_col).alias("text"),
         F.coalesce(is_target, F.lit(False)).cast("bigint").alias("target"),
     )
-    known = _fit_vocabulary(rows)
+    known, tail = _fit_vocabulary(rows, min(max_broadcast_words, 2**_SYMBOL_BITS - 2))
     vocabulary = share(spark, known)
     shards = min(max(math.ceil(known.tokens[1] / tokens_per_task), MIN_SHARDS), MAX_SHARDS)
 
@@ -100,7 +111,12 @@ def cross_entropy_difference(
         lambda bigrams, counts: _answer(bigrams, counts, vocabulary.value, smoothing, to_ids), parcels.SCHEMA
     )
     totals = to_ids.deliver(losses).applyInArrow(_add_losses, "id bigint, n bigint, target bigint, background bigint")
-    target, background = (F.col(name) / _UNITS_PER_BIT / F.col("n") for name in ("target", "background"))
+    schema = f"{_TEXT}, times bigint, word_times bigint, previous bigint, word bigint, row bigint"
+    numbered = rows.withColumn("row", F.monotonically_increasing_id())
+    rare = stage(_map_chunks(numbered, lambda chunk: _rare_bigrams(chunk, vocabulary.value), schema))
+    rare_losses = _score_rows(_join_tail(rare, tail, known), ["previous", "word"], known, smoothing)
+    totals = totals.unionByName(rare_losses).groupBy("id").agg(*_sums("n", *_MODELS))
+    target, background = (F.col(name) / _UNITS_PER_BIT / F.col("n") for name in _MODELS)
     return totals.select(
         F.nullif("id", F.lit(LOWEST_LONG)).alias("doc_id"),
         F.col("n").alias("n_tokens"),
@@ -122,23 +138,41 @@ def _map_chunks(rows: DataFrame, work, schema: str) -> DataFrame:
     return rows.mapInArrow(each_chunk, schema)
 
 
-def _fit_vocabulary(rows: DataFrame) -> _Vocabulary:
-    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("target", "background")]
+def _sums(*names: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]
+
+
+def _among_most_frequent(counts: DataFrame, most: int) -> Column:
+    """True for the rows with the highest background counts, of which there are ``most`` at most."""
+    for count, rows in sorted(counts.groupBy("background").count().collect(), reverse=True):
+        most -= rows
+        if most < 0:
+            return F.col("background") > count
+    return F.lit(True)
+
+
+def _fit_vocabulary(rows: DataFrame, max_broadcast_words: int) -> tuple[_Vocabulary, DataFrame]:
+    """The head of the vocabulary, and its tail as a table of counts by word hash."""
     counts = _map_chunks(rows, _count_words, "word bigint, target bigint, background bigint")
-    counts = stage(counts.groupBy("word").agg(*sums))
-    totals = {row[0]: np.array(row[1:]) for row in counts.groupBy(F.col("word").isNull()).agg(*sums).collect()}
+    counts = stage(counts.groupBy("word").agg(*_sums(*_MODELS)))
+    totals = counts.groupBy(F.col("word").isNull()).agg(*_sums(*_MODELS)).collect()
+    totals = {row[0]: np.array(row[1:]) for row in totals}
     words, boundaries = (totals.get(is_boundary, np.zeros(2, np.int64)) for is_boundary in (False, True))
-    frequent = F.col("word").isNotNull() & (F.col("background") >= max(2, math.ceil(words[1] / RAREST_WORD)))
-    hashes, *known = (values.to_numpy() for values in counts.filter(frequent).toArrow().sort_by("word").columns)
+    kept = counts.filter(F.col("word").isNotNull() & (F.col("background") >= MIN_COUNT))
+    size, *kept_tokens = kept.agg(F.count("*"), *_sums(*_MODELS)).fillna(0).first()
+    in_head = _among_most_frequent(kept, max_broadcast_words)
+    hashes, *known = (values.to_numpy() for values in kept.filter(in_head).toArrow().sort_by("word").columns)
     known = np.stack(known)
     # Frequent words get small symbols, which take fewer bytes in a parcel.
     by_frequency = np.argsort(-known[1], kind="stable")
-    return _Vocabulary(
+    head = _Vocabulary(
         hashes,
         np.append(np.argsort(by_frequency) + _UNKNOWN + 1, _UNKNOWN),
-        np.column_stack([boundaries, words - known.sum(axis=1), known[:, by_frequency]]),
+        np.column_stack([boundaries, words - kept_tokens, known[:, by_frequency]]),
         tuple((words + boundaries).tolist()),
+        size + 2,
     )
+    return head, kept.filter(~in_head)
 
 
 def _count_words(chunk: pa.RecordBatch) -> pa.RecordBatch:
@@ -197,6 +231,8 @@ def _ask_shards(
     word_no = np.cumsum(np.diff(own_word, prepend=own_word[0]) > 0)
     word_times = np.bincount(word_no, times).astype(np.int64)[word_no]
 
+    in_head = (previous != _UNKNOWN) & (symbol != _UNKNOWN)
+    text_no, previous, symbol, times, word_times = (v[in_head] for v in (text_no, previous, symbol, times, word_times))
     ids, shard = chunk["id"].to_numpy(), scramble(_pair(previous, symbol)) % (len(first_copy) - 1)
     copies = first_copy[shard + 1] - first_copy[shard]
     routes = first_copy[shard] + scramble(ids ^ hash_strings(chunk["text"]))[text_no] % copies
@@ -212,21 +248,102 @@ def _answer(
     pairs, *pair_counts = next(parcels.open_parcels(counts["parcel"], 3))
     answers = []
     for ids, length_and_target, previous, symbol, times, word_times in parcels.open_parcels(bigrams["parcel"], 6):
-        found, sums = np.searchsorted(pairs, _pair(previous, symbol)), [times]
-        for model, counted in enumerate((length_and_target & 1, 1)):
-            scale = vocabulary.tokens[0] / vocabulary.tokens[1] if model else 1
-            tokens = scale * (vocabulary.tokens[model] - counted * (length_and_target >> 1))
-            word = scale * (vocabulary.counts[model][symbol] - counted * word_times)
-            pair = scale * (pair_counts[model][found] - counted * times)
-            alone = (word + 1) / (tokens + vocabulary.counts.shape[1])
-            # Every token is the context of exactly one other, so it pays that one's denominator here.
-            bits = np.log2((word + smoothing) / (pair + smoothing * alone))
-            sums.append(np.rint(times * bits * _UNITS_PER_BIT).astype(np.int64))
+        found = np.searchsorted(pairs, _pair(previous, symbol))
+        own = {"length": length_and_target >> 1, "in_target": length_and_target & 1}
+        own |= {"times": times, "word_times": word_times}
+        seen = [values[found] for values in pair_counts]
+        losses = _losses(np, own, vocabulary.counts[:, symbol], seen, vocabulary, smoothing)
+        sums = [times, *(loss.astype(np.int64) for loss in losses)]
         starts = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
         answers.append(np.vstack([ids[starts], np.add.reduceat(sums, starts, axis=1)]))
     ids, *sums = np.concatenate(answers, axis=1)
     return pa.Table.from_batches([to_ids.send(scramble(ids) % to_ids.routes, ids, *sums)])
 
 
+def _losses(maths, bigrams, word_counts, pair_counts, vocabulary: _Vocabulary, smoothing: float) -> Iterator:
+    """What bigrams cost their text under each model. ``maths`` is NumPy for arrays, or Spark's functions for columns."""
+    for model, counted in enumerate((bigrams["in_target"], 1)):
+        scale = vocabulary.tokens[0] / max(vocabulary.tokens[1], 1) if model else 1
+        tokens = scale * (vocabulary.tokens[model] - counted * bigrams["length"])
+        word = scale * (word_counts[model] - counted * bigrams["word_times"])
+        pair = scale * (pair_counts[model] - counted * bigrams["times"])
+        alone = (word + 1) / (tokens + vocabulary.size)
+        # Every token is the context of exactly one other, so it pays that one's denominator here.
+        bits = maths.log2((word + smoothing) / (pair + smoothing * alone))
+        yield maths.rint(bigrams["times"] * bits * _UNITS_PER_BIT)
+
+
+def _distinct_bigrams(chunk: pa.RecordBatch, vocabulary: _Vocabulary) -> tuple[dict, np.ndarray, np.ndarray]:
+    """Each text's distinct bigrams, the number of their text, and whether both their words are in the head.
+
+    They come with what is needed to leave the text out of the counts. Outside the head, a word's symbol is its hash.
+    """
+    words = _tokens(chunk["text"])
+    numbers, terms = words.terms()
+    hashes, merged = np.unique(hash_strings(terms), return_inverse=True)
+    symbols = vocabulary.symbols[find_sorted(vocabulary.hashes, hashes)]
+    in_head = np.append(symbols != _UNKNOWN, True)
+    symbols = np.append(np.where(in_head[:-1], symbols, hashes), _BOUNDARY)
+    base, lengths = len(symbols), words.counts + 1
+    word, text_no = np.insert(merged[numbers], words.bounds[1:], base - 1), np.repeat(np.arange(len(chunk)), lengths)
+    # Sorted by text and then word, the bigrams that end in the same word of a text lie together.
+    distinct, times = np.unique((text_no * base + word) * base + np.roll(word, 1), return_counts=True)
+    own_word, previous = np.divmod(distinct, base)
+    text_no, word = np.divmod(own_word, base)
+    word_no = np.cumsum(np.diff(own_word, prepend=own_word[0]) > 0)
+    bigrams = {
+        "id": chunk["id"].to_numpy()[text_no],
+        "length": lengths[text_no],
+        "in_target": chunk["target"].to_numpy()[text_no],
+        "times": times,
+        "word_times": np.bincount(word_no, times).astype(np.int64)[word_no],
+        "previous": symbols[previous],
+        "word": symbols[word],
+    }
+    return bigrams, text_no, in_head[previous] & in_head[word]
+
+
+def _rare_bigrams(chunk: pa.RecordBatch, vocabulary: _Vocabulary) -> pa.RecordBatch:
+    bigrams, text_no, in_head = _distinct_bigrams(chunk, vocabulary)
+    return pa.record_batch(bigrams | {"row": chunk["row"].to_numpy()[text_no]}).filter(~in_head)
+
+
+def _join_tail(bigrams: DataFrame, tail: DataFrame, vocabulary: _Vocabulary) -> DataFrame:
+    """Make the words that the tail lacks too unknown, and add the counts of each bigram's last word."""
+    width = vocabulary.counts.shape[1]
+    head = pa.table({"word": np.arange(width), **dict(zip(_MODELS, vocabulary.counts))})
+    head = F.broadcast(stage(bigrams.sparkSession.createDataFrame(head)))
+    is_unknown = F.col("background").isNull()
+
+    # Words of the head go around the joins, in which they would crowd single tasks.
+    in_head = F.col("previous").between(0, width - 1)
+    found = bigrams.filter(~in_head).join(tail.withColumnRenamed("word", "previous"), "previous", "left")
+    found = found.withColumn("previous", F.when(is_unknown, _UNKNOWN).otherwise(F.col("previous")))
+    bigrams = bigrams.filter(in_head).unionByName(stage(found.drop(*_MODELS)))
+
+    in_head = F.col("word").between(0, width - 1)
+    found = bigrams.filter(~in_head).join(tail, "word", "left")
+    unknown = zip(("word", *_MODELS), (_UNKNOWN, *vocabulary.counts[:, _UNKNOWN].tolist()))
+    found = found.withColumns({name: F.when(is_unknown, value).otherwise(F.col(name)) for name, value in unknown})
+    bigrams = bigrams.filter(in_head).join(head, "word").unionByName(found)
+
+    # All unknown words of a text are now one symbol, so they are left out of the counts together.
+    is_unknown = F.col("word") == _UNKNOWN
+    unknown_times = F.sum(F.when(is_unknown, F.col("times"))).over(Window.partitionBy("row"))
+    bigrams = bigrams.withColumn("word_times", F.when(is_unknown, unknown_times).otherwise(F.col("word_times")))
+    return bigrams.groupBy(bigrams.drop("times").columns).agg(*_sums("times"))
+
+
+def _score_rows(bigrams: DataFrame, key: list[str], vocabulary: _Vocabulary, smoothing: float) -> DataFrame:
+    """The losses of bigrams that have their word's counts, given all rows with their ``key``."""
+    same = Window.partitionBy(*key)
+    times = (F.col("times") * F.col("in_target"), F.col("times"))
+    counted = bigrams.withColumns({f"pair_{name}": F.sum(own).over(same) for name, own in zip(_MODELS, times)})
+    word_counts, pair_counts = ([F.col(prefix + name) for name in _MODELS] for prefix in ("", "pair_"))
+    losses = _losses(F, counted, word_counts, pair_counts, vocabulary, smoothing)
+    losses = (loss.cast("bigint").alias(name) for name, loss in zip(_MODELS, losses))
+    return counted.select("id", F.col("times").alias("n"), *losses)
+
+
 def _add_losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch(list(parcels.sum_parcels(batches, 4)), names=["id", "n", "target", "background"])

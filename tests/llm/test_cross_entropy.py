@@ -55,6 +55,23 @@ def test_scores_do_not_depend_on_the_number_of_shuffles(spark):
     assert same_rows(forwarded, cross_entropy_difference(docs, is_target).collect())
 
 
+@pytest.mark.parametrize("max_broadcast_words", [0, 20])
+def test_scores_do_not_depend_on_how_many_words_are_broadcast(spark, max_broadcast_words):
+    docs, is_target = frame(spark, odd_rows()), F.col("doc_id") % 2 == 1
+    joined = cross_entropy_difference(docs, is_target, max_broadcast_words=max_broadcast_words)
+    assert same_rows(joined, cross_entropy_difference(docs, is_target).collect())
+
+
+def test_words_seen_twice_count_among_nine_million_tokens(spark):
+    filler = spark.range(10, 100).select(F.col("id").alias("doc_id"), F.repeat(F.lit("a "), 100_000).alias("text"))
+    docs = frame(spark, [(1, "okapi tapir"), (2, "okapi tapir"), (3, "lemur gecko")]).union(filler)
+    found = cross_entropy_difference(docs, F.col("doc_id") == 1)
+    entropies = dict(found.select("doc_id", "target_entropy").collect())
+    # The target has three tokens, each once, out of five symbols.
+    assert entropies[2] == pytest.approx(-math.log2((1 + SMOOTHING * 2 / 8) / (1 + SMOOTHING)), abs=1e-4)
+    assert entropies[2] < entropies[3]
+
+
 def test_every_row_reaches_its_route_although_a_chunk_makes_few_parcels(spark):
     exchange = parcels.Exchange(routes=500, width=1, fan_out=8)
 
