@@ -28,7 +28,8 @@ KEY_PREFIXES = ("AKIA", "ASIA", "AIza", "ghp_", "glpat-", "sk-", "sk_live_", "xo
 
 _AT = r"(?: ?@ ?| ?[\[(]at[\])] ?| at )"
 _DOMAIN = r"(?:[\w-]{1,63}+(?:\.| ?[\[(]dot[\])] ?| dot )){1,4}\w{2,24}"
-# Each generator's kind, a quick test for texts worth searching, and its pattern. All repeats are bounded.
+# Each generator's kind, a quick test for texts worth searching, and its pattern. A credential runs to the end of its
+# value, however long. That takes linear time, as only closing punctuation is given back. Other repeats are bounded.
 _GENERATORS = [
     (kind, trigger, re.compile(pattern, re.ASCII))
     for kind, trigger, pattern in (
@@ -38,8 +39,8 @@ _GENERATORS = [
         ("phone", r"\d\d", r"(?<![\w+])([+(]{0,2}\d{1,5}(?:[ ()./-]{0,2}\d){6,13})(?!\d)"),
         ("iban", r"[A-Z]{2}\d\d", r"\b([A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?\d{1,3})?)\b"),
         ("national_id", r"\d{4}", r"\b(\d{3}[ -]?\d\d[ -]?\d{4})\b"),
-        ("secret", r"[=:]", r"""[=:] ?["']?([^\s"']{5,256}[^\s"'.,;])"""),
-        ("secret", r"\d|[A-Z]{16}|_", r"(?<![\w+-])(?![A-Z]?[a-z-]++\b)([\w+-]{16,512}+)(?![\w+-])"),
+        ("secret", r"[=:]", r"""[=:] ?["']?([^\s"']{5,}[^\s"'.,;])"""),
+        ("secret", r"\d|[A-Z]{16}|_", r"(?<![\w+-])(?![A-Z]?[a-z-]++\b)([\w+-]{16,}+)"),
     )
 ]
 _CUE_WORDS = {kind: frozenset(words.split()) for kind, words in CUES.items()}

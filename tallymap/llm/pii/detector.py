@@ -87,7 +87,7 @@ def with_personal_data(docs: DataFrame, detector: Detector, text_col: str = "tex
 
     A span has a ``kind``, ``start`` and ``end`` in code points, and a ``probability``. Matches of the strict patterns
     are marked ``base`` and always listed. Of overlapping candidates the likeliest is added, or on a tie the first,
-    and none that starts or ends inside a base span.
+    and none that starts or ends inside a base span. An accepted credential goes before any piece of itself.
     """
     shared = share(docs.sparkSession, detector)
     return annotate(docs, text_of(text_col), lambda texts: {"spans": shared.value.find(texts)}, _SPANS)
@@ -122,8 +122,17 @@ def _add_spans(base: list[tuple], likely: list[tuple]) -> list[tuple]:
     in_base, in_added = np.zeros((2, max(end for _, _, end, *_ in base + likely)), bool)
     for _, start, end, *_ in base:
         in_base[start:end] = True
+    as_secret = np.zeros(len(in_base))
+    for kind, start, end, _, probability in likely:
+        if kind == "secret":
+            as_secret[start:end] = np.maximum(as_secret[start:end], probability)
+
+    def rank(span: tuple) -> tuple:
+        kind, start, end, _, probability = span
+        return (-as_secret[start:end].max(), start, -end) if kind == "secret" else (-probability, start)
+
     spans = list(base)
-    for span in sorted(likely, key=lambda span: (-span[-1], span[1])):
+    for span in sorted(likely, key=rank):
         _, start, end, *_ = span
         if not (in_base[start] or in_base[end - 1] or in_added[start:end].any()):
             in_added[start:end] = True

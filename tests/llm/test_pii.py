@@ -2,7 +2,9 @@
 
 import hashlib
 import re
+import string
 import time
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +14,7 @@ from hypothesis import strategies as st
 
 from tallymap.llm import queries
 from tallymap.llm.pii.boosting import fit_trees
+from tallymap.llm.pii.candidates import propose
 from tallymap.llm.pii.detector import fit_detector, redact, with_personal_data
 from tallymap.llm.pii.made_up import EXAMPLES, made_up_examples
 from tallymap.llm.pii.patterns import base_spans
@@ -91,6 +94,31 @@ def test_redaction_replaces_personal_data_and_nothing_else(spark, detector):
     assert same_rows(redacted.select("doc_id", "text", "redacted"), [(*row, "mine") for row in expected])
 
 
+@pytest.mark.parametrize("lead", ["token=", "Authorization: Bearer "])
+def test_a_long_credential_is_redacted_whole(spark, detector, lead):
+    # Random letters and digits, made up for the test.
+    alphabet = string.ascii_letters + string.digits
+    values = ["".join(Random(length).choices(alphabet, k=length)) for length in (258, 513, 600, 5000, 100_000)]
+    docs = frame(spark, [(len(value), f"send {lead}{value}. Then wait") for value in values])
+    expected = [(len(value), f"send {lead}[SECRET]. Then wait") for value in values]
+    assert same_rows(redact(docs, detector), expected)
+
+
+def test_no_piece_of_a_long_credential_displaces_the_whole(detector):
+    # Three random parts in the shape of a signed token, made up for the test.
+    alphabet = string.ascii_letters + string.digits
+    value = ".".join("".join(Random(length).choices(alphabet, k=length)) for length in (75, 374, 149))
+    (spans,) = detector.find(pa.array([f"token={value} now"]))
+    assert [span[:3] for span in spans] == [("secret", 6, 6 + len(value))]
+
+
+def test_long_values_are_proposed_to_their_end_in_linear_time():
+    texts = ["=" + "a1/" * 70_000 + ".", "=" * 200_000, "=====" + "." * 200_000]
+    started = time.process_time()
+    assert propose(pa.array(texts))[0] == [(0, ("secret", 1, 210_001)), (1, ("secret", 1, 200_000))]
+    assert time.process_time() - started < 10
+
+
 def test_only_a_redacted_text_gets_a_new_length(spark, detector):
     docs = spark.createDataFrame([("é ann@example.org", 17), ("clean", None), (None, 4)], "text string, n_chars bigint")
     assert redact(docs, detector).collect() == [("é [EMAIL]", 9), ("clean", None), (None, 4)]
