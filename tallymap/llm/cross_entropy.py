@@ -8,41 +8,42 @@ Both models use Dirichlet smoothing, with counts c over N tokens and V symbols::
 
     P(w | v) = (c(v, w) + s * P(w)) / (c(v) + s)        P(w) = (c(w) + 1) / (N + V)
 
-The bigram counts grow with the corpus and are never pruned or broadcast. They lie in hashed shards, documents send
-their bigrams to those shards, and the losses come back to be added up. A shard with very frequent bigrams is copied,
-and its documents are dealt among the copies.
+Both the vocabulary and the bigram counts grow with the corpus, so only their frequent parts are broadcast. That leaves
+three ways to score a bigram, all from exact counts:
 
-The vocabulary grows with the corpus too. Only its most frequent words, the head, are broadcast. A bigram with any other
-word is joined with the rest, the tail, and counted by Spark.
+- *Hot* bigrams are the most frequent. Their counts are broadcast, and they are scored where their text lies.
+- *Cold* ones are the other bigrams of the most frequent words, the head. They become rows, which Spark counts by bigram.
+- *Rare* ones have a word outside the head. They are joined with the other words, the tail, and then counted.
 """
 
-import math
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallymap.llm import parcels
 from tallymap.llm.frames import LOWEST_LONG, chunks, column, share, text_of
-from tallymap.llm.words import NOT_BLANK, Words, byte_set, find_sorted, flat_bytes, hash_strings, is_in, scramble
+from tallymap.llm.words import NOT_BLANK, Words, byte_set, find_sorted, flat_bytes, hash_strings, is_in, sum_runs
 from tallymap.staging import stage
 
 SMOOTHING = 200.0
 # A word is in the vocabulary if the corpus has it this often, whatever the size of the corpus.
 MIN_COUNT = 2
 MAX_BROADCAST_WORDS = 2**20
-TOKENS_PER_TASK = 2**22
-MIN_SHARDS, MAX_SHARDS = 2**6, 2**18
+MAX_BROADCAST_BIGRAMS = 2**19
 
-_BOUNDARY, _UNKNOWN, _SYMBOL_BITS = 0, 1, 22
+_BOUNDARY, _UNKNOWN = 0, 1
+_SAMPLED_TOKENS_PER_HOT_BIGRAM = 16
 # Losses are added as integers, in these parts of a bit, so that the order of adding changes nothing.
 _UNITS_PER_BIT = 2**16
 _MODELS = ("target", "background")
-_TEXT = "id bigint, length bigint, in_target bigint"
+_WORD_COUNTS = "word bigint, target bigint, background bigint"
+_OWN_COUNTS = "id bigint, length bigint, in_target bigint, times bigint, word_times bigint"
 
 
 @dataclass(frozen=True)
@@ -58,23 +59,23 @@ class _Vocabulary:
     tokens: tuple[int, int]
     size: int
 
-    def bigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For every token: its text, the symbol before it and its own. Each text ends with a boundary token."""
-        words = _tokens(texts)
-        numbers, terms = words.terms()
-        symbols = self.symbols[find_sorted(self.hashes, hash_strings(terms))][numbers]
-        symbols = np.insert(symbols, words.bounds[1:], _BOUNDARY)
-        return np.repeat(np.arange(len(texts)), words.counts + 1), np.roll(symbols, 1), symbols
+    @property
+    def width(self) -> int:
+        """The number of symbols outside the tail."""
+        return self.counts.shape[1]
+
+    def pair(self, previous: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """One number for each bigram of the head."""
+        return previous * self.width + word
 
 
 def cross_entropy_difference(
     docs: DataFrame,
     is_target: Column,
     smoothing: float = SMOOTHING,
-    tokens_per_task: int = TOKENS_PER_TASK,
+    max_broadcast_bigrams: int = MAX_BROADCAST_BIGRAMS,
     id_col: str = "doc_id",
     text_col: str = "text",
-    fan_out: int = parcels.FAN_OUT,
     max_broadcast_words: int = MAX_BROADCAST_WORDS,
 ) -> DataFrame:
     """Score all documents against those for which ``is_target`` is true. To use an outside target, union it in.
@@ -87,7 +88,7 @@ def cross_entropy_difference(
     boundary. That boundary is all there is to a null or empty text. Rows that share an id, or have none, are reported
     together in one row. Without any target, both models are uniform and all scores are 0.
 
-    ``tokens_per_task``, ``fan_out`` and ``max_broadcast_words`` change the plan and not the scores.
+    ``max_broadcast_bigrams`` and ``max_broadcast_words`` change the plan and not the scores.
     """
     spark = docs.sparkSession
     rows = docs.select(
@@ -95,27 +96,28 @@ def cross_entropy_difference(
         text_of(text_col).alias("text"),
         F.coalesce(is_target, F.lit(False)).cast("bigint").alias("target"),
     )
-    known, tail = _fit_vocabulary(rows, min(max_broadcast_words, 2**_SYMBOL_BITS - 2))
+    known, tail = _fit_vocabulary(rows, max_broadcast_words)
     vocabulary = share(spark, known)
-    shards = min(max(math.ceil(known.tokens[1] / tokens_per_task), MIN_SHARDS), MAX_SHARDS)
-
-    to_shards = parcels.Exchange(shards, 3, fan_out)
-    counted = _map_chunks(rows, lambda chunk: _count_bigrams(chunk, vocabulary.value, to_shards), parcels.SCHEMA)
-    model = stage(to_shards.deliver(counted).applyInArrow(_merge_counts, f"{parcels.SCHEMA}, tokens bigint"))
-    copied, first_copy = _copy_shards(model, shards, tokens_per_task)
-
-    to_copies, to_ids = parcels.Exchange(int(first_copy[-1]), 6, fan_out), parcels.Exchange(shards, 4, fan_out)
-    asked = _map_chunks(rows, lambda chunk: _ask_shards(chunk, vocabulary.value, first_copy, to_copies), parcels.SCHEMA)
-    met = to_copies.deliver(asked).cogroup(parcels.by_route(copied))
-    losses = met.applyInArrow(
-        lambda bigrams, counts: _answer(bigrams, counts, vocabulary.value, smoothing, to_ids), parcels.SCHEMA
+    head = F.broadcast(_head_table(spark, vocabulary))
+    hot = share(spark, _choose_hot(rows, vocabulary, max_broadcast_bigrams))
+    hot_counts = share(spark, _count_hot(rows, vocabulary, hot))
+
+    texts = _map_chunks(
+        rows,
+        lambda chunk: _score_hot(chunk, vocabulary.value, hot.value, hot_counts.value, smoothing),
+        "id bigint, n bigint, target bigint, background bigint, "
+        f"rare array<struct<{_OWN_COUNTS}, previous bigint, word bigint>>",
     )
-    totals = to_ids.deliver(losses).applyInArrow(_add_losses, "id bigint, n bigint, target bigint, background bigint")
-    schema = f"{_TEXT}, times bigint, word_times bigint, previous bigint, word bigint, row bigint"
-    numbered = rows.withColumn("row", F.monotonically_increasing_id())
-    rare = stage(_map_chunks(numbered, lambda chunk: _rare_bigrams(chunk, vocabulary.value), schema))
-    rare_losses = _score_rows(_join_tail(rare, tail, known), ["previous", "word"], known, smoothing)
-    totals = totals.unionByName(rare_losses).groupBy("id").agg(*_sums("n", *_MODELS))
+    texts = stage(texts.withColumn("row", F.monotonically_increasing_id()))
+    rare = _join_pair_counts(_join_tail(texts.select("row", F.inline("rare")), head, tail, known), "previous", "word")
+    schema = f"{_OWN_COUNTS}, pair bigint"
+    cold = _map_chunks(rows, lambda chunk: _list_cold(chunk, vocabulary.value, hot.value), schema)
+    cold = _with_pair_counts(cold, "pair").join(head, F.col("pair") % known.width == F.col("word"))
+
+    losses = texts.select("id", "n", *_MODELS)
+    for bigrams in (cold, rare):
+        losses = losses.unionByName(_score_rows(bigrams, known, smoothing))
+    totals = losses.groupBy("id").agg(*_sums("n", *_MODELS))
     target, background = (F.col(name) / _UNITS_PER_BIT / F.col("n") for name in _MODELS)
     return totals.select(
         F.nullif("id", F.lit(LOWEST_LONG)).alias("doc_id"),
@@ -131,11 +133,12 @@ def _tokens(texts: pa.Array) -> Words:
     return Words(texts, NOT_BLANK, np.flatnonzero(is_mark[1:] != is_mark[:-1]) + 1)
 
 
-def _map_chunks(rows: DataFrame, work, schema: str) -> DataFrame:
-    def each_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (work(batch[part]) for batch in batches for part in chunks(batch["text"]))
+def _chunks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch[part] for batch in batches for part in chunks(batch["text"]))
+
 
-    return rows.mapInArrow(each_chunk, schema)
+def _map_chunks(rows: DataFrame, work, schema: str) -> DataFrame:
+    return rows.mapInArrow(lambda batches: map(work, _chunks_of(batches)), schema)
 
 
 def _sums(*names: str) -> list[Column]:
@@ -153,7 +156,7 @@ def _among_most_frequent(counts: DataFrame, most: int) -> Column:
 
 def _fit_vocabulary(rows: DataFrame, max_broadcast_words: int) -> tuple[_Vocabulary, DataFrame]:
     """The head of the vocabulary, and its tail as a table of counts by word hash."""
-    counts = _map_chunks(rows, _count_words, "word bigint, target bigint, background bigint")
+    counts = _map_chunks(rows, _count_words, _WORD_COUNTS)
     counts = stage(counts.groupBy("word").agg(*_sums(*_MODELS)))
     totals = counts.groupBy(F.col("word").isNull()).agg(*_sums(*_MODELS)).collect()
     totals = {row[0]: np.array(row[1:]) for row in totals}
@@ -163,7 +166,7 @@ def _fit_vocabulary(rows: DataFrame, max_broadcast_words: int) -> tuple[_Vocabul
     in_head = _among_most_frequent(kept, max_broadcast_words)
     hashes, *known = (values.to_numpy() for values in kept.filter(in_head).toArrow().sort_by("word").columns)
     known = np.stack(known)
-    # Frequent words get small symbols, which take fewer bytes in a parcel.
+    # Frequent words get small symbols, which take fewer bytes in a compressed shuffle.
     by_frequency = np.argsort(-known[1], kind="stable")
     head = _Vocabulary(
         hashes,
@@ -189,79 +192,63 @@ def _count_words(chunk: pa.RecordBatch) -> pa.RecordBatch:
     )
 
 
-def _pair(previous: np.ndarray, symbol: np.ndarray) -> np.ndarray:
-    return previous << _SYMBOL_BITS | symbol
+def _head_table(spark: SparkSession, vocabulary: Broadcast) -> DataFrame:
+    """The broadcast word counts as a table, by symbol."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            symbols = batch["id"].to_numpy()
+            yield pa.record_batch([symbols, *vocabulary.value.counts[:, symbols]], names=["word", *_MODELS])
+
+    return stage(spark.range(vocabulary.value.width).mapInArrow(counted, _WORD_COUNTS))
 
 
-def _count_bigrams(chunk: pa.RecordBatch, vocabulary: _Vocabulary, to_shards: parcels.Exchange) -> pa.RecordBatch:
-    text_no, previous, symbol = vocabulary.bigrams(chunk["text"])
-    marked, counts = np.unique(_pair(previous, symbol) << 1 | chunk["target"].to_numpy()[text_no], return_counts=True)
-    return to_shards.send(scramble(marked >> 1) % to_shards.routes, marked >> 1, counts * (marked & 1), counts)
+def _head_pairs(chunk: pa.RecordBatch, vocabulary: _Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """Every occurrence of a bigram of the head, and whether it is in the target."""
+    words = _tokens(chunk["text"])
+    numbers, terms = words.terms()
+    symbols = vocabulary.symbols[find_sorted(vocabulary.hashes, hash_strings(terms))]
+    word = np.insert(symbols[numbers], words.bounds[1:], _BOUNDARY)
+    previous, in_target = np.roll(word, 1), np.repeat(chunk["target"].to_numpy() > 0, words.counts + 1)
+    in_head = (previous != _UNKNOWN) & (word != _UNKNOWN)
+    return vocabulary.pair(previous, word)[in_head], in_target[in_head]
 
 
-def _merge_counts(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pairs, target, background = parcels.sum_parcels(batches, 3)
-    shard = parcels.make_parcels(np.full(len(pairs), key[0].as_py()), pairs, target, background)
-    yield shard.append_column("tokens", pa.array([background.sum()]))
+def _choose_hot(rows: DataFrame, vocabulary: Broadcast, most: int) -> pd.Index:
+    """The most frequent bigrams of a sample. The choice decides where a bigram is scored, and no count."""
 
+    def count(chunk: pa.RecordBatch) -> pa.RecordBatch:
+        pairs, times = np.unique(_head_pairs(chunk, vocabulary.value)[0], return_counts=True)
+        return pa.record_batch({"pair": pairs, "background": times})
 
-def _copy_shards(model: DataFrame, shards: int, tokens_per_task: int) -> tuple[DataFrame, np.ndarray]:
-    """A copy of each shard for every ``tokens_per_task`` that it must answer, and the route of each one's first.
+    fraction = min(_SAMPLED_TOKENS_PER_HOT_BIGRAM * most / max(vocabulary.value.tokens[1], 1), 1.0)
+    counts = _map_chunks(rows.sample(fraction, seed=0), count, "pair bigint, background bigint")
+    counts = stage(counts.groupBy("pair").agg(*_sums("background")).filter("background > 1"))
+    return pd.Index(counts.filter(_among_most_frequent(counts, most)).select("pair").toArrow()["pair"].to_numpy())
 
-    The routes have no gaps, and their number ends the array. Nothing here is longer than ``MAX_SHARDS``.
-    """
-    sizes, copies = model.select("route", "tokens").toArrow(), np.ones(shards, np.int64)
-    copies[sizes["route"].to_numpy()] = np.maximum(np.rint(sizes["tokens"].to_numpy() / tokens_per_task), 1)
-    first_copy = np.append(0, np.cumsum(copies))
-    spans = pa.table({"route": np.arange(shards), "first": first_copy[:-1], "last": first_copy[1:] - 1})
-    placed = model.join(F.broadcast(model.sparkSession.createDataFrame(spans)), "route")
-    return placed.select(F.explode(F.sequence("first", "last")).alias("route"), "parcel"), first_copy
 
+def _count_hot(rows: DataFrame, vocabulary: Broadcast, hot: Broadcast) -> np.ndarray:
+    """The target and background counts of the hot bigrams, over all documents."""
 
-def _ask_shards(
-    chunk: pa.RecordBatch, vocabulary: _Vocabulary, first_copy: np.ndarray, to_copies: parcels.Exchange
-) -> pa.RecordBatch:
-    """Each text's distinct bigrams, with what is needed to leave the text out of the counts."""
-    text_no, previous, symbol = vocabulary.bigrams(chunk["text"])
-    length_and_target = np.bincount(text_no) << 1 | chunk["target"].to_numpy()
-    # Sorted by text and then symbol, the bigrams that end in the same word of a text lie together.
-    distinct, times = np.unique(_pair(_pair(text_no, symbol), previous), return_counts=True)
-    own_word, previous = np.divmod(distinct, 1 << _SYMBOL_BITS)
-    text_no, symbol = np.divmod(own_word, 1 << _SYMBOL_BITS)
-    word_no = np.cumsum(np.diff(own_word, prepend=own_word[0]) > 0)
-    word_times = np.bincount(word_no, times).astype(np.int64)[word_no]
-
-    in_head = (previous != _UNKNOWN) & (symbol != _UNKNOWN)
-    text_no, previous, symbol, times, word_times = (v[in_head] for v in (text_no, previous, symbol, times, word_times))
-    ids, shard = chunk["id"].to_numpy(), scramble(_pair(previous, symbol)) % (len(first_copy) - 1)
-    copies = first_copy[shard + 1] - first_copy[shard]
-    routes = first_copy[shard] + scramble(ids ^ hash_strings(chunk["text"]))[text_no] % copies
-    return to_copies.send(routes, ids[text_no], length_and_target[text_no], previous, symbol, times, word_times)
-
-
-def _answer(
-    bigrams: pa.Table, counts: pa.Table, vocabulary: _Vocabulary, smoothing: float, to_ids: parcels.Exchange
-) -> pa.Table:
-    """What the bigrams of one shard cost each document under both models."""
-    if not len(bigrams):
-        return bigrams
-    pairs, *pair_counts = next(parcels.open_parcels(counts["parcel"], 3))
-    answers = []
-    for ids, length_and_target, previous, symbol, times, word_times in parcels.open_parcels(bigrams["parcel"], 6):
-        found = np.searchsorted(pairs, _pair(previous, symbol))
-        own = {"length": length_and_target >> 1, "in_target": length_and_target & 1}
-        own |= {"times": times, "word_times": word_times}
-        seen = [values[found] for values in pair_counts]
-        losses = _losses(np, own, vocabulary.counts[:, symbol], seen, vocabulary, smoothing)
-        sums = [times, *(loss.astype(np.int64) for loss in losses)]
-        starts = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
-        answers.append(np.vstack([ids[starts], np.add.reduceat(sums, starts, axis=1)]))
-    ids, *sums = np.concatenate(answers, axis=1)
-    return pa.Table.from_batches([to_ids.send(scramble(ids) % to_ids.routes, ids, *sums)])
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((2, len(hot.value)), np.int64)
+        for chunk in _chunks_of(batches):
+            pairs, in_target = _head_pairs(chunk, vocabulary.value)
+            places = hot.value.get_indexer(pairs)
+            for model, counted in enumerate((in_target, True)):
+                counts[model] += np.bincount(places[counted & (places >= 0)], minlength=len(hot.value))
+        places = np.flatnonzero(counts[1])
+        yield pa.record_batch([places, *counts[:, places]], names=["place", *_MODELS])
+
+    counted = rows.mapInArrow(count, "place bigint, target bigint, background bigint")
+    places, *sums = (values.to_numpy() for values in counted.groupBy("place").agg(*_sums(*_MODELS)).toArrow().columns)
+    totals = np.zeros((2, len(hot.value)), np.int64)
+    totals[:, places] = sums
+    return totals
 
 
 def _losses(maths, bigrams, word_counts, pair_counts, vocabulary: _Vocabulary, smoothing: float) -> Iterator:
-    """What bigrams cost their text under each model. ``maths`` is NumPy for arrays, or Spark's functions for columns."""
+    """What bigrams cost their text under each model. ``maths`` is NumPy for arrays, Spark's functions for columns."""
     for model, counted in enumerate((bigrams["in_target"], 1)):
         scale = vocabulary.tokens[0] / max(vocabulary.tokens[1], 1) if model else 1
         tokens = scale * (vocabulary.tokens[model] - counted * bigrams["length"])
@@ -303,16 +290,38 @@ def _distinct_bigrams(chunk: pa.RecordBatch, vocabulary: _Vocabulary) -> tuple[d
     return bigrams, text_no, in_head[previous] & in_head[word]
 
 
-def _rare_bigrams(chunk: pa.RecordBatch, vocabulary: _Vocabulary) -> pa.RecordBatch:
-    bigrams, text_no, in_head = _distinct_bigrams(chunk, vocabulary)
-    return pa.record_batch(bigrams | {"row": chunk["row"].to_numpy()[text_no]}).filter(~in_head)
+def _find_hot(bigrams: dict, in_head: np.ndarray, vocabulary: _Vocabulary, hot: pd.Index) -> np.ndarray:
+    """Each bigram's place among the hot ones, or -1."""
+    return hot.get_indexer(np.where(in_head, vocabulary.pair(bigrams["previous"], bigrams["word"]), -1))
 
 
-def _join_tail(bigrams: DataFrame, tail: DataFrame, vocabulary: _Vocabulary) -> DataFrame:
-    """Make the words that the tail lacks too unknown, and add the counts of each bigram's last word."""
-    width = vocabulary.counts.shape[1]
-    head = pa.table({"word": np.arange(width), **dict(zip(_MODELS, vocabulary.counts))})
-    head = F.broadcast(stage(bigrams.sparkSession.createDataFrame(head)))
+def _score_hot(
+    chunk: pa.RecordBatch, vocabulary: _Vocabulary, hot: pd.Index, hot_counts: np.ndarray, smoothing: float
+) -> pa.RecordBatch:
+    """For each text, the number and the losses of its hot bigrams, and a list of its rare ones."""
+    bigrams, text_no, in_head = _distinct_bigrams(chunk, vocabulary)
+    places = _find_hot(bigrams, in_head, vocabulary, hot)
+    found, texts = np.flatnonzero(places >= 0), np.arange(len(chunk) + 1)
+    own = {name: values[found] for name, values in bigrams.items()}
+    word_counts, pair_counts = vocabulary.counts.take(own["word"], axis=1), hot_counts.take(places[found], axis=1)
+    losses = _losses(np, own, word_counts, pair_counts, vocabulary, smoothing)
+    bounds = np.searchsorted(text_no[found], texts)
+    sums = [sum_runs(values.astype(np.int64), bounds) for values in (own["times"], *losses)]
+    rare = pa.record_batch(bigrams).filter(~in_head).to_struct_array()
+    rare = pa.ListArray.from_arrays(np.searchsorted(text_no[~in_head], texts), rare)
+    return pa.record_batch([chunk["id"], *sums, rare], names=["id", "n", *_MODELS, "rare"])
+
+
+def _list_cold(chunk: pa.RecordBatch, vocabulary: _Vocabulary, hot: pd.Index) -> pa.RecordBatch:
+    bigrams, _, in_head = _distinct_bigrams(chunk, vocabulary)
+    is_cold = in_head & (_find_hot(bigrams, in_head, vocabulary, hot) < 0)
+    bigrams["pair"] = vocabulary.pair(bigrams.pop("previous"), bigrams.pop("word"))
+    return pa.record_batch(bigrams).take(np.flatnonzero(is_cold))
+
+
+def _join_tail(bigrams: DataFrame, head: DataFrame, tail: DataFrame, vocabulary: _Vocabulary) -> DataFrame:
+    """Turn the words that are in neither head nor tail into the unknown one, and add the counts of each last word."""
+    width = vocabulary.width
     is_unknown = F.col("background").isNull()
 
     # Words of the head go around the joins, in which they would crowd single tasks.
@@ -334,16 +343,25 @@ def _join_tail(bigrams: DataFrame, tail: DataFrame, vocabulary: _Vocabulary) ->
     return bigrams.groupBy(bigrams.drop("times").columns).agg(*_sums("times"))
 
 
-def _score_rows(bigrams: DataFrame, key: list[str], vocabulary: _Vocabulary, smoothing: float) -> DataFrame:
-    """The losses of bigrams that have their word's counts, given all rows with their ``key``."""
-    same = Window.partitionBy(*key)
-    times = (F.col("times") * F.col("in_target"), F.col("times"))
-    counted = bigrams.withColumns({f"pair_{name}": F.sum(own).over(same) for name, own in zip(_MODELS, times)})
+def _with_pair_counts(bigrams: DataFrame, *key: str) -> DataFrame:
+    """Add each bigram's counts over all texts. A window takes one shuffle, so it suits bigrams that few texts share."""
+    return bigrams.withColumns({name: total.over(Window.partitionBy(*key)) for name, total in _pair_sums().items()})
+
+
+def _join_pair_counts(bigrams: DataFrame, *key: str) -> DataFrame:
+    """The same by a join, which Spark can split where a bigram is frequent, as those with the unknown word are."""
+    bigrams = stage(bigrams)
+    counts = stage(bigrams.groupBy(*key).agg(*(total.alias(name) for name, total in _pair_sums().items())))
+    return bigrams.join(counts, list(key))
+
+
+def _pair_sums() -> dict[str, Column]:
+    return {"pair_target": F.sum(F.col("times") * F.col("in_target")), "pair_background": F.sum("times")}
+
+
+def _score_rows(counted: DataFrame, vocabulary: _Vocabulary, smoothing: float) -> DataFrame:
+    """The losses of bigrams that have their own counts and those of their last word."""
     word_counts, pair_counts = ([F.col(prefix + name) for name in _MODELS] for prefix in ("", "pair_"))
     losses = _losses(F, counted, word_counts, pair_counts, vocabulary, smoothing)
     losses = (loss.cast("bigint").alias(name) for name, loss in zip(_MODELS, losses))
     return counted.select("id", F.col("times").alias("n"), *losses)
-
-
-def _add_losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    yield pa.record_batch(list(parcels.sum_parcels(batches, 4)), names=["id", "n", "target", "background"])

@@ -6,11 +6,9 @@ import string
 from collections import Counter, defaultdict
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tallymap.llm import parcels
 from tallymap.llm.cross_entropy import SMOOTHING, cross_entropy_difference
 from tests.llm.corpus import frame, junk, odd_rows, prose, same_rows
 
@@ -37,11 +35,11 @@ def plain_entropies(rows, in_target):
     return {id_: (n, target / n, background / n) for id_, (target, background, n) in totals.items()}
 
 
-@pytest.mark.parametrize("tokens_per_task", [2**22, 500])
-def test_entropies_equal_plain_models_also_with_copied_shards(spark, tokens_per_task):
+@pytest.mark.parametrize("bounds", [{}, {"max_broadcast_bigrams": 50, "max_broadcast_words": 20}])
+def test_entropies_equal_plain_models_also_with_small_broadcasts(spark, bounds):
     rows = odd_rows()
     docs = frame(spark, rows, clashing=True)
-    found = cross_entropy_difference(docs, F.col("doc_id") % 2 == 1, tokens_per_task=tokens_per_task).collect()
+    found = cross_entropy_difference(docs, F.col("doc_id") % 2 == 1, **bounds).collect()
     expected = plain_entropies(rows, lambda id_: id_ is not None and id_ > 0 and id_ % 2 == 1)
     assert Counter(row.doc_id for row in found) == Counter(list(expected))
     for row in found:
@@ -49,10 +47,10 @@ def test_entropies_equal_plain_models_also_with_copied_shards(spark, tokens_per_
         assert row.score == pytest.approx(row.target_entropy - row.background_entropy)
 
 
-def test_scores_do_not_depend_on_the_number_of_shuffles(spark):
+def test_scores_do_not_depend_on_how_many_bigrams_are_broadcast(spark):
     docs, is_target = frame(spark, odd_rows()), F.col("doc_id") % 2 == 1
-    forwarded = cross_entropy_difference(docs, is_target, tokens_per_task=500, fan_out=5)
-    assert same_rows(forwarded, cross_entropy_difference(docs, is_target).collect())
+    shuffled = cross_entropy_difference(docs, is_target, max_broadcast_bigrams=0)
+    assert same_rows(shuffled, cross_entropy_difference(docs, is_target).collect())
 
 
 @pytest.mark.parametrize("max_broadcast_words", [0, 20])
@@ -72,21 +70,10 @@ def test_words_seen_twice_count_among_nine_million_tokens(spark):
     assert entropies[2] < entropies[3]
 
 
-def test_every_row_reaches_its_route_although_a_chunk_makes_few_parcels(spark):
-    exchange = parcels.Exchange(routes=500, width=1, fan_out=8)
-
-    def send(batches):
-        for batch in batches:
-            yield exchange.send(batch["id"].to_numpy() % exchange.routes, batch["id"].to_numpy())
-
-    def unpack(group):
-        (values,) = np.concatenate(list(parcels.open_parcels(group["parcel"], 1)), axis=1)
-        return pa.table({"route": np.full(len(values), group["route"][0].as_py()), "value": values})
-
-    sent = spark.range(0, 20_000, numPartitions=4).mapInArrow(send, parcels.SCHEMA)
-    assert sent.count() <= 4 * exchange.fan_out
-    arrived = exchange.deliver(sent).applyInArrow(unpack, "route bigint, value bigint")
-    assert same_rows(arrived, [(value % 500, value) for value in range(20_000)])
+def test_spark_itself_groups_the_bigrams_so_that_it_can_spill_them(spark):
+    scored = cross_entropy_difference(frame(spark, [(1, prose(1)), (2, prose(2))]), F.col("doc_id") == 1)
+    plan = scored._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "GroupsInArrow" not in plan
 
 
 def test_unseen_prose_scores_below_all_junk(spark):
@@ -99,10 +86,3 @@ def test_unseen_prose_scores_below_all_junk(spark):
 def test_without_a_target_all_scores_are_zero(spark):
     scored = cross_entropy_difference(frame(spark, [(1, prose(1)), (2, None)]), F.lit(None))
     assert [row.score for row in scored.collect()] == [0, 0]
-
-
-def test_parcels_carry_and_sum_any_integers():
-    keys, values = np.array([2**63 - 1, -(2**63), 5, 5, 0]), np.array([1, -2, 3, 4, 2**62])
-    packed = parcels.make_parcels(np.array([300, 0, 300, 7, 0]), keys, values)
-    assert packed["route"].to_pylist() == [0, 7, 300]
-    assert parcels.sum_parcels([packed], 2).tolist() == [[-(2**63), 0, 5, 2**63 - 1], [-2, 2**62, 7, 1]]
