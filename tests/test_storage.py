@@ -1,6 +1,7 @@
 """Versioned output folders, GeoJSON files and staging."""
 
 import json
+from contextlib import nullcontext
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -11,6 +12,7 @@ from tallymap import filesystem, staging
 from tallymap.functions.geojson import feature_json
 from tallymap.functions.geometry import GEOMETRY
 from tallymap.sinks import versioned
+from tallymap.sinks.documents import write_documents
 from tallymap.sinks.geojson import read_documents, write_collections
 from tallymap.sinks.versioned import VersionedTable, read_current
 
@@ -125,3 +127,12 @@ def test_a_cluster_must_name_its_shared_folder():
     assert staging.shared_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         staging.shared_folder(cluster({}))
+
+
+def test_documents_inside_one_task_get_no_second_copy(spark, tmp_path, out, monkeypatch):
+    monkeypatch.setattr("tallymap.sinks.documents.staging_scope", lambda _: nullcontext(str(tmp_path / "scratch")))
+    rows = spark.range(10_000, 20_000).withColumn("key", F.col("id") % 2000)
+    write_documents(rows, out, rows.select("key").distinct(), "ids", ["id"], F.col("id").cast("string"), "[", ",", "]")
+    written = {file.parent.name: json.loads(file.read_text()) for file in Path(out).glob("*/ids")}
+    assert written == {f"key={key}": list(range(10_000 + key, 20_000, 2000)) for key in range(2000)}
+    assert sum(part.read_text().count("\n") for part in (tmp_path / "scratch").iterdir()) < 2500
