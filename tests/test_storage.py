@@ -13,7 +13,7 @@ from tallymap.functions.geojson import feature_json
 from tallymap.functions.geometry import GEOMETRY
 from tallymap.sinks import versioned
 from tallymap.sinks.documents import write_documents
-from tallymap.sinks.geojson import read_documents, write_collections
+from tallymap.sinks.geojson import read_documents, read_feature_lines, write_collections
 from tallymap.sinks.versioned import VersionedTable, read_current
 
 SCHEMA = "key int, value string"
@@ -136,3 +136,15 @@ def test_documents_inside_one_task_get_no_second_copy(spark, tmp_path, out, monk
     written = {file.parent.name: json.loads(file.read_text()) for file in Path(out).glob("*/ids")}
     assert written == {f"key={key}": list(range(10_000 + key, 20_000, 2000)) for key in range(2000)}
     assert sum(part.read_text().count("\n") for part in (tmp_path / "scratch").iterdir()) < 2500
+
+
+def test_current_features_are_read_in_splits_without_a_central_list_of_files(features, out):
+    rows, documents = features
+    for keys in ("true", "key = 1"):
+        table = write_collections(rows.filter(keys), out, documents.filter(keys), ["rank"], feature_json({"n": "rank"}))
+    assert not any(file.endswith(".geojson") for file in read_feature_lines(table).inputFiles())
+    found = read_feature_lines(table, bytes_per_split=101).collect()
+    last, read = dict(rows.groupBy("key").max("rank").collect()), []
+    for key, feature, is_last in found:
+        read.append((key, json.loads(feature)["properties"]["n"], is_last))
+    assert sorted(read) == sorted((key, rank, rank == last[key]) for key, rank, _ in rows.collect())
