@@ -11,9 +11,11 @@ from tallymap.functions.numbers import or_zero
 from tallymap.operators.graph import star_edges
 from tallymap.operators.joins import enrich, matching
 from tallymap.operators.reshape import stack
+from tallymap.session import tasks_for
 from tallymap.staging import stage
 
 POINTS_PER_CELL = 32
+ORIGINS_PER_TASK = 50_000
 
 # A crowded cell is cut into this many parts each way.
 _CUTS = 4
@@ -33,10 +35,14 @@ def nearest(
     group without targets.
 
     The targets are cut into ever smaller cells until none is crowded. Origins go down those levels, one join
-    each, and only enter cells that could hold something nearer than the best target seen so far.
+    each, and only enter cells that could hold something nearer than the best target seen so far. After each join they
+    are dealt out anew, to more tasks the more there are, so no task sorts the leads of a whole group.
     """
     best, gaps = F.col("best"), F.col("gaps")
-    best_first = Window.partitionBy(*origins.columns).orderBy(best)
+    # Spark would shuffle once more before grouping rows that were dealt out by floating-point columns.
+    origin, digest = ["_digest", *origins.columns], F.xxhash64(*origins.columns)
+    best_first = Window.partitionBy(*origin).orderBy(best)
+    tasks = tasks_for(origins.sparkSession, origins.count(), ORIGINS_PER_TASK)
 
     def gap_to(entry: Column) -> Column:
         """Half the straight distance through a sphere of radius 1. It grows with the distance over the sphere."""
@@ -46,8 +52,14 @@ def nearest(
     def as_candidate(gap: Column, target: Column) -> Column:
         return F.struct(gap.alias("gap"), target.alias("target"))
 
-    def is_promising(entry: Column, index: Column) -> Column:
-        return entry["inner"].isNotNull() & (gaps[index] - entry["reach"] <= best["gap"])
+    def as_lead(gap: Column, entry: Column) -> Column:
+        return F.struct(entry["inner"].alias("inner"), (gap - entry["reach"]).alias("least_gap"))
+
+    def is_promising(lead: Column) -> Column:
+        return lead["inner"].isNotNull() & (lead["least_gap"] <= best["gap"])
+
+    def dealt_out(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_digest", digest).repartition(tasks, "_digest")
 
     search = origins.withColumns({"cos_y": F.cos(F.radians("y")), "cell": F.lit(""), "best": F.lit(None)})
     levels = _levels(targets, by, points_per_cell)
@@ -60,15 +72,15 @@ def nearest(
         if level is not levels[-1]:
             # The cells of an origin share their best find, and one row carries it on if no cell is left to enter.
             search = (
-                search.withColumn("leads", F.filter("entries", is_promising))
-                .withColumn("gaps", F.transform("leads", gap_to))
+                search.withColumn("leads", F.filter(F.zip_with(gaps, "entries", as_lead), is_promising))
+                .transform(dealt_out)
                 .withColumns({"best": F.first(best).over(best_first), "place": F.row_number().over(best_first)})
                 .withColumn("cell", F.explode_outer(F.filter("leads", is_promising)["inner"]))
                 .filter(F.col("cell").isNotNull() | (F.col("place") == 1))
                 .select(*origins.columns, "cos_y", "best", "cell")
             )
     distance = F.when(best.isNotNull(), 2 * EARTH_RADIUS_M * F.asin(F.least(best["gap"], F.lit(1.0))))
-    found = search.groupBy(*origins.columns).agg(F.min(best).alias("best"))
+    found = dealt_out(search).groupBy(*origin).agg(F.min(best).alias("best"))
     return found.select(*origins.columns, distance.alias("distance_m"), "best.target")
 
 

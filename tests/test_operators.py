@@ -2,7 +2,7 @@
 
 import heapq
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations, product
 
 import pytest
@@ -201,3 +201,13 @@ def test_sifting_finds_every_wanted_row_and_few_others(spark):
     likely, others = sift(rows, ["key"], rows.filter(is_wanted))
     assert others.filter(is_wanted).isEmpty()
     assert likely.count() == 400_000 - others.count() < 200_100
+
+
+def test_the_origins_of_one_group_are_spread_over_tasks_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr("tallymap.operators.geometry.nearest.ORIGINS_PER_TASK", 50)
+    x, y = (F.col("id") / 1000).alias("x"), F.lit(0.0).alias("y")
+    points = spark.range(1500).select(F.lit(1).alias("group"), "id", x, y)
+    found = nearest(points, points.filter("id % 15 = 7").withColumnRenamed("id", "target"), ["group"])
+    rows = found.select("id", "target", F.spark_partition_id().alias("task")).collect()
+    assert sorted(row[:2] for row in rows) == [(id_, id_ // 15 * 15 + 7) for id_ in range(1500)]
+    assert max(Counter(row.task for row in rows).values()) < 100
