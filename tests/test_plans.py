@@ -9,6 +9,7 @@ from tallymap.election import ARCHIVE, COUNTY, DELIVERY
 from tallymap.operators import joins
 from tallymap.operators.reshape import stack
 from tallymap.operators.sequences import summarize_highest
+from tallymap.plans.access import queries as access
 from tallymap.plans.boundaries import queries as boundaries
 from tallymap.plans.history import queries as history
 from tallymap.plans.history.sql import RUN_WARNINGS
@@ -21,6 +22,7 @@ from tallymap.plans.sites.layer import site_locations, with_address_votes
 from tallymap.plans.sites.matching import reported_votes
 from tallymap.session import prepare
 from tallymap.sources.tables import read_tables
+from tests.support import build
 from tests.support.compare import assert_matches_sql, assert_same_rows, physical_plan, rows_of
 
 
@@ -133,3 +135,18 @@ def test_archives_that_were_not_chosen_are_dropped_before_any_shuffle(large, sma
     above_scan = physical_plan(picked).partition("FileScan")[0]
     assert re.findall("BroadcastHashJoin|Exchange", above_scan)[-1] == "BroadcastHashJoin"
     assert sorted(picked.select(*ARCHIVE).collect()) == sorted(chosen.collect())
+
+
+def test_distances_of_a_crowded_county_are_sorted_by_precinct_not_by_county(large, tmp_path):
+    points = [{"type": "Point", "coordinates": [[[[1 + n / 100, 1.0]]]]} for n in range(40)]
+    tables = build.write_tables(
+        tmp_path,
+        registration=[(1, 1, "P1", None, None, 10)],
+        ballots=[(1, 1, 1, "P1", None, None, None, 5)],
+        boundaries=[(1, "P1", build.polygon(build.box(2, 2)))],
+        sites=[(n, 1, None, None, None, point) for n, point in enumerate(points)],
+    )
+    bands = access.turnout_by_distance(large, tables)
+    below_window = physical_plan(bands).partition("Window")[2]
+    assert "county_id" not in re.search(r"Exchange hashpartitioning.*", below_window)[0]
+    assert bands.select("band_from", "turnout").collect() == [(2000, 0.5)]
