@@ -148,3 +148,11 @@ def test_current_features_are_read_in_splits_without_a_central_list_of_files(fea
     for key, feature, is_last in found:
         read.append((key, json.loads(feature)["properties"]["n"], is_last))
     assert sorted(read) == sorted((key, rank, rank == last[key]) for key, rank, _ in rows.collect())
+
+
+def test_more_lines_are_sorted_by_more_tasks(spark, out, monkeypatch):
+    monkeypatch.setattr("tallymap.sinks.documents.LINES_PER_TASK", 100)
+    rows = spark.range(4000).withColumn("key", F.lit(1))
+    write_documents(rows, out, rows.select("key").distinct(), "tasks", ["id"], F.spark_partition_id().cast("string"))
+    tasks = Path(out, "key=1", "tasks").read_text().split()
+    assert len(tasks) == 4000 and max(map(tasks.count, set(tasks))) < 200
