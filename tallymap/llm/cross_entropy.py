@@ -13,6 +13,7 @@ three ways to score a bigram, all from exact counts:
 
 - *Hot* bigrams are the most frequent. Their counts are broadcast, and they are scored where their text lies.
 - *Cold* ones are the other bigrams of the most frequent words, the head. They become rows, which Spark counts by bigram.
+  Those rows outweigh the text, so they take turns, and the shuffle files of a turn are dropped before the next.
 - *Rare* ones have a word outside the head. They are joined with the other words, the tail, and then counted.
 """
 
@@ -29,13 +30,16 @@ from pyspark.sql import functions as F
 
 from tallymap.llm.frames import LOWEST_LONG, chunks, column, share, text_of
 from tallymap.llm.words import NOT_BLANK, Words, byte_set, find_sorted, flat_bytes, hash_strings, is_in, sum_runs
-from tallymap.staging import stage
+from tallymap.staging import releasing_shuffles, stage
 
 SMOOTHING = 200.0
 # A word is in the vocabulary if the corpus has it this often, whatever the size of the corpus.
 MIN_COUNT = 2
 MAX_BROADCAST_WORDS = 2**20
 MAX_BROADCAST_BIGRAMS = 2**19
+# Each turn reads the texts once more, and needs disk for just its share of the cold bigrams.
+COLD_TURNS = 3
+TOKENS_PER_COLD_TASK = 3_000_000
 
 _BOUNDARY, _UNKNOWN = 0, 1
 _SAMPLED_TOKENS_PER_HOT_BIGRAM = 16
@@ -96,6 +100,24 @@ def cross_entropy_difference(
         text_of(text_col).alias("text"),
         F.coalesce(is_target, F.lit(False)).cast("bigint").alias("target"),
     )
+    with releasing_shuffles(spark):
+        losses = _staged_losses(rows, smoothing, max_broadcast_bigrams, max_broadcast_words)
+    totals = _by_id(losses)
+    target, background = (F.col(name) / _UNITS_PER_BIT / F.col("n") for name in _MODELS)
+    return totals.select(
+        F.nullif("id", F.lit(LOWEST_LONG)).alias("doc_id"),
+        F.col("n").alias("n_tokens"),
+        target.alias("target_entropy"),
+        background.alias("background_entropy"),
+        (target - background).alias("score"),
+    )
+
+
+def _staged_losses(
+    rows: DataFrame, smoothing: float, max_broadcast_bigrams: int, max_broadcast_words: int
+) -> DataFrame:
+    """A few rows for each id, which add up to the number of its tokens and to its losses under both models."""
+    spark = rows.sparkSession
     known, tail = _fit_vocabulary(rows, max_broadcast_words)
     vocabulary = share(spark, known)
     head = F.broadcast(_head_table(spark, vocabulary))
@@ -110,22 +132,24 @@ def cross_entropy_difference(
     )
     texts = stage(texts.withColumn("row", F.monotonically_increasing_id()))
     rare = _join_pair_counts(_join_tail(texts.select("row", F.inline("rare")), head, tail, known), "previous", "word")
-    schema = f"{_OWN_COUNTS}, pair bigint"
-    cold = _map_chunks(rows, lambda chunk: _list_cold(chunk, vocabulary.value, hot.value), schema)
-    cold = _with_pair_counts(cold, "pair").join(head, F.col("pair") % known.width == F.col("word"))
+
+    # A text leaves a partial sum in every task that has one of its bigrams, so the tasks are no more than memory needs.
+    tasks = max(spark.sparkContext.defaultParallelism, known.tokens[1] // (COLD_TURNS * TOKENS_PER_COLD_TASK) + 1)
+
+    def cold(turn: int) -> DataFrame:
+        schema = f"{_OWN_COUNTS}, pair bigint"
+        listed = _map_chunks(rows, lambda chunk: _list_cold(chunk, vocabulary.value, hot.value, turn), schema)
+        counted = _with_pair_counts(listed.repartition(tasks, "pair"), "pair")
+        return counted.join(head, F.col("pair") % known.width == F.col("word"))
 
     losses = texts.select("id", "n", *_MODELS)
-    for bigrams in (cold, rare):
-        losses = losses.unionByName(_score_rows(bigrams, known, smoothing))
-    totals = losses.groupBy("id").agg(*_sums("n", *_MODELS))
-    target, background = (F.col(name) / _UNITS_PER_BIT / F.col("n") for name in _MODELS)
-    return totals.select(
-        F.nullif("id", F.lit(LOWEST_LONG)).alias("doc_id"),
-        F.col("n").alias("n_tokens"),
-        target.alias("target_entropy"),
-        background.alias("background_entropy"),
-        (target - background).alias("score"),
-    )
+    for bigrams in (*map(cold, range(COLD_TURNS)), rare):
+        losses = losses.unionByName(stage(_by_id(_score_rows(bigrams, known, smoothing))))
+    return losses
+
+
+def _by_id(losses: DataFrame) -> DataFrame:
+    return losses.groupBy("id").agg(*_sums("n", *_MODELS))
 
 
 def _tokens(texts: pa.Array) -> Words:
@@ -260,10 +284,13 @@ def _losses(maths, bigrams, word_counts, pair_counts, vocabulary: _Vocabulary, s
         yield maths.rint(bigrams["times"] * bits * _UNITS_PER_BIT)
 
 
-def _distinct_bigrams(chunk: pa.RecordBatch, vocabulary: _Vocabulary) -> tuple[dict, np.ndarray, np.ndarray]:
+def _distinct_bigrams(
+    chunk: pa.RecordBatch, vocabulary: _Vocabulary, turn: int | None = None
+) -> tuple[dict, np.ndarray, np.ndarray]:
     """Each text's distinct bigrams, the number of their text, and whether both their words are in the head.
 
     They come with what is needed to leave the text out of the counts. Outside the head, a word's symbol is its hash.
+    With ``turn``, they are just the bigrams whose last word has that turn.
     """
     words = _tokens(chunk["text"])
     numbers, terms = words.terms()
@@ -274,10 +301,13 @@ def _distinct_bigrams(chunk: pa.RecordBatch, vocabulary: _Vocabulary) -> tuple[d
     base, lengths = len(symbols), words.counts + 1
     word, text_no = np.insert(merged[numbers], words.bounds[1:], base - 1), np.repeat(np.arange(len(chunk)), lengths)
     # Sorted by text and then word, the bigrams that end in the same word of a text lie together.
-    distinct, times = np.unique((text_no * base + word) * base + np.roll(word, 1), return_counts=True)
+    packed = (text_no * base + word) * base + np.roll(word, 1)
+    if turn is not None:
+        packed = packed[(symbols % COLD_TURNS == turn)[word]]
+    distinct, times = np.unique(packed, return_counts=True)
     own_word, previous = np.divmod(distinct, base)
     text_no, word = np.divmod(own_word, base)
-    word_no = np.cumsum(np.diff(own_word, prepend=own_word[0]) > 0)
+    word_no = np.cumsum(np.diff(own_word, prepend=own_word[:1]) > 0)
     bigrams = {
         "id": chunk["id"].to_numpy()[text_no],
         "length": lengths[text_no],
@@ -312,8 +342,8 @@ def _score_hot(
     return pa.record_batch([chunk["id"], *sums, rare], names=["id", "n", *_MODELS, "rare"])
 
 
-def _list_cold(chunk: pa.RecordBatch, vocabulary: _Vocabulary, hot: pd.Index) -> pa.RecordBatch:
-    bigrams, _, in_head = _distinct_bigrams(chunk, vocabulary)
+def _list_cold(chunk: pa.RecordBatch, vocabulary: _Vocabulary, hot: pd.Index, turn: int) -> pa.RecordBatch:
+    bigrams, _, in_head = _distinct_bigrams(chunk, vocabulary, turn)
     is_cold = in_head & (_find_hot(bigrams, in_head, vocabulary, hot) < 0)
     bigrams["pair"] = vocabulary.pair(bigrams.pop("previous"), bigrams.pop("word"))
     return pa.record_batch(bigrams).take(np.flatnonzero(is_cold))

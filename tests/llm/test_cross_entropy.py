@@ -4,12 +4,15 @@ import math
 import re
 import string
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tallymap.llm import cross_entropy
 from tallymap.llm.cross_entropy import SMOOTHING, cross_entropy_difference
+from tallymap.staging import stage
 from tests.llm.corpus import frame, junk, odd_rows, prose, same_rows
 
 MARKS = re.escape(string.punctuation)
@@ -86,3 +89,25 @@ def test_unseen_prose_scores_below_all_junk(spark):
 def test_without_a_target_all_scores_are_zero(spark):
     scored = cross_entropy_difference(frame(spark, [(1, prose(1)), (2, None)]), F.lit(None))
     assert [row.score for row in scored.collect()] == [0, 0]
+
+
+def test_cold_bigrams_take_turns_and_leave_no_shuffle_files_to_the_next(spark, monkeypatch):
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+    count_pairs, turns = cross_entropy._with_pair_counts, []
+
+    def shuffle_files():
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    def noted(bigrams, *key):
+        turns.append(bigrams)
+        return count_pairs(bigrams, *key)
+
+    monkeypatch.setattr(cross_entropy, "_with_pair_counts", noted)
+    # Made-up words in random order, so that hardly any bigram repeats.
+    words = np.random.default_rng(0).integers(500, size=(100, 2000)).astype(str)
+    docs, before = frame(spark, list(enumerate(map(" ".join, words)))), shuffle_files()
+    scored = cross_entropy_difference(stage(docs), F.col("doc_id") < 50, max_broadcast_bigrams=0)
+    assert [row.n_tokens for row in scored.collect()] == [2001] * 100
+    assert sum(file.stat().st_size for file in shuffle_files() - before) < 1_000_000
+    sizes = [bigrams.count() for bigrams in turns]
+    assert len(sizes) == 3 and max(sizes) < 1.1 * min(sizes)
